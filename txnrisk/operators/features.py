@@ -34,8 +34,12 @@ MAX_LABELS = 100_000
 
 
 def feature_rows(current: DataFrame, require_label: bool = True, keep: Sequence[str] = ()) -> DataFrame:
-    """Usable current transactions with calendar/amount features and normalised categories."""
-    t = current.withColumn("event_time", parse_event_time("timestamp"))
+    """Usable current transactions with calendar/amount features and normalised categories.
+
+    Accepts raw rows (time as text in ``timestamp``) or clean rows that
+    already carry a parsed ``event_time``.
+    """
+    t = current if "event_time" in current.columns else current.withColumn("event_time", parse_event_time("timestamp"))
     cond = F.col("event_time").isNotNull() & F.col("amount").isNotNull() & (F.col("amount") > -1)
     if require_label:
         cond = cond & F.col("is_fraud").isin(0, 1)

@@ -73,18 +73,24 @@ def new_version_path(spark: SparkSession, *name: str) -> str:
     return output_path(spark, *name, _stamp())
 
 
-def latest_version_path(spark: SparkSession, *name: str) -> str | None:
-    """Newest finished version of the named result, or None."""
+def latest_version_path(spark: SparkSession, *name: str, marker: str = "_SUCCESS") -> str | None:
+    """Newest finished version of the named result (it holds ``marker``), or None."""
     base = output_path(spark, *name)
     fs = _FS(spark, base)
     for v in sorted(fs.list_names(), reverse=True):
         if v.startswith("_") or v.startswith("."):
             continue
-        if fs.exists(fs._jvm.org.apache.hadoop.fs.Path(fs.child(v), "_SUCCESS")):
+        if fs.exists(fs._jvm.org.apache.hadoop.fs.Path(fs.child(v), marker)):
             return f"{base}/{v}"
     return None
 
 
+def mark_complete(spark: SparkSession, path: str, marker: str = "_COMPLETE") -> None:
+    """Flag a folder written by something other than a DataFrame writer as finished."""
+    fs = _FS(spark, path)
+    fs.create_new(fs.child(marker), "ok")
+
+
 def write_parquet_version(df: DataFrame, spark: SparkSession, *name: str) -> str:
     path = new_version_path(spark, *name)
     df.write.mode("errorifexists").parquet(path)
@@ -114,7 +120,8 @@ def append_run_log(entries: DataFrame, spark: SparkSession, path: str | None = N
     """
     target = path or output_path(spark, "run_log")
     cols = ["run_id", "experiment", "run_name", "model_type", "metric", "value", "logged_at"]
-    entries.select(*cols).write.mode("append").partitionBy("experiment").parquet(target)
+    # A batch of entries is a few rows per model: one file per experiment.
+    entries.select(*cols).repartition("experiment").write.mode("append").partitionBy("experiment").parquet(target)
     return target
 
 
