@@ -46,14 +46,19 @@ def estimator(model_type: str, max_bins: int = 32, seed: int = SEED, **params):
         args.update(params)
         return LogisticRegression(**common, **args)
     if model_type == "random_forest":
+        # maxMemoryInMB and cacheNodeIds only change how many nodes are split per
+        # pass over the data and where node assignments are kept, not the trees.
         args = dict(
             numTrees=50, maxDepth=5, maxBins=max_bins, impurity="gini", bootstrap=True,
-            featureSubsetStrategy="auto", seed=seed,
+            featureSubsetStrategy="auto", seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
         )
         args.update(params)
         return RandomForestClassifier(**common, **args)
     if model_type == "gbt":
-        args = dict(maxIter=10, maxDepth=5, stepSize=0.1, lossType="logistic", maxBins=max_bins, seed=seed)
+        args = dict(
+            maxIter=10, maxDepth=5, stepSize=0.1, lossType="logistic", maxBins=max_bins, seed=seed,
+            maxMemoryInMB=1024, cacheNodeIds=True,
+        )
         args.update(params)
         return GBTClassifier(**common, **args)
     raise ValueError(f"Invalid model_type {model_type!r}. Choose from: {', '.join(MODEL_TYPES)}.")
@@ -91,7 +96,8 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
     ``rows`` are un-encoded feature rows (``features.feature_rows``).  With
     ``ratio=None`` the training side is not oversampled (each row once).
     """
-    train = sampling.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    train = sampling.train_rows(rows)
     test = sampling.test_rows(rows)
     mapping = fx.fit_category_index(train).persist()
     indexers = fx.indexers_from_mapping(mapping)
@@ -108,7 +114,7 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
     enc_test = with_label(fx.apply_indexers(test, indexers)).persist(StorageLevel.MEMORY_AND_DISK)
     enc_train.count()
     enc_test.count()
-    train.unpersist()
+    rows.unpersist()
     return PreparedData(enc_train, enc_test, indexers, mapping, max_bins, plan)
 
 

@@ -23,35 +23,36 @@ GRID_TREES = (20, 50)
 GRID_DEPTHS = (5, 10)
 
 
-def fold_aucs(
-    train: DataFrame,
-    max_bins: int,
-    folds: int = 3,
-    trees: Sequence[int] = GRID_TREES,
-    depths: Sequence[int] = GRID_DEPTHS,
-    parallelism: int = 4,
-    seed: int = 42,
-) -> DataFrame:
-    """One row per (num_trees, max_depth, fold): AUC of a forest fitted on the other folds."""
-    with_folds = train.withColumn("_fold", fold_of("transaction_id", folds))
-    grid = list(product(trees, depths, range(folds)))
+def with_folds(train: DataFrame, folds: int = 3) -> DataFrame:
+    return train.withColumn("_fold", fold_of("transaction_id", folds))
+
+
+def grid_points(folds: int = 3, trees: Sequence[int] = GRID_TREES, depths: Sequence[int] = GRID_DEPTHS):
+    return list(product(trees, depths, range(folds)))
+
+
+def fold_fit_tasks(folded: DataFrame, grid, max_bins: int, seed: int = 42):
+    """One callable per (num_trees, max_depth, fold): fit on the other folds."""
 
     def task(nt: int, md: int, f: int):
         def run():
             clf = estimator("random_forest", max_bins=max_bins, seed=seed, numTrees=nt, maxDepth=md)
-            return fit_encoded(clf, with_folds.where(F.col("_fold") != f))
+            return fit_encoded(clf, folded.where(F.col("_fold") != f))
 
         return run
 
-    models = run_parallel([task(*g) for g in grid], parallelism)
+    return [task(*g) for g in grid]
+
+
+def fold_auc_table(folded: DataFrame, grid, models) -> DataFrame:
+    """Held-out exact AUC of every fitted (grid point, fold) model, in one aggregation."""
     scored = None
     for (nt, md, f), m in zip(grid, models):
-        s = score(m, with_folds.where(F.col("_fold") == f)).select(
+        s = score(m, folded.where(F.col("_fold") == f)).select(
             F.lit(nt).alias("num_trees"), F.lit(md).alias("max_depth"), F.lit(f).alias("fold"), "score", "is_fraud"
         )
         scored = s if scored is None else scored.unionByName(s)
-    by = ["num_trees", "max_depth", "fold"]
-    auc = exact_auc(scored, by)
+    auc = exact_auc(scored, ["num_trees", "max_depth", "fold"])
     return auc.select(
         F.col("num_trees").cast("int"),
         F.col("max_depth").cast("int"),
@@ -61,6 +62,22 @@ def fold_aucs(
     )
 
 
+def fold_aucs(
+    train: DataFrame,
+    max_bins: int,
+    folds: int = 3,
+    trees: Sequence[int] = GRID_TREES,
+    depths: Sequence[int] = GRID_DEPTHS,
+    parallelism: int = 4,
+    seed: int = 42,
+) -> DataFrame:
+    """One row per (num_trees, max_depth, fold): AUC of a forest fitted on the other folds."""
+    folded = with_folds(train, folds)
+    grid = grid_points(folds, trees, depths)
+    models = run_parallel(fold_fit_tasks(folded, grid, max_bins, seed), parallelism)
+    return fold_auc_table(folded, grid, models)
+
+
 def grid_means(per_fold: DataFrame) -> DataFrame:
     """Mean fold AUC per grid point with the winner flagged (ties: fewer trees, lower depth)."""
     from pyspark.sql import Window

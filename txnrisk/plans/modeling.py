@@ -25,6 +25,7 @@ from txnrisk.operators import features as fx
 from txnrisk.operators import models as mx
 from txnrisk.operators import sampling
 from txnrisk.operators.ordered import exact_auc
+from txnrisk.operators import tuning
 from txnrisk.operators.tuning import fold_aucs, grid_means
 from txnrisk.plans.features import usable_rows
 from txnrisk.plans.quality import load_or_create_transactions
@@ -201,12 +202,30 @@ def cross_validate_grid(spark: SparkSession, data_dir: str, parallelism: int = 4
     return per_fold
 
 
-def _tune(spark: SparkSession, prep: mx.PreparedData, parallelism: int = 4):
-    per_fold = fold_aucs(prep.train, prep.max_bins, parallelism=parallelism)
+def _tune(spark: SparkSession, prep: mx.PreparedData, parallelism: int = 4, extra_tasks=(), base_forest=None):
+    """CV grid search, refit of the winner and its hold-out AUC.
+
+    ``extra_tasks`` are other fits to run in the same thread pool (their
+    results are returned too).  When the winner has the settings of
+    ``base_forest`` (a forest already fitted on the same rows and seed), it
+    is reused instead of refitted.
+    """
+    folded = tuning.with_folds(prep.train)
+    grid = tuning.grid_points()
+    tasks = list(extra_tasks) + tuning.fold_fit_tasks(folded, grid, prep.max_bins)
+    results = mx.run_parallel(tasks, parallelism)
+    extra, cv_models = results[: len(extra_tasks)], results[len(extra_tasks):]
+    per_fold = tuning.fold_auc_table(folded, grid, cv_models)
     means = grid_means(per_fold).persist()
     best = means.where("is_best").collect()[0]
-    clf = mx.estimator("random_forest", max_bins=prep.max_bins, numTrees=int(best["num_trees"]), maxDepth=int(best["max_depth"]))
-    model = mx.fit_encoded(clf, prep.train)
+    nt, md = int(best["num_trees"]), int(best["max_depth"])
+    if base_forest is None and extra:
+        base_forest = next((m for m in extra if m.__class__.__name__ == "RandomForestClassificationModel"), None)
+    if base_forest is not None and base_forest.getNumTrees == nt and base_forest.getOrDefault("maxDepth") == md:
+        model = base_forest
+    else:
+        clf = mx.estimator("random_forest", max_bins=prep.max_bins, numTrees=nt, maxDepth=md)
+        model = mx.fit_encoded(clf, prep.train)
     holdout = exact_auc(mx.score(model, prep.test), []).collect()[0]["AUC"]
     table = means.select(
         F.col("num_trees").cast("int"),
@@ -215,13 +234,13 @@ def _tune(spark: SparkSession, prep: mx.PreparedData, parallelism: int = 4):
         "is_best",
         F.when(F.col("is_best"), F.lit(holdout)).cast("double").alias("holdout_auc"),
     )
-    return table, model, float(best["cv_mean_auc"]), holdout
+    return table, model, float(best["cv_mean_auc"]), holdout, extra
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """3-fold grid search of the forest; refits the winner and reports fold-mean and hold-out AUC."""
     prep = _prepared(spark, data_dir)
-    table, model, cv_auc, holdout = _tune(spark, prep, parallelism)
+    table, model, cv_auc, holdout, _ = _tune(spark, prep, parallelism)
     _save(spark, mx.encoded_pipeline(prep.indexers, model), "random_forest_tuned")
     doc = spark.createDataFrame(
         [(cv_auc, holdout)], "random_forest_cv_auc double, random_forest_holdout_auc double"
@@ -248,7 +267,7 @@ def _metrics_document(metrics: DataFrame, cv_auc: float | None, holdout: float |
 
 
 def fraud_model_benchmark(
-    spark: SparkSession, data_dir: str, experiment: str = EXPERIMENT, parallelism: int = 4, clean_target: str | None = None
+    spark: SparkSession, data_dir: str, experiment: str = EXPERIMENT, parallelism: int = 6, clean_target: str | None = None
 ) -> DataFrame:
     """The whole batch job, leak-free.
 
@@ -274,7 +293,10 @@ def fraud_model_benchmark(
     def fit_one(model_type):
         return lambda: mx.fit_encoded(mx.estimator(model_type, max_bins=prep.max_bins), prep.train)
 
-    fitted = mx.run_parallel([fit_one(t) for t in mx.MODEL_TYPES], parallelism)
+    # The three models and the twelve cross-validation fits share one pool.
+    _, _, cv_auc, holdout, fitted = _tune(
+        spark, prep, parallelism, extra_tasks=[fit_one(t) for t in mx.MODEL_TYPES]
+    )
     scored = None
     for model_type, m in zip(mx.MODEL_TYPES, fitted):
         s = mx.score(m, prep.test).withColumn("model", F.lit(model_type))
@@ -284,8 +306,6 @@ def fraud_model_benchmark(
     order = F.when(F.col("model") == "logistic", 0).when(F.col("model") == "random_forest", 1).otherwise(2)
     metrics = metrics.orderBy(order)
 
-    _, _, cv_auc, holdout = _tune(spark, prep, parallelism)
-
     sinks.write_csv_version(metrics, spark, "benchmark", "model_comparison", single_file=True)
     sinks.write_json_document(_metrics_document(metrics, cv_auc, holdout), spark, "benchmark", "metrics_json")
     gbt = scored.where(F.col("model") == "gbt")
