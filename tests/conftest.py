@@ -40,3 +40,17 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
+@pytest.fixture()
+def table_dir(tmp_path):
+    """A fresh folder for tables a test builds."""
+    return str(tmp_path)

@@ -109,9 +109,9 @@ def _contributions(changes: DataFrame, side: str, sign: int):
     daily = changes.where(present).select(
         F.to_date(et).alias("event_date"),
         F.lit(sign).cast("bigint").alias("transactions"),
-        (F.lit(sign) * (y == 1).cast("int")).cast("bigint").alias("frauds"),
-        (F.lit(sign) * (y == 0).cast("int")).cast("bigint").alias("genuine"),
-        (F.lit(sign) * y.isNull().cast("int")).cast("bigint").alias("unlabelled"),
+        F.when(y == 1, F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("frauds"),
+        F.when(y == 0, F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("genuine"),
+        F.when(y.isNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("unlabelled"),
     )
     vel = changes.where(present & F.col(f"{side}.user_id").isNotNull()).select(
         F.col(f"{side}.user_id").alias("user_id"),
