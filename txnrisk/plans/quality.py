@@ -16,7 +16,7 @@ from txnrisk.functions.timeparse import parse_event_time
 from txnrisk.operators import cleaning
 from txnrisk.operators.versions import current_versions, current_with_delivery_counts
 from txnrisk.plans.common import current_timed, current_txns
-from txnrisk.session import output_path
+from txnrisk.session import output_path, source_id
 from txnrisk.sources import schemas, sinks
 from txnrisk.sources.tables import read_card_txns
 
@@ -140,7 +140,7 @@ def load_or_create_transactions(spark: SparkSession, data_dir: str, target: str
     An interrupted earlier write leaves no commit marker and is ignored, so a
     rerun or restart either reuses a complete table or writes a fresh one.
     """
-    target = target or output_path(spark, "clean_transactions")
+    target = target or output_path(spark, "clean_transactions", source_id(data_dir))
     table, _ = sinks.read_or_create(spark, target, lambda: build_clean_transactions(spark, data_dir))
     return table.select(*cleaning.CLEAN_COLUMNS)
 

@@ -49,5 +49,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_id(data_dir: str) -> str:
+    """Short stable id of an input folder, to keep outputs of different sources apart."""
+    import hashlib
+
+    return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]

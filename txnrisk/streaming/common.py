@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.session import output_path, unique_suffix
+from txnrisk.session import output_path, source_id, unique_suffix
 from txnrisk.sources import schemas
 from txnrisk.sources.sinks import _FS
 from txnrisk.sources.tables import table_path
@@ -44,8 +42,7 @@ def read_txn_scores_stream(spark: SparkSession, data_dir: str, max_files: int |
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Checkpoint and output folder of a streaming job over one source."""
-    src = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, "streams", job, src)
+    return output_path(spark, "streams", job, source_id(data_dir))
 
 
 def dedupe_deliveries(stream: DataFrame, keys=("transaction_id", "ingested_at"), arrival: str = "ingested_at") -> DataFrame:
