@@ -118,7 +118,7 @@ def test_hash_matches_md5_text(spark):
         (99000, 1000, 0.3, 42857, 42857),
     ],
 )
-def test_oversample_plan_follows_reference_formula(n0, n1, ratio, target, out):
+def test_oversample_plan_follows_classic_formula(n0, n1, ratio, target, out):
     p = sampling.plan_oversampling(n0, n1, ratio)
     assert (p.target, p.positives_out) == (target, out)
 

@@ -4,7 +4,7 @@ Every random choice is a salted hash of the transaction id
 (``txnrisk.functions.hashing``), so results do not depend on partitioning
 and all copies of one transaction share a side and a fold.
 
-Oversampling (reference formula): with n0 negatives, n1 positives and a
+Oversampling (classic formula): with n0 negatives, n1 positives and a
 target share r, the target number of positives is
 D = trunc(r * (n0 + n1) / (1 - r)) in double arithmetic.  When D > n1,
 each positive is copied D div n1 times and the D mod n1 positives with the
@@ -45,7 +45,7 @@ class OversamplePlan:
 def plan_oversampling(n0: int, n1: int, ratio: float = 0.3, basis: str = "all") -> OversamplePlan:
     """Target count, copies per positive and remainder.
 
-    ``basis="all"`` is the reference's formula (it sizes from all rows and
+    ``basis="all"`` is the classic formula (it sizes from all rows and
     overshoots the stated share); ``basis="majority"`` gives r * n0 / (1 - r).
     """
     if not (0.0 < ratio < 1.0):

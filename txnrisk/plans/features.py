@@ -67,7 +67,7 @@ LEFT JOIN m m2 ON m2.column_name = 'location' AND m2.value = kept.location
 LEFT JOIN m m3 ON m3.column_name = 'device_type' AND m3.value = kept.device_type)"""
 
 BUILD_FEATURE_TABLE_SQL = f"""{_INDEXED}
-SELECT transaction_id, hour_of_day, day_of_week, round(amount_log, 6) AS amount_log, merchant_category_index,
+SELECT transaction_id, hour_of_day, day_of_week, amount_log, merchant_category_index,
   location_index, device_type_index, is_fraud FROM feat"""
 
 FEATURE_SUMMARY_STATS_SQL = f"""{_INDEXED},
@@ -291,7 +291,7 @@ def oversampled_all(spark: SparkSession, data_dir: str, ratio: float = RATIO, ro
 
 
 def oversample_minority(spark: SparkSession, data_dir: str, ratio: float = RATIO) -> DataFrame:
-    """All usable rows with fraud copied towards the target share (reference protocol)."""
+    """All usable rows with fraud copied towards the target share (oversample-before-split protocol)."""
     rows = usable_rows(spark, data_dir).select("transaction_id", "is_fraud")
     return oversampled_all(spark, data_dir, ratio, rows).select("transaction_id", "copy_no", "is_fraud")
 

@@ -61,7 +61,7 @@ FROM cur"""
 ROW_FEATURES_SQL = f"""WITH {CURRENT_CTE},
 t AS (SELECT *, {EVENT_TIME_SQL} AS event_time FROM cur)
 SELECT transaction_id, hour(event_time)::INT AS hour_of_day, (dayofweek(event_time) + 1)::INT AS day_of_week,
-  CASE WHEN amount > -1 THEN round(ln(1 + amount), 6) END AS amount_log
+  CASE WHEN amount > -1 THEN ln(1 + amount) END AS amount_log
 FROM t WHERE event_time IS NOT NULL"""
 
 CATEGORY_VALUE_AUDIT_SQL = """WITH u AS (
