@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import features as fx
 from txnrisk.operators import sampling
+from txnrisk.sources import sinks
 
 MODEL_TYPES = ("logistic", "random_forest", "gbt")
 SEED = 42
@@ -110,11 +111,17 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
     else:
         balanced = train.withColumn("copy_no", F.lit(1))
     enc_train = _stable(with_label(fx.apply_indexers(balanced, indexers)), ["transaction_id", "copy_no"])
-    enc_train = enc_train.persist(StorageLevel.MEMORY_AND_DISK)
-    enc_test = with_label(fx.apply_indexers(test, indexers)).persist(StorageLevel.MEMORY_AND_DISK)
+    enc_test = with_label(fx.apply_indexers(test, indexers))
+    spark = rows.sparkSession
+    # Every fit re-reads these tables: write them to shared storage so a lost
+    # executor costs a re-read, not a recomputation from the raw feed.
+    train_path = sinks.write_parquet_version(enc_train, spark, "training", "prepared_train")
+    test_path = sinks.write_parquet_version(enc_test, spark, "training", "prepared_test")
+    rows.unpersist()
+    enc_train = spark.read.parquet(train_path).persist(StorageLevel.MEMORY_AND_DISK)
+    enc_test = spark.read.parquet(test_path).persist(StorageLevel.MEMORY_AND_DISK)
     enc_train.count()
     enc_test.count()
-    rows.unpersist()
     return PreparedData(enc_train, enc_test, indexers, mapping, max_bins, plan)
 
 
