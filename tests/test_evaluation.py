@@ -193,3 +193,10 @@ def test_score_quantile_cuts_are_ranked_scores(spark, sf001):
             lo = sum(1 for x in s if x < cut) + 1
             hi = sum(1 for x in s if x <= cut)
             assert lo - 0.005 * n <= target <= hi + 0.005 * n
+
+
+def test_approximate_auc_within_tolerance(spark, sf001):
+    exact = {r["run_id"]: r for r in scoring.roc_auc(spark, sf001).collect()}
+    for r in scoring.approx_auc_binned(spark, sf001).collect():
+        assert abs(r["AUC"] - exact[r["run_id"]]["AUC"]) < 0.001
+        assert (r["positives"], r["negatives"]) == (exact[r["run_id"]]["positives"], exact[r["run_id"]]["negatives"])

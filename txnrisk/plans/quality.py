@@ -139,9 +139,21 @@ def load_or_create_transactions(spark: SparkSession, data_dir: str, target: str
 
     An interrupted earlier write leaves no commit marker and is ignored, so a
     rerun or restart either reuses a complete table or writes a fresh one.
+    When the table is built, the rows that fail validation are written to a
+    quarantine table next to it.
     """
     target = target or output_path(spark, "clean_transactions", source_id(data_dir))
-    table, _ = sinks.read_or_create(spark, target, lambda: build_clean_transactions(spark, data_dir))
+
+    def build() -> DataFrame:
+        cur = current_versions(read_card_txns(spark, data_dir))
+        tagged = _persisted(cleaning.with_reason(cur, cleaning.INGEST_CHECKS))
+        sinks.write_parquet_version(
+            tagged.where(F.col("reason").isNotNull()).drop("event_time"), spark, "clean_transactions_quarantine",
+            source_id(data_dir),
+        )
+        return cleaning.normalize(tagged.where(F.col("reason").isNull())).select(*cleaning.CLEAN_COLUMNS)
+
+    table, _ = sinks.read_or_create(spark, target, build)
     return table.select(*cleaning.CLEAN_COLUMNS)
 
 
