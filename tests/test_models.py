@@ -16,7 +16,9 @@ def test_unknown_model_type_is_rejected():
         mx.estimator("svm")
 
 
-@pytest.mark.parametrize("job", ["train_evaluate_logistic", "train_evaluate_gbt"])
+@pytest.mark.parametrize(
+    "job", ["train_evaluate_logistic", "train_evaluate_random_forest", "train_evaluate_gbt", "class_weighted_logistic"]
+)
 def test_train_evaluate_laws(spark, sf001, job):
     scores = getattr(modeling, job)(spark, sf001)
     test_ids = feat.train_test_split(spark, sf001).where("split = 'test'")

@@ -40,9 +40,13 @@ def read_txn_scores_stream(spark: SparkSession, data_dir: str, max_files: int |
     return reader.parquet(source_path(spark, data_dir, "txn_scores"))
 
 
+# Layout version of the stream state and outputs; a new layout starts fresh.
+STATE_LAYOUT = "v1"
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Checkpoint and output folder of a streaming job over one source."""
-    return output_path(spark, "streams", job, source_id(data_dir))
+    return output_path(spark, "streams", STATE_LAYOUT, job, source_id(data_dir))
 
 
 def dedupe_deliveries(stream: DataFrame, keys=("transaction_id", "ingested_at"), arrival: str = "ingested_at") -> DataFrame:
