@@ -43,3 +43,13 @@ def test_versions_never_overwrite(spark):
     p2 = sinks.write_parquet_version(df, spark, "t")
     assert p1 != p2 and os.path.exists(p1) and os.path.exists(p2)
     assert sinks.latest_version_path(spark, "t") == max(p1, p2)
+
+
+def test_csv_round_trip_with_declared_schema(spark, sf0001):
+    from txnrisk.sources.tables import read_card_txns, read_csv_transactions
+
+    raw = read_card_txns(spark, sf0001)
+    path = sinks.write_csv_version(raw, spark, "csv_round_trip")
+    back = read_csv_transactions(spark, path)
+    assert back.schema == raw.schema
+    assert raw.exceptAll(back).count() == 0 and back.exceptAll(raw).count() == 0

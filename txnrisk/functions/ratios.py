@@ -14,10 +14,6 @@ def ratio_or_zero(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
 
 
-def ratio_or_null(num: Column, den: Column) -> Column:
-    return F.when(den > 0, num.cast("double") / den.cast("double"))
-
-
 def precision(tp="TP", fp="FP") -> Column:
     return ratio_or_zero(_c(tp), _c(tp) + _c(fp))
 
@@ -29,9 +25,3 @@ def recall(tp="TP", fn="FN") -> Column:
 def f1(tp="TP", fp="FP", fn="FN") -> Column:
     return ratio_or_zero(2 * _c(tp), 2 * _c(tp) + _c(fp) + _c(fn))
 
-
-def with_prf1(df, tp="TP", fp="FP", fn="FN", include_f1: bool = True):
-    out = df.withColumn("Precision", precision(tp, fp)).withColumn("Recall", recall(tp, fn))
-    if include_f1:
-        out = out.withColumn("F1", f1(tp, fp, fn))
-    return out

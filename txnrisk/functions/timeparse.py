@@ -26,6 +26,3 @@ def parse_event_time(raw: Column | str) -> Column:
     )
     return F.when(text.rlike(LAYOUT_PATTERN), made)
 
-
-def with_event_time(df, raw: str = "timestamp", out: str = "event_time"):
-    return df.withColumn(out, parse_event_time(raw))

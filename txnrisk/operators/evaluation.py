@@ -149,14 +149,6 @@ def model_metrics(valid: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFram
     return with_ratios(joined)
 
 
-def operating_point(sweep: DataFrame, t: float = 0.30, tol: float = 1e-9) -> DataFrame:
-    """Rows of the sweep at threshold ``t``; fails when the sweep has no such threshold."""
-    present = [float(r[0]) for r in sweep.select("threshold").distinct().collect()]
-    if not any(abs(x - t) < tol for x in present):
-        raise ValueError(f"threshold {t} is not in the sweep {sorted(present)}")
-    return sweep.where(F.abs(F.col("threshold") - F.lit(float(t))) < tol)
-
-
 def check_threshold_listed(thresholds: Sequence[float], t: float, tol: float = 1e-9) -> float:
     """The listed threshold within ``tol`` of ``t``; ValueError when none is."""
     for x in normalize_thresholds(thresholds):

@@ -139,13 +139,3 @@ def global_row_number(
     joined = ranked.join(F.broadcast(offsets), on="_b", how="inner")
     return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_b", "_rn", "_off")
 
-
-def rank_within_hash_order(
-    df: DataFrame,
-    hash_col: str,
-    tiebreak: str,
-    out: str = "hash_rank",
-    bits: int = 16,
-) -> DataFrame:
-    """Alias of :func:`global_row_number` for ranking a subset by a salted hash."""
-    return global_row_number(df, hash_col, tiebreak, out=out, bits=bits)

@@ -36,15 +36,6 @@ def current_versions(
     return raw.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def first_versions(raw: DataFrame, columns: Sequence[str] | None = None, key: str = KEY,
-                   arrival: str = ARRIVAL) -> DataFrame:
-    """One row per key: the row with the earliest arrival time."""
-    if columns is not None:
-        raw = raw.select(*dict.fromkeys([key, arrival, *columns]))
-    w = Window.partitionBy(key).orderBy(F.col(arrival).asc())
-    return raw.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def current_with_delivery_counts(raw: DataFrame, key: str = KEY, arrival: str = ARRIVAL) -> DataFrame:
     """Current version of every key plus how often and in how many versions it arrived.
 

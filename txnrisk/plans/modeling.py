@@ -130,7 +130,7 @@ def gbt_threshold_report(spark: SparkSession, data_dir: str, operating_threshold
     scored = train_evaluate(spark, data_dir, "gbt")
     sweep = ev.threshold_sweep(scored, [], ev.DEFAULT_THRESHOLDS)
     path = sinks.write_csv_version(sweep, spark, "gbt_threshold_sweep", single_file=True)
-    return spark.read.schema(sweep.schema).option("header", True).csv(path)
+    return sinks.read_csv(spark, path, sweep.schema)
 
 
 def save_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,11 +129,6 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CLEAN_TXNS).parquet(path)
 
 
-def build_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean current-transaction table (lazy; nothing written)."""
-    return cleaning.clean_rows(current_versions(read_card_txns(spark, data_dir)))
-
-
 def load_or_create_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read the clean transaction table at ``target``; build and commit it only when absent.
 

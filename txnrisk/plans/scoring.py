@@ -211,7 +211,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=THRESHOLDS, w
     sweep = ev.threshold_sweep(_valid(spark, data_dir), ["run_id"], thresholds)
     if write:
         path = sinks.write_csv_version(sweep, spark, "threshold_sweep", single_file=True)
-        return spark.read.schema(sweep.schema).option("header", True).csv(path)
+        return sinks.read_csv(spark, path, sweep.schema)
     return sweep
 
 
@@ -227,7 +227,7 @@ def model_comparison(spark: SparkSession, data_dir: str, write: bool = True) ->
     out = m.select("run_id", F.col("model_type").alias("model"), *METRIC_NAMES)
     if write:
         path = sinks.write_csv_version(out, spark, "model_comparison", single_file=True)
-        return spark.read.schema(out.schema).option("header", True).csv(path)
+        return sinks.read_csv(spark, path, out.schema)
     return out
 
 

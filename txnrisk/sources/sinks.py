@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.session import output_path, unique_suffix
+from txnrisk.sources.tables import CSV_OPTIONS
 
 
 class _FS:
@@ -101,10 +102,15 @@ def write_csv_version(df: DataFrame, spark: SparkSession, *name: str, single_fil
     """CSV with a header.  ``single_file`` is for small result tables only."""
     path = new_version_path(spark, *name)
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a CSV written by :func:`write_csv_version` with its schema."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+
+
 def write_json_document(df: DataFrame, spark: SparkSession, *name: str) -> str:
     """One JSON document per row, null fields kept."""
     path = new_version_path(spark, *name)

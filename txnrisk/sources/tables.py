@@ -28,13 +28,25 @@ def read_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.MODEL_RUNS).parquet(table_path(data_dir, "model_runs"))
 
 
+# CSV options that make a write/read round trip exact: text keeps its
+# surrounding spaces and line breaks, and times keep their microseconds.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def read_csv_transactions(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read a raw transaction CSV export with a header.
 
     The declared schema is the default; ``infer=True`` reproduces type
     inference at the cost of an extra pass over the file.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_OPTIONS)
     if infer:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schemas.CARD_TXNS).csv(path)
