@@ -314,21 +314,22 @@ def shuffle_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_report(spark: SparkSession, data_dir: str, ratio: float = RATIO) -> DataFrame:
     """How oversampling before splitting puts copies of one fraud on both sides."""
-    over = oversample_minority(spark, data_dir, ratio).withColumn("_test", sampling.copy_is_test())
-    per_pos = (
-        over.where(F.col("is_fraud") == 1)
-        .groupBy("transaction_id")
-        .agg(F.max(F.col("_test").cast("int")).alias("_t"), F.min(F.col("_test").cast("int")).alias("_f"))
-        .agg(F.count(F.lit(1)).alias("positives"), F.count_if((F.col("_t") == 1) & (F.col("_f") == 0)).alias("leaked"))
+    over = oversample_minority(spark, data_dir, ratio).withColumn("_test", sampling.copy_is_test().cast("int"))
+    per_txn = over.groupBy("transaction_id").agg(
+        F.max("is_fraud").alias("_fraud"),
+        F.sum("_test").alias("_test_copies"),
+        F.count(F.lit(1)).alias("_copies"),
     )
-    test = over.where("_test").agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(F.col("is_fraud") == 1).alias("_tf"),
+    fraud = F.col("_fraud") == 1
+    g = per_txn.agg(
+        F.count_if(fraud).alias("positives"),
+        F.count_if(fraud & (F.col("_test_copies") > 0) & (F.col("_test_copies") < F.col("_copies"))).alias("leaked"),
+        F.sum("_test_copies").cast("bigint").alias("test_rows"),
+        F.sum(F.when(fraud, F.col("_test_copies")).otherwise(F.lit(0))).alias("_tf"),
     )
-    both = per_pos.crossJoin(test)
-    return both.select(
+    return g.select(
         "positives",
         "leaked",
-        "test_rows",
+        F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
         F.when(F.col("test_rows") > 0, F.col("_tf") / F.col("test_rows")).alias("test_fraud_share"),
     )
