@@ -2,8 +2,8 @@
 
 Spark's ``CrossValidator`` returns only fold means.  This search keeps the
 per-fold AUC of every grid point: all (grid point, fold) models are fitted
-concurrently, their held-out scores are unioned, and one grouped exact-AUC
-aggregation measures all of them in a single job.  Folds hash the
+concurrently from a thread pool, and each task measures its held-out fold
+with the distributed exact AUC right after fitting.  Folds hash the
 transaction id, so every copy of an oversampled row stays in one fold.
 """
 
@@ -32,34 +32,31 @@ def grid_points(folds: int = 3, trees: Sequence[int] = GRID_TREES, depths: Seque
 
 
 def fold_fit_tasks(folded: DataFrame, grid, max_bins: int, seed: int = 42):
-    """One callable per (num_trees, max_depth, fold): fit on the other folds."""
+    """One callable per (num_trees, max_depth, fold): fit on the other folds, score this one.
+
+    Each task returns (num_trees, max_depth, fold, auc, rows).  Scoring and
+    the exact AUC run inside the task, so they overlap with other fits in
+    the pool instead of waiting for the slowest fit.
+    """
 
     def task(nt: int, md: int, f: int):
         def run():
             clf = estimator("random_forest", max_bins=max_bins, seed=seed, numTrees=nt, maxDepth=md)
-            return fit_encoded(clf, folded.where(F.col("_fold") != f))
+            model = fit_encoded(clf, folded.where(F.col("_fold") != f))
+            r = exact_auc(score(model, folded.where(F.col("_fold") == f)), []).collect()[0]
+            return (nt, md, f, r["AUC"], int(r["positives"] + r["negatives"]))
 
         return run
 
     return [task(*g) for g in grid]
 
 
-def fold_auc_table(folded: DataFrame, grid, models) -> DataFrame:
-    """Held-out exact AUC of every fitted (grid point, fold) model, in one aggregation."""
-    scored = None
-    for (nt, md, f), m in zip(grid, models):
-        s = score(m, folded.where(F.col("_fold") == f)).select(
-            F.lit(nt).alias("num_trees"), F.lit(md).alias("max_depth"), F.lit(f).alias("fold"), "score", "is_fraud"
-        )
-        scored = s if scored is None else scored.unionByName(s)
-    auc = exact_auc(scored, ["num_trees", "max_depth", "fold"])
-    return auc.select(
-        F.col("num_trees").cast("int"),
-        F.col("max_depth").cast("int"),
-        F.col("fold").cast("int"),
-        F.col("AUC").alias("auc"),
-        (F.col("positives") + F.col("negatives")).alias("rows"),
-    )
+FOLD_SCHEMA = "num_trees int, max_depth int, fold int, auc double, rows bigint"
+
+
+def fold_auc_table(spark, results) -> DataFrame:
+    """The per-fold results of :func:`fold_fit_tasks` as a table (one row per fit)."""
+    return spark.createDataFrame(list(results), FOLD_SCHEMA)
 
 
 def fold_aucs(
@@ -74,8 +71,8 @@ def fold_aucs(
     """One row per (num_trees, max_depth, fold): AUC of a forest fitted on the other folds."""
     folded = with_folds(train, folds)
     grid = grid_points(folds, trees, depths)
-    models = run_parallel(fold_fit_tasks(folded, grid, max_bins, seed), parallelism)
-    return fold_auc_table(folded, grid, models)
+    results = run_parallel(fold_fit_tasks(folded, grid, max_bins, seed), parallelism)
+    return fold_auc_table(train.sparkSession, results)
 
 
 def grid_means(per_fold: DataFrame) -> DataFrame:

@@ -214,8 +214,8 @@ def _tune(spark: SparkSession, prep: mx.PreparedData, parallelism: int = 4, extr
     grid = tuning.grid_points()
     tasks = list(extra_tasks) + tuning.fold_fit_tasks(folded, grid, prep.max_bins)
     results = mx.run_parallel(tasks, parallelism)
-    extra, cv_models = results[: len(extra_tasks)], results[len(extra_tasks):]
-    per_fold = tuning.fold_auc_table(folded, grid, cv_models)
+    extra, cv_results = results[: len(extra_tasks)], results[len(extra_tasks):]
+    per_fold = tuning.fold_auc_table(spark, cv_results)
     means = grid_means(per_fold).persist()
     best = means.where("is_best").collect()[0]
     nt, md = int(best["num_trees"]), int(best["max_depth"])
