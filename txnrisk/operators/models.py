@@ -148,10 +148,21 @@ def encoded_pipeline(indexers, classifier_model) -> PipelineModel:
     return PipelineModel(stages=[*indexers, fx.assembler(), classifier_model])
 
 
-def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4) -> list:
-    """Run independent Spark fits concurrently; results in task order."""
+def run_parallel(
+    tasks: Sequence[Callable[[], object]], parallelism: int = 4, costs: Sequence[float] | None = None
+) -> list:
+    """Run independent Spark fits concurrently; results in task order.
+
+    With ``costs``, the most expensive tasks are started first, which
+    shortens the time until the last one finishes.
+    """
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
+    order = range(len(tasks)) if costs is None else sorted(range(len(tasks)), key=lambda i: -costs[i])
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
+        futures = {i: pool.submit(tasks[i]) for i in order}
+        return [futures[i].result() for i in range(len(tasks))]
+
+
+# Rough relative cost of one fit, used only to order concurrent fits.
+FIT_COST = {"logistic": 100.0, "random_forest": 250.0, "gbt": 350.0}

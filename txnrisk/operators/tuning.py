@@ -71,7 +71,7 @@ def fold_aucs(
     """One row per (num_trees, max_depth, fold): AUC of a forest fitted on the other folds."""
     folded = with_folds(train, folds)
     grid = grid_points(folds, trees, depths)
-    results = run_parallel(fold_fit_tasks(folded, grid, max_bins, seed), parallelism)
+    results = run_parallel(fold_fit_tasks(folded, grid, max_bins, seed), parallelism, [nt * md for nt, md, _ in grid])
     return fold_auc_table(train.sparkSession, results)
 
 

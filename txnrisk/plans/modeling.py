@@ -202,7 +202,9 @@ def cross_validate_grid(spark: SparkSession, data_dir: str, parallelism: int = 4
     return per_fold
 
 
-def _tune(spark: SparkSession, prep: mx.PreparedData, parallelism: int = 4, extra_tasks=(), base_forest=None):
+def _tune(
+    spark: SparkSession, prep: mx.PreparedData, parallelism: int = 4, extra_tasks=(), extra_costs=(), base_forest=None
+):
     """CV grid search, refit of the winner and its hold-out AUC.
 
     ``extra_tasks`` are other fits to run in the same thread pool (their
@@ -213,7 +215,9 @@ def _tune(spark: SparkSession, prep: mx.PreparedData, parallelism: int = 4, extr
     folded = tuning.with_folds(prep.train)
     grid = tuning.grid_points()
     tasks = list(extra_tasks) + tuning.fold_fit_tasks(folded, grid, prep.max_bins)
-    results = mx.run_parallel(tasks, parallelism)
+    costs = list(extra_costs) or [0.0] * len(extra_tasks)
+    costs += [nt * md for nt, md, _ in grid]
+    results = mx.run_parallel(tasks, parallelism, costs)
     extra, cv_results = results[: len(extra_tasks)], results[len(extra_tasks):]
     per_fold = tuning.fold_auc_table(spark, cv_results)
     means = grid_means(per_fold).persist()
@@ -295,7 +299,11 @@ def fraud_model_benchmark(
 
     # The three models and the twelve cross-validation fits share one pool.
     _, _, cv_auc, holdout, fitted = _tune(
-        spark, prep, parallelism, extra_tasks=[fit_one(t) for t in mx.MODEL_TYPES]
+        spark,
+        prep,
+        parallelism,
+        extra_tasks=[fit_one(t) for t in mx.MODEL_TYPES],
+        extra_costs=[mx.FIT_COST[t] for t in mx.MODEL_TYPES],
     )
     scored = None
     for model_type, m in zip(mx.MODEL_TYPES, fitted):
