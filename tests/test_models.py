@@ -88,3 +88,34 @@ def test_gbt_report_and_before_split_leak(spark, sf001):
     assert len({r["TP"] + r["FN"] for r in leaky}) == 1
     total = leaky[0]["TP"] + leaky[0]["FN"] + leaky[0]["TN"] + leaky[0]["FP"]
     assert 0.2 < (leaky[0]["TP"] + leaky[0]["FN"]) / total < 0.45
+
+
+def test_benchmark_job_writes_everything_and_reuses_clean_table(spark, sf001, tmp_path):
+    import glob
+    import json
+    import os
+
+    root = str(tmp_path / "out")
+    old = spark.conf.get("spark.txnrisk.output.dir")
+    spark.conf.set("spark.txnrisk.output.dir", root)
+    try:
+        first = {r["model"]: r for r in modeling.fraud_model_benchmark(spark, sf001).collect()}
+        clean_dirs = sorted(glob.glob(os.path.join(root, "clean_transactions", "*", "data-*")))
+        modeling.fraud_model_benchmark(spark, sf001)
+        assert sorted(glob.glob(os.path.join(root, "clean_transactions", "*", "data-*"))) == clean_dirs
+    finally:
+        spark.conf.set("spark.txnrisk.output.dir", old)
+    assert list(first) == ["logistic", "random_forest", "gbt"]
+    test_rows = feat.train_test_split(spark, sf001).where("split = 'test'")
+    pos = test_rows.where("is_fraud = 1").count()
+    neg = test_rows.where("is_fraud = 0").count()
+    for r in first.values():
+        assert r["TP"] + r["FN"] == pos and r["TN"] + r["FP"] == neg and 0 <= r["AUC"] <= 1
+    for part in ["model_comparison", "gbt_threshold_sweep", "gbt_confusion_matrix_030", "quarantine", "features"]:
+        assert glob.glob(os.path.join(root, "benchmark", part, "*", "_SUCCESS")), part
+    doc = glob.glob(os.path.join(root, "benchmark", "metrics_json", "*", "part-*.json"))[0]
+    data = json.loads(open(doc).read().splitlines()[0])
+    assert set(data["models"]) == {"logistic", "random_forest", "gbt"} and data["random_forest_cv_auc"] > 0
+    log = spark.read.parquet(os.path.join(root, "run_log"))
+    assert log.count() == 2 * 3 * 8
+    assert len(glob.glob(os.path.join(root, "models", "gbt", "*", "_COMPLETE"))) == 2

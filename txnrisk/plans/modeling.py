@@ -94,8 +94,8 @@ def train_evaluate(spark: SparkSession, data_dir: str, model_type: str, experime
     Persists the fitted model with its encoding, appends a run-log entry with
     the eight test metrics, and returns the test scores.
     """
-    clf = mx.estimator(model_type)  # fail fast on an unknown model type
-    del clf
+    if model_type not in mx.MODEL_TYPES:
+        mx.estimator(model_type)  # raises the ValueError naming the valid types
     prep = _prepared(spark, data_dir)
     model, scored = _fit_and_score(prep, model_type)
     out = _write_scores(spark, scored, "scores", model_type)
