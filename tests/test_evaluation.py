@@ -200,3 +200,11 @@ def test_approximate_auc_within_tolerance(spark, sf001):
     for r in scoring.approx_auc_binned(spark, sf001).collect():
         assert abs(r["AUC"] - exact[r["run_id"]]["AUC"]) < 0.001
         assert (r["positives"], r["negatives"]) == (exact[r["run_id"]]["positives"], exact[r["run_id"]]["negatives"])
+
+
+def test_binned_auc_falls_back_to_exact_when_bins_are_coarse(spark, sf001):
+    exact = {r["run_id"]: r["AUC"] for r in scoring.roc_auc(spark, sf001).collect()}
+    coarse = {r["run_id"]: r["AUC"] for r in scoring.approx_auc_binned(spark, sf001, bins=4).collect()}
+    assert set(coarse) == set(exact)
+    for run, auc in exact.items():
+        assert abs(coarse[run] - auc) < 0.001

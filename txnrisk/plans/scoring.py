@@ -266,11 +266,23 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("run_id", "threshold", "F1", "Precision", "Recall")
 
 
-def approx_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1 << 16) -> DataFrame:
-    """AUC of each run from a fixed score histogram: one small aggregation, no sort of scores."""
-    return ev.binned_auc(_valid(spark, data_dir), ["run_id"], bins=bins).select(
+def approx_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1 << 16, tolerance: float = 0.001) -> DataFrame:
+    """AUC of each run from a fixed score histogram: one small aggregation, no sort of scores.
+
+    Pairs inside one bin count as ties, which bounds the error per run.
+    Runs whose bound reaches ``tolerance`` are measured exactly instead, so
+    every reported value is within ``tolerance`` of the exact AUC.
+    """
+    valid = _valid(spark, data_dir)
+    binned = ev.binned_auc(valid, ["run_id"], bins=bins).persist()
+    loose = [r["run_id"] for r in binned.where(F.col("auc_error_bound") >= tolerance).select("run_id").collect()]
+    out = binned.select("run_id", "AUC", "positives", "negatives")
+    if not loose:
+        return out
+    exact = exact_auc(valid.where(F.col("run_id").isin(loose)), ["run_id"]).select(
         "run_id", "AUC", "positives", "negatives"
     )
+    return out.where(~F.col("run_id").isin(loose)).unionByName(exact)
 
 
 def score_quantile_cuts(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
