@@ -26,3 +26,9 @@ def parse_event_time(raw: Column | str) -> Column:
     )
     return F.when(text.rlike(LAYOUT_PATTERN), made)
 
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the clock hour of a zone-less time, built without any time-zone conversion."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.text import CATEGORY_COLUMNS, normalize_category
-from txnrisk.functions.timeparse import parse_event_time
+from txnrisk.functions.timeparse import hour_start, parse_event_time
 from txnrisk.operators.cleaning import CLEAN_COLUMNS
 from txnrisk.sources import schemas
 from txnrisk.streaming.common import (
@@ -115,7 +115,7 @@ def _contributions(changes: DataFrame, side: str, sign: int):
     )
     vel = changes.where(present & F.col(f"{side}.user_id").isNotNull()).select(
         F.col(f"{side}.user_id").alias("user_id"),
-        F.date_trunc("hour", et).cast("timestamp_ntz").alias("window_start"),
+        hour_start(et).alias("window_start"),
         F.lit(sign).cast("bigint").alias("transactions"),
         (F.coalesce(F.col(f"{side}.amount").cast(DEC), F.lit(0).cast(DEC)) * F.lit(sign)).cast(DEC).alias("amount"),
     )
@@ -156,9 +156,15 @@ def _merge_batch(spark: SparkSession, committer: BatchCommitter, batch: DataFram
     j.unpersist()
 
 
-def run_current_state(spark: SparkSession, data_dir: str, max_files: int | None = None) -> BatchCommitter:
-    """Process newly arrived deliveries into the committed current state; returns its store."""
-    base = job_dir(spark, JOB, data_dir)
+def run_current_state(
+    spark: SparkSession, data_dir: str, max_files: int | None = None, job: str = JOB
+) -> BatchCommitter:
+    """Process newly arrived deliveries into the committed current state; returns its store.
+
+    Each job name keeps its own checkpoint and state, so jobs never share a
+    running stream.
+    """
+    base = job_dir(spark, job, data_dir)
     committer = BatchCommitter(spark, base + "/tables")
     stream = dedupe_deliveries(read_card_txns_stream(spark, data_dir, max_files))
     q = (
@@ -173,7 +179,7 @@ def run_current_state(spark: SparkSession, data_dir: str, max_files: int | None
 
 def stream_current_transactions(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Current-state table: one row per transaction whose latest version is valid (time and amount)."""
-    committer = run_current_state(spark, data_dir, max_files)
+    committer = run_current_state(spark, data_dir, max_files, job=JOB + "_transactions")
     snap = committer.latest("snapshot", STATE_SCHEMA)
     if snap is None:
         return spark.createDataFrame([], STATE_SCHEMA)
@@ -182,7 +188,7 @@ def stream_current_transactions(spark: SparkSession, data_dir: str, max_files: i
 
 def stream_daily_class_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running daily fraud / genuine / unlabelled counts over current versions."""
-    committer = run_current_state(spark, data_dir, max_files)
+    committer = run_current_state(spark, data_dir, max_files, job=JOB + "_daily")
     deltas = committer.read("daily_delta", DAILY_DELTA_SCHEMA)
     g = deltas.groupBy("event_date").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("transactions", "frauds", "genuine", "unlabelled")]
@@ -192,7 +198,7 @@ def stream_daily_class_counts(spark: SparkSession, data_dir: str, max_files: int
 
 def stream_user_velocity(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Per card holder and clock hour: payments and amount over current versions."""
-    committer = run_current_state(spark, data_dir, max_files)
+    committer = run_current_state(spark, data_dir, max_files, job=JOB + "_velocity")
     deltas = committer.read("velocity_delta", VELOCITY_DELTA_SCHEMA)
     g = deltas.groupBy("user_id", "window_start").agg(
         F.sum("transactions").cast("bigint").alias("transactions"), F.sum("amount").alias("_amt")
