@@ -208,3 +208,20 @@ def test_class_weights_sum_to_rows(spark, sf001):
     w = feat.class_weights(spark, sf001).collect()
     n = sum(r["rows"] for r in w)
     assert math.isclose(sum(r["rows"] * r["weight"] for r in w), n)
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark, table_dir):
+    from builders import txn, write_txns
+    from txnrisk.plans import velocity
+
+    # Two made-up payments of one holder around the 2024-03-10 daylight-saving jump in New York.
+    write_txns(spark, table_dir, [txn(1, ts="2024-03-10 01:30:00"), txn(2, ts="2024-03-10 03:30:00")])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        gaps = {r["transaction_id"]: r["seconds_since_prev"] for r in velocity.user_prior_history(spark, table_dir).collect()}
+        counts = {r["transaction_id"]: r["count_1h"] for r in velocity.txn_velocity(spark, table_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert gaps == {1: None, 2: 7200}
+    assert counts == {1: 1, 2: 1}

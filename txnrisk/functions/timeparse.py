@@ -32,3 +32,21 @@ def hour_start(ts: Column | str) -> Column:
     """Start of the clock hour of a zone-less time, built without any time-zone conversion."""
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less time, free of any session time zone.
+
+    Built from the calendar date and the clock fields, so a daylight-saving
+    change in the session's zone can never shift a difference of two times.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    whole = days * 86400 + F.hour(t).cast("bigint") * 3600 + F.minute(t).cast("bigint") * 60
+    seconds = F.extract(F.lit("SECOND"), t)  # seconds with their microsecond fraction
+    return whole * 1_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a zone-less time (time-zone free)."""
+    return F.floor(epoch_micros(ts) / 1_000_000).cast("bigint")

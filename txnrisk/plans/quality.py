@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.text import CATEGORY_COLUMNS, normalize_category
-from txnrisk.functions.timeparse import parse_event_time
+from txnrisk.functions.timeparse import epoch_micros, parse_event_time
 from txnrisk.operators import cleaning
 from txnrisk.operators.versions import current_versions, current_with_delivery_counts
 from txnrisk.plans.common import current_timed, current_txns
@@ -257,7 +257,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows equal in (transaction_id, ingested_at) are identical copies.
     d = raw.dropDuplicates(["transaction_id", "ingested_at"]).withColumn("event_time", parse_event_time("timestamp"))
     d = d.where(F.col("event_time").isNotNull())
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingested_at"))
+    delay_us = epoch_micros("ingested_at") - epoch_micros("event_time")
     x = d.select(F.to_date("event_time").alias("event_date"), delay_us.alias("_us"))
     return x.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("deliveries"),
