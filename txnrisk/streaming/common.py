@@ -41,7 +41,7 @@ def read_txn_scores_stream(spark: SparkSession, data_dir: str, max_files: int |
 
 
 # Layout version of the stream state and outputs; a new layout starts fresh.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -91,14 +91,22 @@ class BatchCommitter:
     def is_committed(self, batch_id: int) -> bool:
         return self.fs.exists(self.fs.child(str(batch_id)))
 
-    def commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> bool:
+    def commit(self, batch_id: int, outputs: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> bool:
         if self.is_committed(batch_id):
             return False
         attempt = "a-" + unique_suffix()
         for name, df in outputs.items():
-            df.write.mode("errorifexists").parquet(self._path(name, batch_id, attempt))
+            writer = df.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(self._path(name, batch_id, attempt))
         return self.fs.create_new(self.fs.child(str(batch_id)), attempt)
 
+    def path_of(self, name: str, batch_id: int) -> str | None:
+        """Folder of one committed output of a batch, or None when the batch is not committed."""
+        attempt = self.committed().get(batch_id)
+        return None if attempt is None else self._path(name, batch_id, attempt)
+
     def _path(self, name: str, batch_id: int, attempt: str) -> str:
         return f"{self.base}/{name}/batch={batch_id}/{attempt}"
 

@@ -6,7 +6,10 @@ One stream keeps, per transaction, the delivery with the latest
 1. reduces its deliveries to the latest per transaction;
 2. merges them into the previous snapshot (a stored row is replaced only by
    a later ``ingested_at``; the latest version is kept even when it fails
-   validation, so an older valid re-send can never resurrect it);
+   validation, so an older valid re-send can never resurrect it).  The
+   snapshot is split into hash buckets of the transaction id; a batch reads
+   and rewrites only the buckets its keys fall in, and a small manifest
+   names, per bucket, the batch that holds its latest version;
 3. turns every replaced row into signed contributions (-1 for the old
    version, +1 for the new one) to daily class counts and to per-holder
    hourly totals;
@@ -37,6 +40,11 @@ from txnrisk.streaming.common import (
 )
 
 JOB = "current_state"
+# Hash buckets of the current-state snapshot; aim for a few hundred MB per
+# bucket (runtime setting spark.txnrisk.stream.snapshotBuckets).
+SNAPSHOT_BUCKETS = 64
+BUCKETS_KEY = "spark.txnrisk.stream.snapshotBuckets"
+MANIFEST_SCHEMA = "bucket int, batch_id bigint, buckets int"
 
 # Reference SQL of the final results (the stream must converge to these).
 _CURRENT_CTE = """cur AS (
@@ -122,14 +130,46 @@ def _contributions(changes: DataFrame, side: str, sign: int):
     return daily, vel
 
 
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_KEY, str(SNAPSHOT_BUCKETS)))
+
+
+def _bucket(n: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("transaction_id")), F.lit(n)).cast("int")
+
+
+def _manifest(committer: BatchCommitter, before: int | None = None) -> tuple[dict[int, int], int | None]:
+    """(bucket -> batch holding its latest snapshot rows, bucket count of the stored snapshot)."""
+    m = committer.latest("manifest", MANIFEST_SCHEMA, before=before)
+    rows = [] if m is None else m.collect()  # one row per bucket
+    buckets = int(rows[0]["buckets"]) if rows else None
+    return {int(r["bucket"]): int(r["batch_id"]) for r in rows}, buckets
+
+
+def _snapshot(spark: SparkSession, committer: BatchCommitter, manifest: dict[int, int], buckets=None) -> DataFrame:
+    """Snapshot rows of the given buckets (all buckets when None)."""
+    wanted = manifest if buckets is None else {k: manifest[k] for k in buckets if k in manifest}
+    paths = []
+    for k, b in sorted(wanted.items()):
+        base = committer.path_of("snapshot", b)
+        if base is not None:
+            paths.append(f"{base}/bucket={k}")
+    if not paths:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
+
+
 def _merge_batch(spark: SparkSession, committer: BatchCommitter, batch: DataFrame, batch_id: int) -> None:
     if committer.is_committed(batch_id):
         return
-    incoming = _latest_per_key(_normalised(batch))
-    prev = committer.latest("snapshot", STATE_SCHEMA, before=batch_id)
-    if prev is None:
-        prev = spark.createDataFrame([], STATE_SCHEMA)
-    j = prev.alias("p").join(incoming.alias("n"), on="transaction_id", how="full_outer")
+    manifest, stored = _manifest(committer, before=batch_id)
+    # A snapshot keeps the bucket count it was first written with.
+    n_buckets = stored or _buckets(spark)
+    incoming = _latest_per_key(_normalised(batch)).withColumn("bucket", _bucket(n_buckets))
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = [int(r["bucket"]) for r in incoming.select("bucket").distinct().collect()]
+    prev = _snapshot(spark, committer, manifest, touched).withColumn("bucket", _bucket(n_buckets))
+    j = prev.alias("p").join(incoming.alias("n"), on=["transaction_id", "bucket"], how="full_outer")
     take_new = F.col("n.ingested_at").isNotNull() & (
         F.col("p.ingested_at").isNull() | (F.col("n.ingested_at") > F.col("p.ingested_at"))
     )
@@ -137,7 +177,8 @@ def _merge_batch(spark: SparkSession, committer: BatchCommitter, batch: DataFram
     snapshot = j.select(
         "transaction_id",
         *[F.when(F.col("_new"), F.col(f"n.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in CLEAN_COLUMNS[1:]],
-    )
+        "bucket",
+    ).repartition("bucket")  # one file per touched bucket
     changes = j.where("_new").select(
         F.struct(F.col("transaction_id"), *[F.col(f"p.{c}").alias(c) for c in CLEAN_COLUMNS[1:]]).alias("old"),
         F.struct(F.col("transaction_id"), *[F.col(f"n.{c}").alias(c) for c in CLEAN_COLUMNS[1:]]).alias("new"),
@@ -152,8 +193,17 @@ def _merge_batch(spark: SparkSession, committer: BatchCommitter, batch: DataFram
     vel = old_vel.unionByName(new_vel).groupBy("user_id", "window_start").agg(
         F.sum("transactions").alias("transactions"), F.sum("amount").cast(DEC).alias("amount")
     )
-    committer.commit(batch_id, {"snapshot": snapshot, "daily_delta": daily, "velocity_delta": vel})
+    manifest.update({k: batch_id for k in touched})
+    new_manifest = spark.createDataFrame(
+        [(k, b, n_buckets) for k, b in sorted(manifest.items())], MANIFEST_SCHEMA
+    ).coalesce(1)
+    committer.commit(
+        batch_id,
+        {"snapshot": snapshot, "manifest": new_manifest, "daily_delta": daily, "velocity_delta": vel},
+        partition_by={"snapshot": ["bucket"]},
+    )
     j.unpersist()
+    incoming.unpersist()
 
 
 def run_current_state(
@@ -180,9 +230,7 @@ def run_current_state(
 def stream_current_transactions(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Current-state table: one row per transaction whose latest version is valid (time and amount)."""
     committer = run_current_state(spark, data_dir, max_files, job=JOB + "_transactions")
-    snap = committer.latest("snapshot", STATE_SCHEMA)
-    if snap is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
+    snap = _snapshot(spark, committer, _manifest(committer)[0])
     return snap.where(F.col("event_time").isNotNull() & F.col("amount").isNotNull())
 
 
