@@ -140,3 +140,22 @@ def test_score_stream_matches_batch_for_current_versions(spark, sf0001, mf):
     j = streamed.join(cur, ["transaction_id", "ingested_at"]).join(batch, "transaction_id")
     assert j.count() == batch.count()
     assert j.where(F.abs(F.col("score") - F.col("b")) > 1e-12).count() == 0
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, tmp_path):
+    import glob
+
+    folder = str(tmp_path / "feed")
+    write_feed(folder, FILES)
+    assert current.stream_current_transactions(spark, folder).count() == 6
+    write_feed(folder, FILES + [[d(9, 900, ts="2024-03-07 09:00:00")]])
+    got = current.stream_current_transactions(spark, folder)
+    assert 9 in {r["transaction_id"] for r in got.collect()} and got.count() == 7
+    from txnrisk.streaming.common import job_dir
+
+    base = job_dir(spark, current.JOB + "_transactions", folder) + "/tables/snapshot"
+    batches = sorted(glob.glob(base + "/batch=*"), key=lambda p: int(p.rsplit("=", 1)[1]))
+    # Batches without data (Spark runs them to advance the watermark) write no bucket.
+    written = [glob.glob(b + "/a-*/bucket=*") for b in batches]
+    with_data = [w for w in written if w]
+    assert len(with_data) == 2 and len(with_data[-1]) == 1
