@@ -84,6 +84,26 @@ def stream_quarantine(spark: SparkSession, data_dir: str, job: str = "ingest") -
     return BatchCommitter(spark, job_dir(spark, job, data_dir) + "/tables").read("quarantine", QUARANTINE_SCHEMA)
 
 
+STREAM_QUARANTINE_SUMMARY_SQL = """WITH d AS (SELECT DISTINCT ON (transaction_id, ingested_at) * FROM card_txns),
+r AS (SELECT CASE WHEN timestamp IS NULL OR trim(timestamp) = '' THEN 'missing_time'
+                  WHEN NOT regexp_full_match(trim(timestamp), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                       OR try_strptime(trim(timestamp), '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_time'
+                  WHEN amount IS NULL THEN 'missing_amount' END AS reason
+      FROM d)
+SELECT reason, count(*)::BIGINT AS deliveries FROM r WHERE reason IS NOT NULL GROUP BY reason"""
+
+
+def stream_quarantine_summary(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Deliveries the streaming ingestion quarantined so far, counted by reason.
+
+    Runs the ingestion stream first (processing whatever arrived since the
+    last run), then aggregates its committed quarantine batches.
+    """
+    stream_ingest_transactions(spark, data_dir, max_files)
+    bad = stream_quarantine(spark, data_dir)
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("deliveries"))
+
+
 def stream_score_transactions(
     spark: SparkSession,
     data_dir: str,
