@@ -40,6 +40,15 @@ def exact_auc(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) == 0).alias("_neg"),
     )
+    return exact_auc_from_counts(per_score, by, score, "_pos", "_neg")
+
+
+def exact_auc_from_counts(
+    per_score: DataFrame, by: Sequence[str], score: str = "score", pos: str = "_pos", neg: str = "_neg"
+) -> DataFrame:
+    """Exact AUC from one row per (group, distinct score) with positive and negative counts."""
+    by = list(by)
+    per_score = per_score.select(*by, score, F.col(pos).alias("_pos"), F.col(neg).alias("_neg"))
     per_score = per_score.withColumn("_b", float_bucket(score))
     inner = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     per_score = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(inner), F.lit(0)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators import evaluation as ev
-from txnrisk.operators.ordered import exact_auc
+from txnrisk.operators.ordered import exact_auc, exact_auc_from_counts
 from txnrisk.plans.common import scores, txn_lookup
 from txnrisk.sources import sinks
 
@@ -406,30 +406,43 @@ def segment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and transaction day: volume, alert rate, fraud rate and exact AUC."""
+    """Per run and transaction day: volume, alert rate, fraud rate and exact AUC.
+
+    One aggregation at (run, day, score) grain carries every counter; the
+    daily totals and the AUC are both derived from it, so the join of scores
+    with transactions runs once.
+    """
     s = _valid(spark, data_dir, require_label=False).select(
         "run_id", "transaction_id", "score", "prediction", "is_fraud"
     )
     days = txn_lookup(spark, data_dir, day=True)
     j = s.join(days, on="transaction_id", how="left")
     y = F.col("is_fraud")
-    m = j.groupBy("run_id", "day").agg(
-        F.count(F.lit(1)).alias("scored"),
-        F.count_if(F.col("prediction") == 1.0).alias("alerts"),
-        F.count_if(y.isin(0, 1)).alias("labelled"),
-        F.count_if(y == 1).alias("_frauds"),
+    g = j.groupBy("run_id", "day", "score").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("prediction") == 1.0).alias("_alerts"),
+        F.count_if(y == 1).alias("_pos"),
+        F.count_if(y == 0).alias("_neg"),
+    )
+    m = g.groupBy("run_id", "day").agg(
+        F.sum("_n").alias("scored"),
+        F.sum("_alerts").alias("alerts"),
+        (F.sum("_pos") + F.sum("_neg")).alias("labelled"),
+        F.sum("_pos").alias("_frauds"),
+    )
+    auc = exact_auc_from_counts(g.where((F.col("_pos") + F.col("_neg")) > 0), ["run_id", "day"]).select(
+        "run_id", "day", "AUC"
     )
-    auc = exact_auc(j.where(y.isin(0, 1)), ["run_id", "day"]).select("run_id", "day", "AUC")
     out = m.join(auc, on=[m.run_id == auc.run_id, m.day.eqNullSafe(auc.day)], how="left").select(
         m.run_id, m.day, "scored", "alerts", "labelled", "_frauds", auc.AUC
     )
     return out.select(
         "run_id",
         "day",
-        "scored",
-        "alerts",
+        F.col("scored").cast("bigint").alias("scored"),
+        F.col("alerts").cast("bigint").alias("alerts"),
         (F.col("alerts") / F.col("scored")).alias("alert_rate"),
-        "labelled",
+        F.col("labelled").cast("bigint").alias("labelled"),
         F.when(F.col("labelled") > 0, F.col("_frauds") / F.col("labelled")).alias("fraud_rate"),
         "AUC",
     )
