@@ -93,13 +93,13 @@ def indexers_from_mapping(mapping: DataFrame, columns: Sequence[str] = CATEGORY_
     against ``MAX_LABELS``) reach the driver; they are the model.
     """
     seen = mapping.where(F.col("value").isNotNull())
+    # Check the label counts before any label reaches the driver.
     sizes = {r["column_name"]: r["n"] for r in seen.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     too_big = {c: n for c, n in sizes.items() if n > MAX_LABELS}
     if too_big:
         raise ValueError(f"category columns with more than {MAX_LABELS} values cannot be indexed: {too_big}")
-    rows = seen.select("column_name", "value", "index").collect()
     labels: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
-    for r in rows:
+    for r in seen.select("column_name", "value", "index").collect():
         labels[r["column_name"]].append((r["index"], r["value"]))
     return [
         StringIndexerModel.from_labels(
@@ -125,6 +125,11 @@ def feature_array(df: DataFrame, output: str = "features") -> DataFrame:
     return df.withColumn(output, F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]))
 
 
+def max_bins_for_indexers(models: Sequence[StringIndexerModel]) -> int:
+    """Tree bins large enough for every index, including the null/unseen slot k."""
+    return max([32] + [len(m.labels) + 1 for m in models])
+
+
 def max_bins_for(mapping: DataFrame) -> int:
     """Tree bins large enough for every category index including the null/unseen slot."""
     ks = mapping.where(F.col("value").isNull()).agg(F.max("index").alias("k")).collect()[0]["k"]

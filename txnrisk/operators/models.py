@@ -99,7 +99,7 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
     test = sampling.test_rows(rows)
     mapping = fx.fit_category_index(train).persist()
     indexers = fx.indexers_from_mapping(mapping)
-    max_bins = fx.max_bins_for(mapping)
+    max_bins = fx.max_bins_for_indexers(indexers)
     plan = None
     if ratio is not None:
         n0, n1 = sampling.class_sizes(train)

@@ -339,7 +339,7 @@ def benchmark_rebalance_before_split(
     rows = usable_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     mapping = fx.fit_category_index(rows)
     indexers = fx.indexers_from_mapping(mapping)
-    max_bins = fx.max_bins_for(mapping)
+    max_bins = fx.max_bins_for_indexers(indexers)
     n0, n1 = sampling.class_sizes(rows)
     over = sampling.oversample(rows, sampling.plan_oversampling(n0, n1, 0.3))
     enc = mx.with_label(fx.apply_indexers(over, indexers)).withColumn("_test", sampling.copy_is_test())
