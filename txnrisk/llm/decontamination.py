@@ -73,7 +73,7 @@ class Templates:
             self.__init__()
         split = [text.split() for text in texts]
         words = list(chain.from_iterable(split))
-        if new := set(words) - self.index.keys():
+        if new := set(words).difference(self.index):
             self._learn(list(new))
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         slot, name, ends, kept = self.traits[at].T

@@ -58,8 +58,8 @@ class WordTokenizer:
         # A letter word with one mark behind it, such as "end.", is the word and the mark.
         marked = {w for w in words if len(w) > 1 and w[-1] in ".," and w[:-1].isalpha()}
         whole = (words - marked) | {w[:-1] for w in marked} | {".", ","}
-        self._letters([w for w in whole - self.words.keys() if w.isalpha()])
-        rest = list(whole - self.words.keys())
+        self._letters([w for w in whole.difference(self.words) if w.isalpha()])
+        rest = list(whole.difference(self.words))
         for word, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.words[word] = np.array(got.ids, dtype="<u4").tobytes()
         for w in marked:
@@ -84,7 +84,7 @@ class WordTokenizer:
         words = set().union(*split)
         if len(self.words) + len(words) > WORD_CACHE:
             self.words = {"": b""}
-        self._learn(words - self.words.keys())
+        self._learn(words.difference(self.words))
         get = self.words.__getitem__
         return (b"".join(map(get, words)) for words in split)
 

@@ -29,7 +29,7 @@ from txnrisk.llm.common import fold, read_table, slices, stored
 
 DEPTH = 5
 #: Smallest share of all bytes at which a context may occur.  It bounds the tree at 1 / MIN_SHARE contexts of each length.
-MIN_SHARE = 1e-5
+MIN_SHARE = 2e-6
 #: Smallest information gain of a context over its suffix, in nats for each time it occurs, and in total.
 MIN_GAIN, MIN_TOTAL_GAIN = 0.005, 20.0
 END = b"\n"
@@ -50,10 +50,14 @@ def _bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass
 class SuffixTree:
-    """An automaton: for each state and byte, the log10 probability of the byte and the next state."""
+    """An automaton: for each state and column, the log10 probability of a byte and the next state.
+
+    Bytes that the corpus holds have a column each; all others share the last one.
+    """
 
     log_probability: np.ndarray
     following: np.ndarray
+    column: np.ndarray  # of each byte
     contexts: int
 
     def score(self, texts: list[str | None], stretch: int = 1024) -> np.ndarray:
@@ -64,12 +68,13 @@ class SuffixTree:
         """
         data, first, stop = _bytes(texts)
         starts = np.arange(0, len(data), stretch)
-        padded = np.concatenate([np.full(DEPTH, END[0], np.uint8), data, np.full(stretch, END[0], np.uint8)])
+        padded = self.column[np.concatenate([np.full(DEPTH, END[0], np.uint8), data, np.full(stretch, END[0], np.uint8)])]
+        width = self.following.shape[1]
         out = np.empty((len(starts), stretch))
         state = np.zeros(len(starts), np.int64)
         log_probability, following = self.log_probability.reshape(-1), self.following.reshape(-1)
         for i in range(DEPTH + stretch):
-            at = state * 256 + padded[starts + i]
+            at = state * width + padded[starts + i]
             if i >= DEPTH:
                 out[:, i - DEPTH] = log_probability[at]
             state = following[at]
@@ -160,21 +165,26 @@ def build_tree(length: np.ndarray, context: np.ndarray, following: np.ndarray, n
             size, code = size - 1, code >> 8
         return size, code
 
+    present = np.flatnonzero(rows[0, 0])
+    absent = min(set(range(256)) - set(present.tolist()))
+    column = np.full(256, len(present))
+    column[present] = np.arange(len(present))
+    shown = np.append(present, absent)
     names = sorted(states)
     number = {key: i for i, key in enumerate(names)}
-    table = np.empty((len(names), 256), np.float32)
-    step = np.empty((len(names), 256), np.int32)
+    table = np.empty((len(names), len(shown)), np.float32)
+    step = np.empty((len(names), len(shown)), np.int32)
     children: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for size, code in names[1:]:
         byte = code >> (8 * (size - 1))
         children.setdefault((size - 1, code & ((1 << (8 * (size - 1))) - 1)), []).append((byte, number[size, code]))
     for i, (size, code) in enumerate(names):
-        table[i] = np.log10(smooth[longest(size, code, useful)])
+        table[i] = np.log10(smooth[longest(size, code, useful)][shown])
         # Where no longer context follows, go on as the next shorter state does.
         step[i] = step[number[longest(size - 1, code >> 8, number)]] if size else 0
         for byte, child in children.get((size, code), ()):
-            step[i, byte] = child
-    return SuffixTree(table, step, len(useful))
+            step[i, column[byte]] = child
+    return SuffixTree(table, step, column, len(useful))
 
 
 def tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -205,7 +215,7 @@ def word_chunks(docs: DataFrame) -> DataFrame:
             for text in part.column(1).to_pylist():
                 words = _words(text)
                 words.append(END)
-                new = set(words) - index.keys()
+                new = set(words).difference(index)
                 index.update(zip(new, range(len(index), len(index) + len(new))))
                 tokens.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
                 sizes.append(len(words))
@@ -223,8 +233,16 @@ def word_chunks(docs: DataFrame) -> DataFrame:
 def word_scores(docs: DataFrame) -> DataFrame:
     """Baseline of each text from word frequencies: doc_id, n_tokens, n_known, train_tokens, base_score."""
     chunks = stored(word_chunks(docs), "word_chunks")
-    uses = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "_w")).select("chunk", "place", "_w.words", "_w.counts")
-    known = stored(uses.where("counts > 0").groupBy("words").agg(F.sum("counts").alias("count")), "word_counts")
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            for chunk, words, counts in zip(*part.columns):
+                n = len(words)
+                columns = [pa.repeat(chunk, n), pa.array(np.arange(n)), words.values, counts.values]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "place", "word", "n"])
+
+    uses = chunks.select("chunk", "words", "counts").mapInArrow(unfold, "chunk long, place long, word long, n long")
+    known = stored(uses.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")), "word_counts")
     total, different = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     def score(counts: pa.Table, chunk: pa.Table) -> pa.Table:
@@ -244,7 +262,7 @@ def word_scores(docs: DataFrame) -> DataFrame:
             }
         )
 
-    back = uses.select("chunk", "place", "words").join(known, "words").select("chunk", "place", "count")
+    back = uses.select("chunk", "place", "word").join(known, "word").select("chunk", "place", "count")
     return (
         back.groupBy("chunk").cogroup(chunks.select(F.col("chunk").alias("of"), "doc_ids", "sizes", "tokens").groupBy("of"))
         .applyInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double")
