@@ -8,11 +8,13 @@ output root, which is, in order of preference:
    for reliable checkpoints.
 
 Either must point at storage every executor can reach (HDFS, object store,
-or a shared mount).
+or a shared mount).  Only a session in local mode, where all work is done on
+one machine, gets a temporary folder when neither is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not conf and spark.sparkContext.master.startswith("local["):
+        conf = tempfile.mkdtemp(prefix="txnrisk-")
     if not conf:
         raise RuntimeError(
             "No checkpoint folder configured: set spark.checkpoint.dir to shared storage"
