@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import read_table, slices, stored
@@ -35,7 +36,7 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, a pair shares none of 32 bands of 6 registers in 6 of 100,000 cases.
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
-#: Passes in which each bucket compares its texts with one of them, before the pairs still open are compared.
+#: Passes in which each bucket compares its texts with one of them, before the open pairs are compared.
 HUB_PASSES = 2
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -150,7 +151,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     links, classes = None, None
     for turn in range(HUB_PASSES + 1):
         open_ = sized.withColumn("class_id", F.col("text_id")) if classes is None else _still_open(sized, classes)
-        pairs = _hub_pairs(open_, turn) if turn < HUB_PASSES else _open_pairs(open_)
+        pairs = _hub_pairs(open_, turn) if turn < HUB_PASSES else _open_pairs(open_, _rare_shingles(sets, similarity))
         near = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
         found = _verified(pairs.where(near).select("a", "b").distinct(), sets, similarity)
         links = stored(found if links is None else found.unionAll(links), "links")
@@ -180,10 +181,30 @@ def _hub_pairs(buckets: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _open_pairs(buckets: DataFrame) -> DataFrame:
-    """All pairs of a bucket that are in different classes."""
-    other = buckets.select("bucket", F.col("text_id").alias("b"), F.col("class_id").alias("_class"), F.col("size").alias("size_b"))
-    return buckets.join(other, "bucket").where("text_id < b and class_id <> _class").select(F.col("text_id").alias("a"), "b", F.col("size").alias("size_a"), "size_b")
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each text, so many that any two texts similar enough share one: text_id, shingle, size.
+
+    Sets of size n that reach a similarity s share at least s * n shingles, so one of
+    them is among the first n - s * n + 1 in any common order.  By frequency, these
+    tell texts apart that have only a widespread passage in common.
+    """
+    uses = sets.select(F.col("doc_id").alias("text_id"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    frequency = uses.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    nth = F.row_number().over(W.partitionBy("text_id").orderBy("n", "shingle"))
+    # A shingle of one text alone comes first in the order, and links it to nothing.
+    alone = F.col("size") - F.count("*").over(W.partitionBy("text_id"))
+    needed = F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1
+    ranked = uses.join(frequency, "shingle").withColumn("_nth", nth + alone)
+    return ranked.where(F.col("_nth") <= needed).select("text_id", "shingle", "size")
+
+
+def _open_pairs(buckets: DataFrame, rare: DataFrame) -> DataFrame:
+    """Pairs of texts in buckets still open that are in different classes and share a rare shingle."""
+    texts = rare.join(buckets.select("text_id", "class_id").distinct(), "text_id")
+    mixed = texts.groupBy("shingle").agg(F.min("class_id").alias("_a"), F.max("class_id").alias("_b")).where("_a < _b")
+    texts = texts.join(mixed.select("shingle"), "shingle")
+    other = texts.select("shingle", F.col("text_id").alias("b"), F.col("class_id").alias("_class"), F.col("size").alias("size_b"))
+    return texts.join(other, "shingle").where("text_id < b and class_id <> _class").select(F.col("text_id").alias("a"), "b", F.col("size").alias("size_a"), "size_b")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
