@@ -13,6 +13,8 @@ Null texts count as empty; an empty text is a document of one end token.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -49,35 +51,34 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        vocab = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocab.values()) + 1, dtype=bool)
-        self.ends[[i for word, i in vocab.items() if word.endswith("</w>")]] = True
+        # What the model sees for each Latin letter.  A word of such letters needs no other preparation.
+        seen = {chr(c): self._prepared(chr(c)) for c in range(0x250) if chr(c).isalpha()}
+        self.letters = str.maketrans({c: parts[0] for c, parts in seen.items() if len(parts) == 1})
+        self.latin = re.compile("[" + "".join(map(chr, self.letters)) + "]+")
         self.words: dict[str, bytes] = {"": b""}
 
+    def _prepared(self, text: str) -> list[str]:
+        """A text as the tokenizer hands it to its model."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def _learn(self, words: set[str]) -> None:
         # A letter word with one mark behind it, such as "end.", is the word and the mark.
         marked = {w for w in words if len(w) > 1 and w[-1] in ".," and w[:-1].isalpha()}
         whole = (words - marked) | {w[:-1] for w in marked} | {".", ","}
-        self._letters([w for w in whole.difference(self.words) if w.isalpha()])
-        rest = list(whole.difference(self.words))
+        rest, tokenize, latin, letters = [], self.tokenizer.model.tokenize, self.latin.fullmatch, self.letters
+        for word in whole.difference(self.words):
+            if latin(word):
+                ids = [token.id for token in tokenize(word.translate(letters))]
+                self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                rest.append(word)
         for word, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.words[word] = np.array(got.ids, dtype="<u4").tobytes()
+            self.words[word] = struct.pack(f"<{len(got.ids)}I", *got.ids)
         for w in marked:
             self.words[w] = self.words[w[:-1]] + self.words[w[-1]]
 
-    def _letters(self, words: list[str]) -> None:
-        """Encode letter-only words in one call; each ends where an end-of-word token stands."""
-        for i in range(0, len(words), 2000):
-            part = words[i : i + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(part):
-                raw, start = ids.tobytes(), 0
-                for word, end in zip(part, (ends * 4).tolist()):
-                    self.words[word] = raw[start:end]
-                    start = end
-            # Otherwise a letter fell apart when it was normalised; these words are then encoded one by one.
-
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
