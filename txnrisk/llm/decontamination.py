@@ -159,7 +159,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     parts = []
     for n in [width, *sorted(r["_words"] for r in items.where(f"_words between 3 and {width - 1}").select("_words").distinct().collect())]:
         of_item = stored(template_windows(items.where(F.col("_words") >= n if n == width else F.col("_words") == n), "item_id", n), "benchmark_windows")
-        found = template_windows(docs, "doc_id", n, window_filter(of_item))
+        found = stored(template_windows(docs, "doc_id", n, window_filter(of_item)), "shared_windows")
         item = of_item.groupBy("id", "window").agg(F.min_by("slots", "place").alias("item_slots")).withColumnRenamed("id", "item_id")
         size = of_item.groupBy("id").agg(F.count_distinct("window").alias("windows")).withColumnRenamed("id", "item_id")
         parts.append(_matches(found, item).join(size, "item_id").where(F.col("held") >= min_coverage * F.col("windows")))
