@@ -153,9 +153,45 @@ def test_small_batch_rewrites_only_its_bucket(spark, tmp_path):
     assert 9 in {r["transaction_id"] for r in got.collect()} and got.count() == 7
     from txnrisk.streaming.common import job_dir
 
-    base = job_dir(spark, current.JOB + "_transactions", folder) + "/tables/snapshot"
+    base = job_dir(spark, current.JOB, folder) + "/tables/snapshot"
     batches = sorted(glob.glob(base + "/batch=*"), key=lambda p: int(p.rsplit("=", 1)[1]))
     # Batches without data (Spark runs them to advance the watermark) write no bucket.
-    written = [glob.glob(b + "/a-*/bucket=*") for b in batches]
+    written = [glob.glob(b + "/attempt=*/bucket=*") for b in batches]
     with_data = [w for w in written if w]
     assert len(with_data) == 2 and len(with_data[-1]) == 1
+
+
+LATE = [
+    [d(1, 0), d(2, 10 * 86400)],
+    [d(3, 20 * 86400, label=1), d(2, 10 * 86400)],
+    [d(4, -10 * 86400), d(1, 0), d(5, 5 * 86400, amount=None)],
+]
+
+
+def test_no_delivery_is_too_late(spark, tmp_path):
+    folder = write_feed(str(tmp_path / "feed"), LATE[:2])
+    ingest.stream_ingest_transactions(spark, folder, max_files=1)
+    current.stream_current_transactions(spark, folder, max_files=1)
+    write_feed(folder, LATE)
+    old = time.time() - 90 * 86400  # a file that lands late with its old modification time
+    os.utime(os.path.join(folder, "card_txns.parquet", "part-002.parquet"), (old, old))
+    got = ingest.stream_ingest_transactions(spark, folder, max_files=1)
+    assert sorted(r["transaction_id"] for r in got.collect()) == [1, 2, 3, 4]
+    assert [tuple(r) for r in ingest.stream_quarantine_summary(spark, folder).collect()] == [("missing_amount", 1)]
+    now = current.stream_current_transactions(spark, folder, max_files=1)
+    assert _sorted(now) == _sorted(quality.ingest_transactions(spark, folder))
+    assert current.stream_daily_class_counts(spark, folder).agg(F.sum("transactions")).first()[0] == 5
+
+
+def test_late_scores_still_alert(spark, tmp_path):
+    folder = str(tmp_path)
+    write_scores(spark, folder, [score_row("r", 1, 0.9, 0, at=0), score_row("r", 2, 0.9, 0, at=30 * 86400), score_row("r", 3, 0.9, 0, at=5)])
+    assert sorted(r["transaction_id"] for r in alerts.stream_alerts(spark, folder, max_files=1).collect()) == [1, 2, 3]
+
+
+def test_a_storage_error_fails_the_commit(spark, tmp_path):
+    blocked = tmp_path / "file"
+    blocked.write_text("not a folder")
+    committer = BatchCommitter(spark, str(blocked))
+    with pytest.raises(Exception):
+        committer.fs.create_new(committer.fs.child("0"), "a")

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 CATEGORY_COLUMNS = ("merchant_category", "location", "device_type")
 
 
+WHITE_SPACE = " \t\n\r\f\v\u00a0\u2003\u2009\u3000"
+
+
 def normalize_category(c: Column | str) -> Column:
-    """Trim surrounding spaces and lower-case (Unicode-aware); empty becomes null."""
+    """Trim surrounding white space and lower-case (Unicode-aware); empty becomes null."""
     col = F.col(c) if isinstance(c, str) else c
-    cleaned = F.lower(F.trim(col))
+    cleaned = F.lower(F.btrim(col, F.lit(WHITE_SPACE)))
     return F.when(cleaned != F.lit(""), cleaned)

@@ -40,11 +40,13 @@ class _FS:
         return [s.getPath().getName() for s in self.fs.listStatus(self.path)]
 
     def create_new(self, p, text: str) -> bool:
-        """Atomically create a small file; False when it already exists."""
+        """Atomically create a small file; False when it already exists.  Other failures are raised."""
         try:
             out = self.fs.create(p, False)
         except Exception:
-            return False
+            if self.exists(p):
+                return False
+            raise
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txnrisk.streaming.common import dedupe_deliveries, job_dir, read_txn_scores_stream, run_available
+from txnrisk.sources import schemas
+from txnrisk.streaming.common import append_new_rows, job_dir, read_txn_scores_stream
 
 
 STREAM_ALERTS_SQL = """SELECT DISTINCT ON (run_id, transaction_id) run_id, transaction_id, model_type, score, scored_at
@@ -17,20 +19,13 @@ def stream_alerts(
 ) -> DataFrame:
     """Emit one alert per distinct (run, transaction) whose numeric score reaches ``t``.
 
-    Repeated score rows are identical copies; they are de-duplicated in
-    streaming state bounded by a watermark on ``scored_at``.  The file sink
-    writes each alert exactly once, across restarts.
+    Repeated score rows are identical copies; each alert is written once, however
+    late its score is logged, and across restarts.
     """
     base = job_dir(spark, f"{job}_{str(t).replace('.', '_')}", data_dir)
-    s = read_txn_scores_stream(spark, data_dir, max_files)
-    hits = s.where(F.col("score").isNotNull() & ~F.isnan("score") & (F.col("score") >= F.lit(float(t))))
-    hits = dedupe_deliveries(hits, keys=("run_id", "transaction_id", "scored_at"), arrival="scored_at")
-    out = hits.select("run_id", "transaction_id", "model_type", "score", "scored_at")
-    q = (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", base + "/checkpoint")
-        .trigger(availableNow=True)
-        .start(base + "/alerts")
-    )
-    run_available(q)
-    return spark.read.parquet(base + "/alerts")
+    schema = T.StructType([schemas.TXN_SCORES[c] for c in ("run_id", "transaction_id", "model_type", "score", "scored_at")])
+    scores = read_txn_scores_stream(spark, data_dir, max_files)
+    hits = scores.where(F.col("score").isNotNull() & ~F.isnan("score") & (F.col("score") >= F.lit(float(t))))
+    alerts = (lambda rows: rows.select(*schema.names), schema)
+    committer = append_new_rows(hits, base, ("run_id", "transaction_id", "scored_at"), "scored_at", {"alerts": alerts})
+    return committer.read("alerts", schema)

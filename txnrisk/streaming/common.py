@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.session import output_path, source_id, unique_suffix
@@ -11,10 +14,10 @@ from txnrisk.sources import schemas
 from txnrisk.sources.sinks import _FS
 from txnrisk.sources.tables import table_path
 
-# How far arrival times may run out of order before a repeated delivery is no
-# longer recognised by the streaming de-duplication state (its rows are then
-# copies of rows already emitted).
-ARRIVAL_DISORDER = "1 day"
+# A file counts as new however old its modification time is.
+MAX_FILE_AGE = "36500d"
+# Partition of outputs that repeats are looked up in.
+ARRIVAL_DAY = "arrival_day"
 
 
 def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -27,21 +30,21 @@ def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_card_txns_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.CARD_TXNS)
+    reader = spark.readStream.schema(schemas.CARD_TXNS).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_path(spark, data_dir, "card_txns"))
 
 
 def read_txn_scores_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.TXN_SCORES)
+    reader = spark.readStream.schema(schemas.TXN_SCORES).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_path(spark, data_dir, "txn_scores"))
 
 
 # Layout version of the stream state and outputs; a new layout starts fresh.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -49,17 +52,6 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return output_path(spark, "streams", STATE_LAYOUT, job, source_id(data_dir))
 
 
-def dedupe_deliveries(stream: DataFrame, keys=("transaction_id", "ingested_at"), arrival: str = "ingested_at") -> DataFrame:
-    """Drop repeated deliveries (rows equal in ``keys`` are identical copies).
-
-    The watermark on arrival time bounds the de-duplication state; it is not
-    a lateness rule on payment time, so late payments are never dropped.
-    """
-    wm = stream.withColumn("_arrival_wm", F.col(arrival).cast("timestamp"))
-    wm = wm.withWatermark("_arrival_wm", ARRIVAL_DISORDER)
-    return wm.dropDuplicates([*keys, "_arrival_wm"]).drop("_arrival_wm")
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for an availableNow query and surface its failure."""
     query.awaitTermination()
@@ -70,7 +62,7 @@ def run_available(query: StreamingQuery) -> None:
 class BatchCommitter:
     """Atomic, replay-safe outputs of ``foreachBatch`` micro-batches.
 
-    Batch ``b`` writes each named output to ``<base>/<name>/batch=<b>/<attempt>``
+    Batch ``b`` writes each named output to ``<base>/<name>/batch=<b>/attempt=<id>``
     and then atomically creates ``<base>/_commits/<b>`` naming the attempt.
     A batch that is already committed is skipped when replayed after a
     restart; an attempt interrupted before its commit is ignored by readers.
@@ -104,11 +96,11 @@ class BatchCommitter:
 
     def path_of(self, name: str, batch_id: int) -> str | None:
         """Folder of one committed output of a batch, or None when the batch is not committed."""
-        attempt = self.committed().get(batch_id)
-        return None if attempt is None else self._path(name, batch_id, attempt)
+        marker = self.fs.child(str(batch_id))
+        return self._path(name, batch_id, self.fs.read_text(marker).strip()) if self.fs.exists(marker) else None
 
     def _path(self, name: str, batch_id: int, attempt: str) -> str:
-        return f"{self.base}/{name}/batch={batch_id}/{attempt}"
+        return f"{self.base}/{name}/batch={batch_id}/attempt={attempt}"
 
     def paths(self, name: str, upto: int | None = None) -> list[tuple[int, str]]:
         found = []
@@ -125,11 +117,49 @@ class BatchCommitter:
         paths = [p for _, p in self.paths(name)]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        names = [f.split()[0] for f in schema.split(",")] if isinstance(schema, str) else schema.names
+        return self.spark.read.schema(schema).option("basePath", f"{self.base}/{name}").parquet(*paths).select(*names)
 
     def latest(self, name: str, schema, before: int | None = None) -> DataFrame | None:
         """The newest committed batch of one output (optionally older than ``before``)."""
-        paths = self.paths(name, None if before is None else before - 1)
-        if not paths:
-            return None
-        return self.spark.read.schema(schema).parquet(paths[-1][1])
+        batches = [int(n) for n in self.fs.list_names() if n.isdigit() and (before is None or int(n) < before)]
+        for batch_id in sorted(batches, reverse=True):
+            path = self.path_of(name, batch_id)
+            if _FS(self.spark, path).exists():
+                return self.spark.read.schema(schema).parquet(path)
+        return None
+
+
+def append_new_rows(
+    stream: DataFrame, base: str, keys: Sequence[str], arrival: str, outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], T.StructType]]
+) -> BatchCommitter:
+    """Append what has arrived to tables that hold each row once, however late or often it is delivered.
+
+    Rows equal in ``keys`` (``arrival`` among them) are copies.  A batch is
+    compared with the rows committed before it that arrived on the same days, so no
+    state is kept in memory and no row is too late.  ``outputs`` gives for each
+    table the rows to keep of a batch, and their schema.
+    """
+    spark = stream.sparkSession
+    committer = BatchCommitter(spark, base + "/tables")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if committer.is_committed(batch_id):
+            return
+        arrived = batch.dropDuplicates(list(keys)).withColumn(ARRIVAL_DAY, F.to_date(arrival)).persist()
+        rows, days = arrived, [r[0] for r in arrived.select(ARRIVAL_DAY).distinct().collect()]
+        for name, (_, schema) in outputs.items():
+            seen = committer.read(name, T.StructType([*schema.fields, T.StructField(ARRIVAL_DAY, T.DateType())]))
+            rows = rows.join(seen.where(F.col(ARRIVAL_DAY).isin(days)).select(*keys), list(keys), "left_anti")
+        tables = {name: keep(rows).withColumn(ARRIVAL_DAY, F.to_date(arrival)) for name, (keep, _) in outputs.items()}
+        committer.commit(batch_id, tables, {name: [ARRIVAL_DAY] for name in tables})
+        arrived.unpersist()
+
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", base + "/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    return committer

@@ -33,7 +33,6 @@ from txnrisk.operators.cleaning import CLEAN_COLUMNS
 from txnrisk.sources import schemas
 from txnrisk.streaming.common import (
     BatchCommitter,
-    dedupe_deliveries,
     job_dir,
     read_card_txns_stream,
     run_available,
@@ -211,12 +210,13 @@ def run_current_state(
 ) -> BatchCommitter:
     """Process newly arrived deliveries into the committed current state; returns its store.
 
-    Each job name keeps its own checkpoint and state, so jobs never share a
-    running stream.
+    The current table, the daily counts and the hourly totals all come from this
+    one job, so a delivery is processed once.  Repeats and late rows need no state
+    of their own: the merge takes a row only if it is newer than the stored one.
     """
     base = job_dir(spark, job, data_dir)
     committer = BatchCommitter(spark, base + "/tables")
-    stream = dedupe_deliveries(read_card_txns_stream(spark, data_dir, max_files))
+    stream = read_card_txns_stream(spark, data_dir, max_files)
     q = (
         stream.writeStream.foreachBatch(lambda b, i: _merge_batch(spark, committer, b, i))
         .option("checkpointLocation", base + "/checkpoint")
@@ -229,14 +229,14 @@ def run_current_state(
 
 def stream_current_transactions(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Current-state table: one row per transaction whose latest version is valid (time and amount)."""
-    committer = run_current_state(spark, data_dir, max_files, job=JOB + "_transactions")
+    committer = run_current_state(spark, data_dir, max_files)
     snap = _snapshot(spark, committer, _manifest(committer)[0])
     return snap.where(F.col("event_time").isNotNull() & F.col("amount").isNotNull())
 
 
 def stream_daily_class_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running daily fraud / genuine / unlabelled counts over current versions."""
-    committer = run_current_state(spark, data_dir, max_files, job=JOB + "_daily")
+    committer = run_current_state(spark, data_dir, max_files)
     deltas = committer.read("daily_delta", DAILY_DELTA_SCHEMA)
     g = deltas.groupBy("event_date").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("transactions", "frauds", "genuine", "unlabelled")]
@@ -246,7 +246,7 @@ def stream_daily_class_counts(spark: SparkSession, data_dir: str, max_files: int
 
 def stream_user_velocity(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Per card holder and clock hour: payments and amount over current versions."""
-    committer = run_current_state(spark, data_dir, max_files, job=JOB + "_velocity")
+    committer = run_current_state(spark, data_dir, max_files)
     deltas = committer.read("velocity_delta", VELOCITY_DELTA_SCHEMA)
     g = deltas.groupBy("user_id", "window_start").agg(
         F.sum("transactions").cast("bigint").alias("transactions"), F.sum("amount").alias("_amt")

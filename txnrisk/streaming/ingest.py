@@ -13,10 +13,9 @@ from txnrisk.operators import models as mx
 from txnrisk.sources import schemas
 from txnrisk.streaming.common import (
     BatchCommitter,
-    dedupe_deliveries,
+    append_new_rows,
     job_dir,
     read_card_txns_stream,
-    run_available,
 )
 
 STREAM_INGEST_TRANSACTIONS_SQL = """WITH d AS (SELECT DISTINCT ON (transaction_id, ingested_at) * FROM card_txns),
@@ -56,26 +55,22 @@ def stream_ingest_transactions(
     Every version of a transaction is kept (one row per delivery); payment
     lateness never drops a row.
     """
-    base = job_dir(spark, job, data_dir)
-    committer = BatchCommitter(spark, base + "/tables")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if committer.is_committed(batch_id):
-            return
-        tagged = cleaning.with_reason(batch, cleaning.INGEST_CHECKS).persist()
-        clean = cleaning.normalize(tagged.where(F.col("reason").isNull())).select(*DELIVERY_COLUMNS)
-        bad = tagged.where(F.col("reason").isNotNull()).drop("event_time")
-        committer.commit(batch_id, {"clean": clean, "quarantine": bad})
-        tagged.unpersist()
-
-    stream = dedupe_deliveries(read_card_txns_stream(spark, data_dir, max_files))
-    q = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", base + "/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+
+    def clean(rows: DataFrame) -> DataFrame:
+        tagged = cleaning.with_reason(rows, cleaning.INGEST_CHECKS)
+        return cleaning.normalize(tagged.where(F.col("reason").isNull())).select(*DELIVERY_COLUMNS)
+
+    def bad(rows: DataFrame) -> DataFrame:
+        tagged = cleaning.with_reason(rows, cleaning.INGEST_CHECKS)
+        return tagged.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names)
+
+    committer = append_new_rows(
+        read_card_txns_stream(spark, data_dir, max_files),
+        job_dir(spark, job, data_dir),
+        ("transaction_id", "ingested_at"),
+        "ingested_at",
+        {"clean": (clean, DELIVERY_SCHEMA), "quarantine": (bad, QUARANTINE_SCHEMA)},
     )
-    run_available(q)
     return committer.read("clean", DELIVERY_SCHEMA)
 
 
@@ -114,21 +109,23 @@ def stream_score_transactions(
     """Score each new clean delivery (amount above -1) with a saved fraud model.
 
     The model (encoding included) is loaded once when the stream starts and
-    applied to every micro-batch; results go to a file sink, exactly once.
+    applied to every micro-batch; each delivery is scored once.
     """
     from txnrisk.plans.modeling import load_or_train_model
 
     model: PipelineModel = load_or_train_model(spark, data_dir, model_path)
-    base = job_dir(spark, job, data_dir)
-    stream = dedupe_deliveries(read_card_txns_stream(spark, data_dir, max_files))
-    clean = cleaning.normalize(cleaning.with_reason(stream, cleaning.INGEST_CHECKS).where(F.col("reason").isNull()))
-    rows = fx.feature_rows(clean, require_label=False, keep=("ingested_at",))
-    scored = mx.score(model, rows, keep=("transaction_id", "ingested_at"))
-    q = (
-        scored.writeStream.format("parquet")
-        .option("checkpointLocation", base + "/checkpoint")
-        .trigger(availableNow=True)
-        .start(base + "/scores")
+
+    def score(rows: DataFrame) -> DataFrame:
+        clean = cleaning.normalize(cleaning.with_reason(rows, cleaning.INGEST_CHECKS).where(F.col("reason").isNull()))
+        usable = fx.feature_rows(clean, require_label=False, keep=("ingested_at",))
+        return mx.score(model, usable, keep=("transaction_id", "ingested_at"))
+
+    schema = score(spark.createDataFrame([], schemas.CARD_TXNS)).schema
+    committer = append_new_rows(
+        read_card_txns_stream(spark, data_dir, max_files),
+        job_dir(spark, job, data_dir),
+        ("transaction_id", "ingested_at"),
+        "ingested_at",
+        {"scores": (score, schema)},
     )
-    run_available(q)
-    return spark.read.parquet(base + "/scores")
+    return committer.read("scores", schema)
