@@ -32,13 +32,42 @@ END_ID = 1
 #: Pieces of one length are ranked in this many groups, so that a very common length is shared by many tasks.
 RANK_GROUPS = 1024
 #: Words whose token ids a worker remembers before it starts anew.
-WORD_CACHE = 1_000_000
+WORD_CACHE = 1_500_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PIECES_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 PLACES = "length long, first_rank long, last_rank long, sequence_id long, per_sequence long, place long"
 
 
+class _WordIds(dict):
+    """Token ids of words as little-endian unsigned 32-bit numbers, made when a word is first asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__({"": b""})
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+
+        def prepared(text: str) -> list[str]:
+            if tokenizer.normalizer:
+                text = tokenizer.normalizer.normalize_str(text)
+            return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        # What the model sees for each Latin letter.  A word of such letters needs no other preparation.
+        seen = {chr(c): prepared(chr(c)) for c in range(0x250) if chr(c).isalpha()}
+        self.letters = str.maketrans({c: parts[0] for c, parts in seen.items() if len(parts) == 1})
+        self.latin = re.compile("[" + "".join(map(chr, self.letters)) + "]+").fullmatch
+
+    def __missing__(self, word: str) -> bytes:
+        if self.latin(word):
+            ids = [token.id for token in self.tokenize(word.translate(self.letters))]
+        elif word[-1] in ".," and word[:-1].isalpha():  # the word and the mark stand for themselves
+            self[word] = found = self[word[:-1]] + self[word[-1]]
+            return found
+        else:
+            ids = self.encode(word, add_special_tokens=False).ids
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class WordTokenizer:
     """Token ids of texts, remembering the ids of words.
 
@@ -51,43 +80,14 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # What the model sees for each Latin letter.  A word of such letters needs no other preparation.
-        seen = {chr(c): self._prepared(chr(c)) for c in range(0x250) if chr(c).isalpha()}
-        self.letters = str.maketrans({c: parts[0] for c, parts in seen.items() if len(parts) == 1})
-        self.latin = re.compile("[" + "".join(map(chr, self.letters)) + "]+")
-        self.words: dict[str, bytes] = {"": b""}
-
-    def _prepared(self, text: str) -> list[str]:
-        """A text as the tokenizer hands it to its model."""
-        if self.tokenizer.normalizer:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _learn(self, words: set[str]) -> None:
-        # A letter word with one mark behind it, such as "end.", is the word and the mark.
-        marked = {w for w in words if len(w) > 1 and w[-1] in ".," and w[:-1].isalpha()}
-        whole = (words - marked) | {w[:-1] for w in marked} | {".", ","}
-        rest, tokenize, latin, letters = [], self.tokenizer.model.tokenize, self.latin.fullmatch, self.letters
-        for word in whole.difference(self.words):
-            if latin(word):
-                ids = [token.id for token in tokenize(word.translate(letters))]
-                self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                rest.append(word)
-        for word, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.words[word] = struct.pack(f"<{len(got.ids)}I", *got.ids)
-        for w in marked:
-            self.words[w] = self.words[w[:-1]] + self.words[w[-1]]
+        self.words = _WordIds(self.tokenizer)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        if len(self.words) + len(words) > WORD_CACHE:
-            self.words = {"": b""}
-        self._learn(words.difference(self.words))
-        get = self.words.__getitem__
-        return (b"".join(map(get, words)) for words in split)
+        for text in texts:
+            if len(self.words) > WORD_CACHE:
+                self.words = _WordIds(self.tokenizer)
+            yield b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
