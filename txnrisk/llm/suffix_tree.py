@@ -34,7 +34,7 @@ MIN_SHARE = 2e-6
 MIN_GAIN, MIN_TOTAL_GAIN = 0.005, 20.0
 END = b"\n"
 #: Text of one chunk of the word counts.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -95,7 +95,7 @@ def context_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for part in slices(batches):
+        for part in slices(batches, limit=2 << 20):
             data, first, stop = _bytes(part.column(0).to_pylist())
             window = np.zeros(len(data), np.uint64)
             for back in range(DEPTH + 1):
@@ -167,7 +167,7 @@ def build_tree(length: np.ndarray, context: np.ndarray, following: np.ndarray, n
 
     present = np.flatnonzero(rows[0, 0])
     absent = min(set(range(256)) - set(present.tolist()))
-    column = np.full(256, len(present))
+    column = np.full(256, len(present), np.int16)
     column[present] = np.arange(len(present))
     shown = np.append(present, absent)
     names = sorted(states)
@@ -192,7 +192,7 @@ def tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tree)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=2 << 20):
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shared.value.score(part.column(1).to_pylist()))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
