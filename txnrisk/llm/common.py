@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.sources.sinks import write_parquet_version
+from txnrisk.sources.sinks import new_version_path
 from txnrisk.sources.tables import table_path
 
 #: Text that one step of a Python task handles at a time.  It bounds a task's memory.
@@ -32,7 +32,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs only its running tasks, and nothing is computed twice.
     """
     spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(write_parquet_version(df, spark, "corpus", name))
+    path = new_version_path(spark, "corpus", name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

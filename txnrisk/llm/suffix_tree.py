@@ -34,7 +34,7 @@ MIN_SHARE = 2e-6
 MIN_GAIN, MIN_TOTAL_GAIN = 0.005, 20.0
 END = b"\n"
 #: Text of one chunk of the word counts.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 10 << 20
 
 
 def _words(text: str | None) -> list[bytes]:
