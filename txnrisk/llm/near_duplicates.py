@@ -151,9 +151,11 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     links, classes = None, None
     for turn in range(HUB_PASSES + 1):
         open_ = sized.withColumn("class_id", F.col("text_id")) if classes is None else _still_open(sized, classes)
-        pairs = _hub_pairs(open_, turn) if turn < HUB_PASSES else _open_pairs(open_, _rare_shingles(sets, similarity))
-        near = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
-        found = _verified(pairs.where(near).select("a", "b").distinct(), sets, similarity)
+        if turn < HUB_PASSES:
+            near = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
+            found = _verified(_hub_pairs(open_, turn).where(near).select("a", "b").distinct(), sets, similarity)
+        else:
+            found = _last_links(stored(open_, "open_buckets"), sets, similarity)
         links = stored(found if links is None else found.unionAll(links), "links")
         classes = connected_components(links)
     named = texts.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
@@ -181,30 +183,72 @@ def _hub_pairs(buckets: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
-    """The rarest shingles of each text, so many that any two texts similar enough share one: text_id, shingle, size.
+def _compared_with_hubs(buckets: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each text of an open bucket beside the bucket's hub, and how many open texts use each shingle.
 
-    Sets of size n that reach a similarity s share at least s * n shingles, so one of
-    them is among the first n - s * n + 1 in any common order.  By frequency, these
-    tell texts apart that have only a widespread passage in common.
+    The hub is the text that covers most of what the open texts have in common.
+    ``outside`` are the text's shingles that its hub lacks.
     """
-    uses = sets.select(F.col("doc_id").alias("text_id"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    frequency = uses.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    nth = F.row_number().over(W.partitionBy("text_id").orderBy("n", "shingle"))
+    texts = sets.withColumnRenamed("doc_id", "text_id").join(buckets.select("text_id").distinct(), "text_id", "left_semi")
+    uses = texts.select("text_id", F.explode("shingles").alias("shingle"))
+    frequency = stored(uses.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle_frequency")
+    covers = uses.join(frequency, "shingle").groupBy("text_id").agg(F.sum(F.round(100 * F.log2("n")).cast("long")).alias("covers"))
+    hubs = buckets.join(covers, "text_id").groupBy("bucket").agg(F.max(F.struct("covers", "text_id", "class_id", "size")).alias("hub"))
+    beside = (
+        buckets.join(hubs, "bucket")
+        .where("text_id <> hub.text_id")
+        .select(F.col("hub.text_id").alias("hub_id"), F.col("hub.class_id").alias("hub_class"), F.col("hub.size").alias("hub_size"), "text_id", "class_id", "size")
+        .distinct()
+    )
+    of_hub = texts.select(F.col("text_id").alias("hub_id"), F.col("shingles").alias("_hub"))
+    compared = beside.join(texts, "text_id").join(of_hub, "hub_id").withColumn("outside", F.array_except("shingles", "_hub"))
+    return stored(compared.drop("shingles", "_hub"), "compared"), frequency
+
+
+def _last_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All links (a, b) that are left between texts of one bucket in different classes.
+
+    Texts of a large group may all be a little less alike than asked for, and
+    then no hub joins them.  But if a text is not similar to its hub, and
+    another is no smaller than the hub, the two can only be similar if they
+    share a shingle that the hub lacks.  Such shingles are few and rare, so
+    pairs are sought by them.  Pairs with a text smaller than the hub may do
+    without; their sizes tell which ones.
+    """
+    compared, frequency = _compared_with_hubs(buckets, sets)
+    inside = F.col("size") - F.size("outside")
+    near_hub = inside >= similarity * (F.col("size") + F.col("hub_size") - inside)
+    compared = compared.withColumn("near_hub", near_hub).withColumn("class_id", F.when(near_hub, F.col("hub_class")).otherwise(F.col("class_id")))
+    to_hubs = compared.where("near_hub").select(F.least("text_id", "hub_id").alias("a"), F.greatest("text_id", "hub_id").alias("b"))
+
+    # Sets of size n that reach a similarity s share at least s * n shingles, so one of the
+    # shared ones outside the hub is among the first n - s * n + 1 there in any common order.
     # A shingle of one text alone comes first in the order, and links it to nothing.
-    alone = F.col("size") - F.count("*").over(W.partitionBy("text_id"))
-    needed = F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1
-    ranked = uses.join(frequency, "shingle").withColumn("_nth", nth + alone)
-    return ranked.where(F.col("_nth") <= needed).select("text_id", "shingle", "size")
-
-
-def _open_pairs(buckets: DataFrame, rare: DataFrame) -> DataFrame:
-    """Pairs of texts in buckets still open that are in different classes and share a rare shingle."""
-    texts = rare.join(buckets.select("text_id", "class_id").distinct(), "text_id")
-    mixed = texts.groupBy("shingle").agg(F.min("class_id").alias("_a"), F.max("class_id").alias("_b")).where("_a < _b")
-    texts = texts.join(mixed.select("shingle"), "shingle")
-    other = texts.select("shingle", F.col("text_id").alias("b"), F.col("class_id").alias("_class"), F.col("size").alias("size_b"))
-    return texts.join(other, "shingle").where("text_id < b and class_id <> _class").select(F.col("text_id").alias("a"), "b", F.col("size").alias("size_a"), "size_b")
+    least = F.ceil(similarity * F.col("size") - 1e-6)
+    member = W.partitionBy("hub_id", "text_id")
+    shared = compared.select("hub_id", "text_id", "class_id", "size", F.size("outside").alias("_all"), F.explode("outside").alias("shingle")).join(frequency, "shingle")
+    nth = F.row_number().over(member.orderBy("n", "shingle")) + F.col("_all") - F.count("*").over(member)
+    rare = shared.withColumn("_nth", nth).where(F.col("_nth") <= F.col("size") - least + 1).select("hub_id", "shingle", "text_id", "class_id", "size")
+    mixed = rare.groupBy("hub_id", "shingle").agg(F.min("class_id").alias("_a"), F.max("class_id").alias("_b")).where("_a < _b")
+    rare = rare.join(mixed.select("hub_id", "shingle"), ["hub_id", "shingle"])
+    other = rare.select("hub_id", "shingle", F.col("text_id").alias("b"), F.col("class_id").alias("_class"), F.col("size").alias("size_b"))
+    by_shingle = rare.join(other, ["hub_id", "shingle"]).where("text_id < b and class_id <> _class").where(
+        F.least("size", "size_b") >= similarity * F.greatest("size", "size_b")
+    )
+
+    # The largest partner with which a text is similar by shingles of the hub alone.
+    reach = F.floor(inside * (1 + similarity) / similarity - F.col("size") + 1e-6)
+    sized = compared.select("hub_id", "text_id", "class_id", "size", "near_hub", least.alias("_least"), reach.alias("reach"))
+    partner = sized.select("hub_id", F.col("size").cast("long").alias("_size"), F.col("text_id").alias("b"), F.col("class_id").alias("_class"), F.col("reach").alias("_reach"))
+    by_size = (
+        sized.where("not near_hub and _least <= reach")
+        .withColumn("_size", F.explode(F.when(F.col("_least") <= F.col("reach"), F.sequence("_least", "reach"))))
+        .join(partner, ["hub_id", "_size"])
+        .where("size <= _reach and class_id <> _class")
+    )
+    pairs = by_shingle.select("text_id", "b").unionAll(by_size.select("text_id", "b"))
+    pairs = pairs.select(F.least("text_id", "b").alias("a"), F.greatest("text_id", "b").alias("b")).distinct()
+    return _verified(pairs, sets, similarity).unionAll(to_hubs)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
