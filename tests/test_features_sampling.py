@@ -86,7 +86,49 @@ def test_unseen_and_null_categories_take_k(spark):
 def test_max_bins_grows_with_many_labels(spark):
     rows = spark.createDataFrame([(f"c{i:02d}",) for i in range(32)], "merchant_category string")
     mapping = fx.fit_category_index(rows, ["merchant_category"])
-    assert fx.max_bins_for(mapping) == 33
+    assert fx.max_bins_for_indexers(fx.indexers_from_mapping(mapping, ["merchant_category"])) == 33
+
+
+def test_join_encoding_equals_the_saved_indexers(spark):
+    words = ["b", "b", "a", "ab", "abc", "abd", "é", "zz", "zz", None]
+    rows = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "device_type string, n int")
+    mapping = fx.fit_category_index(rows, ["device_type"])
+    probe = rows.unionAll(spark.createDataFrame([("new", 99)], rows.schema))
+    joined = fx.encode_categories(probe, mapping, ["device_type"]).select("n", "device_type_index")
+    indexed = fx.apply_indexers(probe, fx.indexers_from_mapping(mapping, ["device_type"])).select("n", "device_type_index")
+    got = dict(joined.collect())
+    assert got == dict(indexed.collect())
+    # b 2, zz 2; then single values in code-point order; null and unseen last.
+    assert [got[i] for i in (0, 7, 2, 3, 4, 5, 6, 9, 99)] == [0, 1, 2, 3, 4, 5, 6, 7, 7]
+
+
+def test_feature_table_takes_any_number_of_locations(spark, table_dir):
+    """Every made-up transaction has a location of its own, as free text may."""
+    n = fx.MAX_LABELS + 5
+    raw = spark.range(n).selectExpr(
+        "id as transaction_id", "1L as user_id", "'2024-03-01 10:00:00' as timestamp", "1D as amount", "'food' as merchant_category",
+        "concat('place ', id) as location", "'web' as device_type", "cast(null as string) as descriptor",
+        "cast(id % 2 as int) as is_fraud", "timestamp_ntz'2024-03-01 00:00:00' as ingested_at",
+    )
+    raw.write.parquet(f"{table_dir}/card_txns.parquet")
+    found = feat.build_feature_table(spark, table_dir)
+    low, high, places = found.agg(F.min("location_index"), F.max("location_index"), F.countDistinct("location_index")).first()
+    assert (low, high, places) == (0, n - 1, n)
+
+
+def test_jobs_start_from_a_csv_export(spark, tmp_path):
+    """Made-up export with other columns in another order, and no arrival time."""
+    path = tmp_path / "export.csv"
+    path.write_text(
+        "transaction_id,user_id,amount,timestamp,merchant_category,location,device_type,is_fraud\n"
+        "1,7,0.0,2024-03-01 10:00:00,food,here,web,1\n"
+        "2,7,5.5,2024-03-02 11:00:00,food,there,web,0\n"
+        "3,7,5.5,not a time,food,there,web,0\n"
+    )
+    table = {r["transaction_id"]: r for r in feat.build_feature_table(spark, str(path)).collect()}
+    assert {k: (r["is_fraud"], r["hour_of_day"]) for k, r in table.items()} == {1: (1, 10), 2: (0, 11)}
+    clean = quality.ingest_transactions(spark, str(path)).select("transaction_id", "is_fraud")
+    assert dict(clean.collect()) == {1: 1, 2: 0}
 
 
 def test_feature_vectors_follow_feature_columns(spark, sf0001):

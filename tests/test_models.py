@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from txnrisk.operators import features as fx
 from txnrisk.operators import models as mx
 from txnrisk.operators.ordered import exact_auc
+from txnrisk.operators.versions import current_versions
 from txnrisk.plans import features as feat
 from txnrisk.plans import modeling
+from txnrisk.sources.tables import read_card_txns
 
 
 def test_unknown_model_type_is_rejected():
@@ -119,3 +121,20 @@ def test_benchmark_job_writes_everything_and_reuses_clean_table(spark, sf001, tm
     log = spark.read.parquet(os.path.join(root, "run_log"))
     assert log.count() == 2 * 3 * 8
     assert len(glob.glob(os.path.join(root, "models", "gbt", "*", "_COMPLETE"))) == 2
+
+
+def test_training_on_a_frame_with_other_names(spark, sf0001):
+    rows = current_versions(read_card_txns(spark, sf0001)).withColumnsRenamed({"transaction_id": "id", "is_fraud": "bad"})
+    rows = rows.withColumn("is_fraud", F.lit("not the label"))
+    trained = modeling.train_on_rows(rows, "logistic", id_column="id", label_column="bad")
+    truth = rows.select(F.col("id").alias("transaction_id"), "bad")
+    assert trained.scores.count() > 0
+    assert trained.scores.join(truth, "transaction_id").where("bad <> is_fraud").count() == 0
+    metrics = trained.metrics.first()
+    assert metrics["TP"] + metrics["TN"] + metrics["FP"] + metrics["FN"] == trained.scores.count()
+
+
+def test_a_model_serves_its_own_source_only(spark, sf0001):
+    modeling.save_fraud_model(spark, sf0001)
+    assert modeling.latest_model_path(spark, sf0001) is not None
+    assert modeling.latest_model_path(spark, "/another/feed") is None

@@ -9,8 +9,8 @@ is 0 or 1.
 Category indexes are fitted with one distributed aggregation: values are
 ranked by descending count, ties by ascending text, from 0.0; null and
 values unseen at fit time get k, the number of fitted values.  The fitted
-ranking is packaged as a Spark ML ``StringIndexerModel`` so it can be
-persisted with the classifier and applied JVM-side without a join.
+ranking is a table.  Feature tables join it, whatever its size; classifiers
+carry it as Spark ML ``StringIndexerModel`` stages, saved with the model.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ INDEX_COLUMNS = tuple(f"{c}_index" for c in CATEGORY_COLUMNS)
 FEATURE_COLUMNS = ("hour_of_day", "day_of_week", "amount_log", *INDEX_COLUMNS)
 RAW_FEATURE_INPUTS = ("timestamp", "amount", *CATEGORY_COLUMNS, "is_fraud")
 
-# Largest number of distinct values per category column the encoder accepts;
-# the fitted labels travel inside every task that applies the encoding.
+# Largest number of distinct values per category column that a classifier accepts;
+# the fitted labels are part of the model and travel inside every task that applies it.
 MAX_LABELS = 100_000
 
 
@@ -70,12 +70,17 @@ def category_counts(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS)
 def fit_category_index(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Fitted mapping (column_name, value, row_count, index) incl. a null row with index k.
 
-    The ranking window runs per column over distinct values only.
+    Values are ranked among those of equal count and equal first letters, and
+    the sizes of such groups are added up, so no task ranks a whole column.
     """
     counts = category_counts(rows, columns)
     seen = counts.where(F.col("value").isNotNull())
-    w = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value").asc())
-    ranked = seen.withColumn("index", (F.row_number().over(w) - 1).cast("double"))
+    group = ["column_name", "row_count", "_start"]
+    seen = seen.withColumn("_start", F.substring("value", 1, 2))
+    earlier = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), "_start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = seen.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    nth = F.row_number().over(Window.partitionBy(*group).orderBy("value")) - 1
+    ranked = seen.withColumn("_nth", nth).join(sizes, group).withColumn("index", (F.col("_before") + F.col("_nth")).cast("double"))
     stats = counts.groupBy("column_name").agg(
         F.count_if(F.col("value").isNotNull()).cast("double").alias("index"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("row_count"))), F.lit(0)).alias("row_count"),
@@ -86,6 +91,17 @@ def fit_category_index(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMN
     return ranked.select("column_name", "value", "row_count", "index").unionByName(nulls)
 
 
+def encode_categories(rows: DataFrame, mapping: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Add ``<column>_index`` from a stored mapping by one join per column (null/unseen -> k)."""
+    unseen = {r["column_name"]: r["index"] for r in mapping.where(F.col("value").isNull()).collect()}  # one row per column
+    out = rows
+    for c in columns:
+        index = f"{c}_index"
+        fitted = mapping.where((F.col("column_name") == c) & F.col("value").isNotNull()).select(F.col("value").alias(c), F.col("index").alias(index))
+        out = out.join(fitted, c, "left").withColumn(index, F.coalesce(index, F.lit(unseen.get(c, 0.0))))
+    return out
+
+
 def indexers_from_mapping(mapping: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> list[StringIndexerModel]:
     """One StringIndexerModel per column whose labels follow the fitted ranking (null/unseen -> k).
 
@@ -128,9 +144,3 @@ def feature_array(df: DataFrame, output: str = "features") -> DataFrame:
 def max_bins_for_indexers(models: Sequence[StringIndexerModel]) -> int:
     """Tree bins large enough for every index, including the null/unseen slot k."""
     return max([32] + [len(m.labels) + 1 for m in models])
-
-
-def max_bins_for(mapping: DataFrame) -> int:
-    """Tree bins large enough for every category index including the null/unseen slot."""
-    ks = mapping.where(F.col("value").isNull()).agg(F.max("index").alias("k")).collect()[0]["k"]
-    return max(32, int(ks or 0) + 1)

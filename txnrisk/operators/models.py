@@ -59,7 +59,7 @@ def estimator(model_type: str, max_bins: int = 32, seed: int = SEED, **params):
         args = dict(maxIter=10, maxDepth=5, stepSize=0.1, lossType="logistic", maxBins=max_bins, seed=seed)
         args.update(params)
         return GBTClassifier(**common, **args)
-    raise ValueError(f"Invalid model_type {model_type!r}. Choose from: {', '.join(MODEL_TYPES)}.")
+    raise ValueError(f"no classifier is called {model_type!r}; there are {', '.join(MODEL_TYPES)}")
 
 
 @dataclass

@@ -154,26 +154,21 @@ def usable_rows(spark: SparkSession, data_dir: str, require_label: bool = True)
     return fx.feature_rows(cur, require_label=require_label)
 
 
-def encode(rows: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Apply a fitted category mapping (null and unseen -> k)."""
-    return fx.apply_indexers(rows, fx.indexers_from_mapping(mapping))
-
-
 def feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(feature table, fitted mapping), indexes fitted on all usable rows; lazy."""
-    rows = usable_rows(spark, data_dir)
-    mapping = fx.fit_category_index(rows)
-    feats = encode(rows, mapping).select("transaction_id", *fx.FEATURE_COLUMNS, "is_fraud")
-    return feats, mapping
+    """(feature table, fitted mapping), indexes fitted on all usable rows.
+
+    The usable rows are written once, so the feed is read and de-duplicated
+    once for both the fit and the encoding.
+    """
+    rows = spark.read.parquet(sinks.write_parquet_version(usable_rows(spark, data_dir), spark, "features", "usable_rows"))
+    mapping = spark.read.parquet(sinks.write_parquet_version(fx.fit_category_index(rows), spark, "features", "category_index"))
+    return fx.encode_categories(rows, mapping).select("transaction_id", *fx.FEATURE_COLUMNS, "is_fraud"), mapping
 
 
 # ---------------------------------------------------------------- jobs
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six model features plus label per usable transaction; writes the table and its mapping."""
-    rows = usable_rows(spark, data_dir)
-    mapping_path = sinks.write_parquet_version(fx.fit_category_index(rows), spark, "features", "category_index")
-    mapping = spark.read.parquet(mapping_path)
-    feats = encode(rows, mapping).select("transaction_id", *fx.FEATURE_COLUMNS, "is_fraud")
+    feats, _ = feature_table(spark, data_dir)
     path = sinks.write_parquet_version(feats, spark, "features", "table")
     return spark.read.parquet(path)
 

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.text import CATEGORY_COLUMNS
 from txnrisk.operators import evaluation as ev
 from txnrisk.operators import features as fx
 from txnrisk.operators import models as mx
@@ -29,6 +31,7 @@ from txnrisk.operators import tuning
 from txnrisk.operators.tuning import fold_aucs, grid_means
 from txnrisk.plans.features import usable_rows
 from txnrisk.plans.quality import load_or_create_transactions
+from txnrisk.session import source_id
 from txnrisk.sources import sinks
 
 EXPERIMENT = "fraud_detection_experiments"
@@ -66,15 +69,16 @@ def _log_runs(spark: SparkSession, metrics: DataFrame, experiment: str = EXPERIM
     sinks.append_run_log(entries, spark)
 
 
-def _save(spark: SparkSession, model: PipelineModel, model_type: str) -> str:
-    path = sinks.new_version_path(spark, "models", model_type)
+def _save(spark: SparkSession, data_dir: str, model: PipelineModel, model_type: str) -> str:
+    path = sinks.new_version_path(spark, "models", source_id(data_dir), model_type)
     model.write().save(path)
     sinks.mark_complete(spark, path)
     return path
 
 
-def latest_model_path(spark: SparkSession, model_type: str = "gbt") -> str | None:
-    return sinks.latest_version_path(spark, "models", model_type, marker="_COMPLETE")
+def latest_model_path(spark: SparkSession, data_dir: str, model_type: str = "gbt") -> str | None:
+    """The newest model of a type that was trained on this source."""
+    return sinks.latest_version_path(spark, "models", source_id(data_dir), model_type, marker="_COMPLETE")
 
 
 def _fit_and_score(prep: mx.PreparedData, model_type: str):
@@ -83,6 +87,36 @@ def _fit_and_score(prep: mx.PreparedData, model_type: str):
     return m, mx.score(m, prep.test)
 
 
+class TrainedModel(NamedTuple):
+    model: PipelineModel  # encoding and classifier; scores raw feature rows
+    metrics: DataFrame  # one row: AUC, confusion counts and ratios on the test side
+    scores: DataFrame  # the test side: transaction_id, is_fraud, score, prediction
+
+
+def train_on_rows(
+    rows: DataFrame, model_type: str, id_column: str = "transaction_id", label_column: str = "is_fraud"
+) -> TrainedModel:
+    """Fit and test one model type on any DataFrame of transactions.
+
+    ``rows`` hold one row per transaction: an id, a 0/1 label, the time
+    (``timestamp`` as text, or a parsed ``event_time``), ``amount`` and the three
+    category columns.  Other columns are ignored.  Split, encoding and
+    oversampling are those of the training jobs.
+    """
+    if model_type not in mx.MODEL_TYPES:
+        mx.estimator(model_type)  # raises the ValueError naming the valid types
+    time = "event_time" if "event_time" in rows.columns else "timestamp"
+    named = rows.select(
+        F.col(id_column).alias("transaction_id"), F.col(label_column).alias("is_fraud"), time, "amount", *CATEGORY_COLUMNS
+    )
+    prep = mx.prepare_split(fx.feature_rows(named))
+    model, scored = _fit_and_score(prep, model_type)
+    scores = _write_scores(rows.sparkSession, scored, "scores", model_type)
+    prep.release()
+    metrics = model_metrics(scores.withColumn("model", F.lit(model_type)))
+    return TrainedModel(mx.encoded_pipeline(prep.indexers, model), metrics, scores)
+
+
 def _write_scores(spark, scored: DataFrame, *name: str) -> DataFrame:
     path = sinks.write_parquet_version(scored.select(*SCORE_COLUMNS), spark, *name)
     return spark.read.parquet(path)
@@ -99,7 +133,7 @@ def train_evaluate(spark: SparkSession, data_dir: str, model_type: str, experime
     prep = _prepared(spark, data_dir)
     model, scored = _fit_and_score(prep, model_type)
     out = _write_scores(spark, scored, "scores", model_type)
-    _save(spark, mx.encoded_pipeline(prep.indexers, model), model_type)
+    _save(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), model_type)
     _log_runs(spark, model_metrics(out.withColumn("model", F.lit(model_type))), experiment)
     prep.release()
     return out
@@ -137,7 +171,7 @@ def save_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted model with its encoding on the rebalanced training side and save it."""
     prep = _prepared(spark, data_dir)
     model = mx.fit_encoded(mx.estimator("gbt", max_bins=prep.max_bins), prep.train)
-    path = _save(spark, mx.encoded_pipeline(prep.indexers, model), "gbt")
+    path = _save(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), "gbt")
     counts = prep.train.agg(F.count(F.lit(1)).alias("training_rows"), F.count_if(F.col("label") == 1).alias("training_positives"))
     out = counts.select(F.lit("gbt").alias("model_type"), F.lit(path).alias("model_path"), "training_rows", "training_positives")
     out = out.persist()
@@ -147,11 +181,11 @@ def save_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_or_train_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
-    """The saved boosted model (newest), fitting and saving one when none exists yet."""
-    path = model_path or latest_model_path(spark, "gbt")
+    """The newest boosted model of this source, fitting and saving one when none exists yet."""
+    path = model_path or latest_model_path(spark, data_dir, "gbt")
     if path is None:
         save_fraud_model(spark, data_dir)
-        path = latest_model_path(spark, "gbt")
+        path = latest_model_path(spark, data_dir, "gbt")
     return PipelineModel.load(path)
 
 
@@ -245,7 +279,7 @@ def tune_random_forest(spark: SparkSession, data_dir: str, parallelism: int = 4)
     """3-fold grid search of the forest; refits the winner and reports fold-mean and hold-out AUC."""
     prep = _prepared(spark, data_dir)
     table, model, cv_auc, holdout, _ = _tune(spark, prep, parallelism)
-    _save(spark, mx.encoded_pipeline(prep.indexers, model), "random_forest_tuned")
+    _save(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), "random_forest_tuned")
     doc = spark.createDataFrame(
         [(cv_auc, holdout)], "random_forest_cv_auc double, random_forest_holdout_auc double"
     )
@@ -324,7 +358,7 @@ def fraud_model_benchmark(
     sinks.write_csv_version(matrix, spark, "benchmark", "gbt_confusion_matrix_030", single_file=True)
     _log_runs(spark, metrics, experiment)
     for model_type, m in zip(mx.MODEL_TYPES, fitted):
-        _save(spark, mx.encoded_pipeline(prep.indexers, m), model_type)
+        _save(spark, data_dir, mx.encoded_pipeline(prep.indexers, m), model_type)
     result = metrics.collect()
     schema = metrics.schema
     scored.unpersist()

@@ -1,13 +1,16 @@
 """Readers for the raw tables.
 
 Each table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of
-part files).  Columns are read with the declared schema, so Parquet column
+part files).  Transactions may also come from a CSV export: give its path,
+ending in ``.csv``, in place of the data folder.  Columns are read with the declared schema, so Parquet column
 pruning and predicate pushdown apply to every downstream projection/filter.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk.sources import schemas
 
@@ -17,6 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
+    if data_dir.rstrip("/").endswith(".csv"):
+        return read_csv_transactions(spark, data_dir)
     return spark.read.schema(schemas.CARD_TXNS).parquet(table_path(data_dir, "card_txns"))
 
 
@@ -40,13 +45,19 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv_transactions(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read a raw transaction CSV export with a header.
+def read_csv_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Raw transactions of a CSV export, a file or a folder of files with one header.
 
-    The declared schema is the default; ``infer=True`` reproduces type
-    inference at the cost of an extra pass over the file.
+    Columns are found by their name in the header, in any order; others are
+    ignored, and absent ones are null.  Without ``ingested_at``, a row arrived
+    when its file was last modified: the newest file holds the current versions.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    if infer:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schemas.CARD_TXNS).csv(path)
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    declared = {f.name: f.dataType for f in schemas.CARD_TXNS}
+    rows = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(
+        T.StructType([T.StructField(name, declared.get(name, T.StringType())) for name in header])
+    ).csv(path)
+    absent = {"ingested_at": F.col("_metadata.file_modification_time")}
+    return rows.select(
+        *[(F.col(n) if n in header else absent.get(n, F.lit(None))).cast(kind).alias(n) for n, kind in declared.items()]
+    )
