@@ -278,17 +278,12 @@ def oversample_plan(spark: SparkSession, data_dir: str, ratio: float = RATIO) ->
     )
 
 
-def oversampled_all(spark: SparkSession, data_dir: str, ratio: float = RATIO, rows: DataFrame | None = None):
-    rows = rows if rows is not None else usable_rows(spark, data_dir)
-    rows = rows.persist()
-    n0, n1 = sampling.class_sizes(rows)
-    return sampling.oversample(rows, sampling.plan_oversampling(n0, n1, ratio))
-
-
 def oversample_minority(spark: SparkSession, data_dir: str, ratio: float = RATIO) -> DataFrame:
     """All usable rows with fraud copied towards the target share (oversample-before-split protocol)."""
     rows = usable_rows(spark, data_dir).select("transaction_id", "is_fraud")
-    return oversampled_all(spark, data_dir, ratio, rows).select("transaction_id", "copy_no", "is_fraud")
+    rows = spark.read.parquet(sinks.write_parquet_version(rows, spark, "training", "labels"))
+    n0, n1 = sampling.class_sizes(rows)
+    return sampling.oversample(rows, sampling.plan_oversampling(n0, n1, ratio)).select("transaction_id", "copy_no", "is_fraud")
 
 
 def rebalance_training_set(spark: SparkSession, data_dir: str, ratio: float = RATIO) -> DataFrame:
