@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from builders import score_row, write_scores
+from builders import score_row, txn, write_scores, write_txns
 from txnrisk.operators import evaluation as ev
 from txnrisk.operators.ordered import exact_auc
 from txnrisk.plans import scoring
@@ -208,3 +208,20 @@ def test_binned_auc_falls_back_to_exact_when_bins_are_coarse(spark, sf001):
     assert set(coarse) == set(exact)
     for run, auc in exact.items():
         assert abs(coarse[run] - auc) < 0.001
+
+
+def test_comparison_and_monitoring_by_hand(spark, table_dir):
+    """Five made-up payments of one day, one scored without a label, and a repeated score row."""
+    write_txns(spark, table_dir, [txn(i) for i in range(1, 6)])
+    rows = [score_row("r", 1, 0.9, 1), score_row("r", 2, 0.8, 0), score_row("r", 3, 0.4, 1), score_row("r", 4, 0.1, 0), score_row("r", 5, 0.7, None)]
+    write_scores(spark, table_dir, [*rows, rows[0]])
+    m = scoring.model_comparison(spark, table_dir, write=False).first()
+    # Of the four pairs of a fraud and another payment, 0.4 against 0.8 alone is in the wrong order.
+    assert (m["TP"], m["FP"], m["FN"], m["TN"], m["AUC"]) == (1, 1, 1, 1, 0.75)
+    d = scoring.daily_model_monitoring(spark, table_dir).first()
+    assert (d["scored"], d["alerts"], d["alert_rate"], d["labelled"], d["fraud_rate"], d["AUC"]) == (5, 3, 0.6, 4, 0.5, 0.75)
+
+
+def test_comparison_reads_the_scores_once(spark, sf0001):
+    plan = scoring.model_comparison(spark, sf0001, write=False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.ratios import f1, precision, recall
-from txnrisk.operators.ordered import exact_auc
+from txnrisk.operators.ordered import exact_auc_from_counts
 
 DEFAULT_THRESHOLDS = (0.05, 0.10, 0.20, 0.30, 0.40, 0.50)
 SCORE_KEY = ("run_id", "transaction_id")
@@ -66,8 +66,8 @@ def threshold_flag(t: float, score: str = "score") -> Column:
     return F.col(score) >= F.lit(float(t))
 
 
-def run_confusion(valid: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Confusion counts of the logged hard predictions, with the run's model type."""
+def run_confusion(valid: DataFrame, by: Sequence[str] = ("run_id",), *more: Column) -> DataFrame:
+    """Confusion counts of the logged hard predictions, with the run's model type and any more aggregates."""
     y = F.col("is_fraud")
     flagged = predicted_flag()
     return valid.groupBy(*by).agg(
@@ -76,6 +76,7 @@ def run_confusion(valid: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFram
         F.count_if(~flagged & (y == 0)).alias("TN"),
         F.count_if(flagged & (y == 0)).alias("FP"),
         F.count_if(~flagged & (y == 1)).alias("FN"),
+        *more,
     )
 
 
@@ -140,13 +141,13 @@ def with_ratios(df: DataFrame, include_f1: bool = True) -> DataFrame:
 def model_metrics(valid: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
     """Eight metrics per run: exact AUC plus counts and ratios of the hard predictions.
 
-    The AUC and the counts read the same de-duplicated input; Spark reuses
-    that exchange for both branches.
+    The counts are carried through the aggregations of the AUC: one pass.
     """
-    counts = run_confusion(valid, by)
-    auc = exact_auc(valid, by).select(*by, "AUC")
-    joined = counts.join(auc, on=list(by), how="left")
-    return with_ratios(joined)
+    y = F.col("is_fraud")
+    per_score = run_confusion(valid, [*by, "score"], F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
+    counts = ["TP", "TN", "FP", "FN"]
+    measured = exact_auc_from_counts(per_score, by, sums=counts, largest=["model_type"])
+    return with_ratios(measured.select(*by, "model_type", *counts, "AUC"))
 
 
 def check_threshold_listed(thresholds: Sequence[float], t: float, tol: float = 1e-9) -> float:

@@ -44,11 +44,17 @@ def exact_auc(
 
 
 def exact_auc_from_counts(
-    per_score: DataFrame, by: Sequence[str], score: str = "score", pos: str = "_pos", neg: str = "_neg"
+    per_score: DataFrame, by: Sequence[str], score: str = "score", pos: str = "_pos", neg: str = "_neg",
+    sums: Sequence[str] = (), largest: Sequence[str] = (),
 ) -> DataFrame:
-    """Exact AUC from one row per (group, distinct score) with positive and negative counts."""
+    """Exact AUC from one row per (group, distinct score) with positive and negative counts.
+
+    The columns ``sums`` are added up per group on the way, and of ``largest`` the
+    greatest value is kept, so other measures need no second pass over the scores.
+    """
     by = list(by)
-    per_score = per_score.select(*by, score, F.col(pos).alias("_pos"), F.col(neg).alias("_neg"))
+    carried = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in largest]
+    per_score = per_score.select(*by, score, F.col(pos).alias("_pos"), F.col(neg).alias("_neg"), *sums, *largest)
     per_score = per_score.withColumn("_b", float_bucket(score))
     inner = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     per_score = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(inner), F.lit(0)))
@@ -61,6 +67,7 @@ def exact_auc_from_counts(
         ).alias("_inner2"),
         F.sum("_pos").alias("_bpos"),
         F.sum("_neg").alias("_bneg"),
+        *carried,
     )
     outer = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_lower", F.coalesce(F.sum("_bneg").over(outer), F.lit(0)))
@@ -68,13 +75,14 @@ def exact_auc_from_counts(
         F.sum(F.col("_inner2") + F.col("_bpos").cast(dec) * F.col("_lower").cast(dec) * 2).alias("_num2"),
         F.sum("_bpos").alias("positives"),
         F.sum("_bneg").alias("negatives"),
+        *carried,
     )
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),
         F.col("_num2").cast("double")
         / (F.col("positives").cast("double") * F.col("negatives").cast("double") * 2.0),
     )
-    return res.select(*by, auc.alias("AUC"), "positives", "negatives")
+    return res.select(*by, auc.alias("AUC"), "positives", "negatives", *sums, *largest)
 
 
 def cumulative_before(

@@ -139,9 +139,12 @@ def load_or_create_transactions(spark: SparkSession, data_dir: str, target: str
     """
     target = target or output_path(spark, "clean_transactions", source_id(data_dir))
 
+    cached = []
+
     def build() -> DataFrame:
         cur = current_versions(read_card_txns(spark, data_dir))
         tagged = _persisted(cleaning.with_reason(cur, cleaning.INGEST_CHECKS))
+        cached.append(tagged)
         sinks.write_parquet_version(
             tagged.where(F.col("reason").isNotNull()).drop("event_time"), spark, "clean_transactions_quarantine",
             source_id(data_dir),
@@ -149,6 +152,8 @@ def load_or_create_transactions(spark: SparkSession, data_dir: str, target: str
         return cleaning.normalize(tagged.where(F.col("reason").isNull())).select(*cleaning.CLEAN_COLUMNS)
 
     table, _ = sinks.read_or_create(spark, target, build)
+    for rows in cached:
+        rows.unpersist()
     return table.select(*cleaning.CLEAN_COLUMNS)
 
 
@@ -230,7 +235,10 @@ def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rows")) for r in cleaning.FEATURE_CHECKS])
     )
     out = counts.select("_total", rows.alias("_r")).where(F.col("_r.rows") > 0)
-    return out.select("_r.reason", "_r.rows", (F.col("_r.rows") / F.col("_total")).alias("share"))
+    report = out.select("_r.reason", "_r.rows", (F.col("_r.rows") / F.col("_total")).alias("share"))
+    path = sinks.write_parquet_version(report, spark, "validation", "report")
+    tagged.unpersist()
+    return spark.read.parquet(path)
 
 
 def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -419,22 +419,13 @@ def daily_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     j = s.join(days, on="transaction_id", how="left")
     y = F.col("is_fraud")
     g = j.groupBy("run_id", "day", "score").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("prediction") == 1.0).alias("_alerts"),
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if(F.col("prediction") == 1.0).alias("alerts"),
         F.count_if(y == 1).alias("_pos"),
         F.count_if(y == 0).alias("_neg"),
     )
-    m = g.groupBy("run_id", "day").agg(
-        F.sum("_n").alias("scored"),
-        F.sum("_alerts").alias("alerts"),
-        (F.sum("_pos") + F.sum("_neg")).alias("labelled"),
-        F.sum("_pos").alias("_frauds"),
-    )
-    auc = exact_auc_from_counts(g.where((F.col("_pos") + F.col("_neg")) > 0), ["run_id", "day"]).select(
-        "run_id", "day", "AUC"
-    )
-    out = m.join(auc, on=[m.run_id == auc.run_id, m.day.eqNullSafe(auc.day)], how="left").select(
-        m.run_id, m.day, "scored", "alerts", "labelled", "_frauds", auc.AUC
+    out = exact_auc_from_counts(g, ["run_id", "day"], sums=["scored", "alerts"]).withColumn(
+        "labelled", F.col("positives") + F.col("negatives")
     )
     return out.select(
         "run_id",
@@ -443,7 +434,7 @@ def daily_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("alerts").cast("bigint").alias("alerts"),
         (F.col("alerts") / F.col("scored")).alias("alert_rate"),
         F.col("labelled").cast("bigint").alias("labelled"),
-        F.when(F.col("labelled") > 0, F.col("_frauds") / F.col("labelled")).alias("fraud_rate"),
+        F.when(F.col("labelled") > 0, F.col("positives") / F.col("labelled")).alias("fraud_rate"),
         "AUC",
     )
 
