@@ -138,3 +138,9 @@ def test_a_model_serves_its_own_source_only(spark, sf0001):
     modeling.save_fraud_model(spark, sf0001)
     assert modeling.latest_model_path(spark, sf0001) is not None
     assert modeling.latest_model_path(spark, "/another/feed") is None
+
+
+def test_training_rows_keep_their_partitioning(spark, sf0001):
+    prep = mx.prepare_split(feat.usable_rows(spark, sf0001))
+    assert prep.train.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prep.release()

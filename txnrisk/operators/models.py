@@ -107,7 +107,7 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
         balanced = sampling.oversample(train, plan)
     else:
         balanced = train.withColumn("copy_no", F.lit(1))
-    enc_train = _stable(with_label(fx.apply_indexers(balanced, indexers)), ["transaction_id", "copy_no"])
+    enc_train = with_label(fx.apply_indexers(balanced, indexers))
     enc_test = with_label(fx.apply_indexers(test, indexers))
     spark = rows.sparkSession
     # Every fit re-reads these tables: write them to shared storage so a lost
@@ -115,7 +115,8 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
     train_path = sinks.write_parquet_version(enc_train, spark, "training", "prepared_train")
     test_path = sinks.write_parquet_version(enc_test, spark, "training", "prepared_test")
     rows.unpersist()
-    enc_train = spark.read.parquet(train_path).persist(StorageLevel.MEMORY_AND_DISK)
+    # Partitioned after the read, which groups files by size and core count.
+    enc_train = _stable(spark.read.parquet(train_path), ["transaction_id", "copy_no"]).persist(StorageLevel.MEMORY_AND_DISK)
     enc_test = spark.read.parquet(test_path).persist(StorageLevel.MEMORY_AND_DISK)
     enc_train.count()
     enc_test.count()
