@@ -126,18 +126,52 @@ def test_secrets_and_their_owners(spark):
     assert sorted((s.order, s.start, s.end) for s in spans if s.doc_id == 10) == [(0, 3, 35), (1, 15, 35)]
 
 
+def _plain_tree(texts):
+    """The tree's next-byte distributions, one context at a time."""
+    rows = {}
+    for text in texts:
+        data = b"\n" * 5 + b"".join(w + b" " for w in (text or "").encode().lower().split()) + b"\n"
+        for i in range(5, len(data)):
+            for length in range(6):
+                rows.setdefault(data[i - length : i], np.zeros(256))[data[i]] += 1
+    smooth, stays = {}, {b""}
+    for context in sorted(rows, key=len):
+        row, shorter = rows[context], smooth[context[1:]] if context else np.full(256, 1 / 256)
+        if context and row.sum() < suffix_tree.MIN_COUNT:
+            smooth[context] = shorter
+            continue
+        kinds = np.count_nonzero(row)
+        smooth[context] = (row + kinds * shorter) / (row.sum() + kinds)
+        gain = (row * np.log(smooth[context] / shorter)).sum()
+        if len(context) <= 2 or gain >= max(suffix_tree.MIN_TOTAL_GAIN, suffix_tree.MIN_GAIN * row.sum()):
+            stays |= {context[i:] for i in range(len(context))}
+    return {context: smooth[context] for context in stays}
+
+
 def test_suffix_tree_is_a_distribution_and_learns(spark):
     rng = random.Random(4)
-    rows = [(i, _text(rng, ENGLISH).title()) for i in range(60)] + [(100, None), (101, ""), (102, "zebra ü"), (103, " The\tof ")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    tree = suffix_tree.fit_suffix_tree(docs.where("doc_id < 50"))
-    follow = 10.0 ** tree.log_probability.astype(float)
-    absent = 256 - (follow.shape[1] - 1)
-    assert np.allclose(follow[:, :-1].sum(1) + absent * follow[:, -1], 1, atol=1e-4)
-    texts = [r[1] for r in rows]
-    assert np.allclose(tree.score(texts), tree.score(texts, stretch=7))
-    learned, strange = tree.score([texts[55], texts[55][::-1]])
-    assert learned > strange and tree.score([None])[0] == tree.score([""])[0] < 0
+    rows = [(i, _text(rng, ENGLISH).title(), i < 50) for i in range(60)]
+    rows += [(100, None, False), (101, "", False), (102, "zebra ü", False), (103, " The\tof ", False), (104, rows[55][1][::-1], False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    tree = _plain_tree([text for _, text, learn in rows if learn])
+    assert max(map(len, tree)) == 5 and all(abs(follow.sum() - 1) < 1e-9 for follow in tree.values())
+    for parts in (1, 7):
+        got = {r.doc_id: r.score for r in suffix_tree.tree_scores(docs.repartition(parts)).collect()}
+        assert len(got) == len(rows)
+        for doc_id, text, _ in rows:
+            data = b"\n" * 5 + b"".join(w + b" " for w in (text or "").encode().lower().split()) + b"\n"
+            longest = [next(data[i - n : i] for n in range(5, -1, -1) if data[i - n : i] in tree) for i in range(5, len(data))]
+            assert abs(got[doc_id] - sum(math.log10(tree[c][data[i]]) for i, c in enumerate(longest, 5))) < 1e-3
+        assert got[55] > got[104] and got[100] == got[101] < 0
+
+
+def test_suffix_tree_keeps_contexts_that_are_rare_in_a_large_corpus(spark):
+    """A word that makes up a millionth of the corpus is learned as soon as it occurs often enough."""
+    rng = random.Random(5)
+    common = [" ".join(rng.choices(ENGLISH, k=200_000)) for _ in range(24)]
+    rows = [(i, text, True) for i, text in enumerate(common)] + [(50, "qzxjvk " * 30, True), (60, "qzxjvk", False), (61, "qzxjvq", False)]
+    got = {r.doc_id: r.score for r in suffix_tree.tree_scores(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    assert got[60] > -6 and got[61] < got[60] - 1
 
 
 def test_word_scores_equal_their_formula(spark):

@@ -1,10 +1,15 @@
 """Language-model scores from a probabilistic suffix tree over bytes.
 
-The tree holds contexts of up to five bytes.  A context stays if it is
-frequent enough and if what follows it differs, by a divergence test, from
-what follows its shorter suffix.  Next-byte distributions are smoothed with
-those of the shorter suffix.  A text is scored by the longest context that the
-tree holds at each byte.
+The tree holds contexts of up to five bytes.  A context stays if it occurs
+often enough to be judged and if what follows it differs, by a divergence
+test, from what follows its shorter suffix; so the tree grows with the corpus.
+Next-byte distributions are smoothed with those of the shorter suffix.  A text
+is scored by the longest context that the tree holds at each byte.
+
+The tree is never in one place.  Contexts that share their nearest bytes are in
+one of many parts, and each part is counted, pruned and used for scores by
+itself.  Only the contexts of up to two bytes, whose number is limited, are
+known to all parts; these always stay.
 
 Next to the tree's score stands a baseline: the smoothed frequencies of whole
 words, counted over the entire training corpus.
@@ -16,7 +21,6 @@ end.  Null texts count as empty: they are just the end.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,12 +32,16 @@ from pyspark.sql import functions as F
 from txnrisk.llm.common import fold, read_table, slices, stored
 
 DEPTH = 5
-#: Smallest share of all bytes at which a context may occur.  It bounds the tree at 1 / MIN_SHARE contexts of each length.
-MIN_SHARE = 2e-6
+#: Length of the longest contexts that all parts of the tree know.
+ROOT = 2
+#: The tree has 2 ** PARTS_BITS parts, by a hash of the ROOT + 1 nearest bytes.
+PARTS_BITS = 11
+#: Fewest occurrences of a context, whatever the size of the corpus.
+MIN_COUNT = 5
 #: Smallest information gain of a context over its suffix, in nats for each time it occurs, and in total.
 MIN_GAIN, MIN_TOTAL_GAIN = 0.005, 20.0
 END = b"\n"
-#: Text of one chunk of the word counts.
+#: Text of one chunk of the counts.
 CHUNK_BYTES = 10 << 20
 
 
@@ -48,154 +56,138 @@ def _bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.frombuffer(b"".join(raw), np.uint8), stop - [len(r) - DEPTH for r in raw], stop
 
 
-@dataclass
-class SuffixTree:
-    """An automaton: for each state and column, the log10 probability of a byte and the next state.
+def _codes(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Code of each scored byte: its context from the nearest byte to the furthest, then the byte itself.
 
-    Bytes that the corpus holds have a column each; all others share the last one.
+    Shorter contexts are prefixes.  Above the code stands the part of the tree that holds it.
     """
+    code = data.astype(np.uint64)
+    for back in range(1, DEPTH + 1):
+        code[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
+    scored = np.zeros(len(data) + 1, np.int8)
+    np.add.at(scored, first, 1)
+    np.add.at(scored, stop, -1)
+    code = code[np.cumsum(scored[:-1]) > 0]
+    part = ((code >> np.uint64(8 * (DEPTH - ROOT))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PARTS_BITS)
+    return part << np.uint64(8 * (DEPTH + 1)) | code
 
-    log_probability: np.ndarray
-    following: np.ndarray
-    column: np.ndarray  # of each byte
-    contexts: int
-
-    def score(self, texts: list[str | None], stretch: int = 1024) -> np.ndarray:
-        """log10 probability of each text.
-
-        The state depends on the last DEPTH bytes only, so stretches of the input
-        are read side by side, each with a run-up of that length.
-        """
-        data, first, stop = _bytes(texts)
-        starts = np.arange(0, len(data), stretch)
-        padded = self.column[np.concatenate([np.full(DEPTH, END[0], np.uint8), data, np.full(stretch, END[0], np.uint8)])]
-        width = self.following.shape[1]
-        out = np.empty((len(starts), stretch))
-        state = np.zeros(len(starts), np.int64)
-        log_probability, following = self.log_probability.reshape(-1), self.following.reshape(-1)
-        for i in range(DEPTH + stretch):
-            at = state * width + padded[starts + i]
-            if i >= DEPTH:
-                out[:, i - DEPTH] = log_probability[at]
-            state = following[at]
-        total = np.concatenate([[0.0], np.cumsum(out.reshape(-1)[: len(data)])])
-        return total[stop] - total[first]
-
-
-def context_counts(docs: DataFrame) -> DataFrame:
-    """How often each byte follows each context of DEPTH bytes: code, n.
-
-    The code's highest byte is the one that follows, then the context from its
-    nearest byte to its furthest, so shorter contexts are prefixes.
-    """
 
-    def counted(codes: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        code, at = np.unique(np.concatenate(codes), return_inverse=True)
-        return code, np.bincount(at, np.concatenate(numbers), len(code)).astype(np.int64)
+def _root_codes(code: np.ndarray) -> np.ndarray:
+    """The same codes with contexts of ROOT bytes."""
+    nearest = code >> np.uint64(8 * (DEPTH + 1 - ROOT)) & np.uint64((1 << 8 * ROOT) - 1)
+    return nearest << np.uint64(8) | code & np.uint64(255)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for part in slices(batches, limit=2 << 20):
-            data, first, stop = _bytes(part.column(0).to_pylist())
-            window = np.zeros(len(data), np.uint64)
-            for back in range(DEPTH + 1):
-                window[back:] |= data[: len(data) - back].astype(np.uint64) << np.uint64(8 * (DEPTH - back))
-            scored = np.zeros(len(data) + 1, np.int8)
-            np.add.at(scored, first, 1)
-            np.add.at(scored, stop, -1)
-            new, number = np.unique(window[np.cumsum(scored[:-1]) > 0], return_counts=True)
-            code, n = counted([code, new], [n, number])
-        yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
-
-    return docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def fit_suffix_tree(docs: DataFrame) -> SuffixTree:
-    """Count contexts over all texts, then keep those that are frequent and tell something."""
-    counts = stored(context_counts(docs), "context_counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    context_bits = F.lit((1 << (8 * DEPTH)) - 1)
-    by_length = counts.select(
-        (F.shiftright("code", 8 * DEPTH)).alias("next"), (F.col("code").bitwiseAND(context_bits)).alias("_context"), "n",
-        F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("length"),
-    ).select("next", "n", "length", F.expr(f"shiftright(_context, 8 * ({DEPTH} - length))").alias("context"))
-    frequent = (
-        by_length.groupBy("length", "context", "next").agg(F.sum("n").alias("n"))
-        .groupBy("length", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("follow"))
-        .where((F.col("total") >= MIN_SHARE * total) | (F.col("length") == 0))
-        .select("length", "context", F.inline("follow"))
-    )
-    found = frequent.toArrow()
-    return build_tree(*(found[c].to_numpy() for c in ("length", "context", "next", "n")))
-
-
-def build_tree(length: np.ndarray, context: np.ndarray, following: np.ndarray, n: np.ndarray) -> SuffixTree:
-    """Tree from counts of what follows each frequent context; all suffixes of a frequent context are among them."""
-    rows: dict[tuple[int, int], np.ndarray] = {(0, 0): np.zeros(256)}
-    order = np.lexsort((context, length))
-    edges = np.flatnonzero(np.diff(length[order]) | np.diff(context[order])) + 1
-    for part in np.split(order, edges) if len(order) else []:
-        row = np.zeros(256)
-        row[following[part]] = n[part]
-        rows[int(length[part[0]]), int(context[part[0]])] = row
-
-    smooth: dict[tuple[int, int], np.ndarray] = {}
-    useful: set[tuple[int, int]] = {(0, 0)}
-    for key in sorted(rows):  # short contexts first
-        size, code = key
-        shorter = smooth[size - 1, code >> 8] if size else np.full(256, 1 / 256)
-        row = rows[key]
-        kinds = np.count_nonzero(row)  # the more different bytes follow, the more likely is a new one
-        smooth[key] = (row + max(kinds, 1) * shorter) / (row.sum() + max(kinds, 1))
-        seen = row > 0
-        gain = float((row[seen] * np.log(smooth[key][seen] / shorter[seen])).sum())
-        if gain >= max(MIN_TOTAL_GAIN, MIN_GAIN * row.sum()):
-            while key not in useful:
-                useful.add(key)
-                key = (key[0] - 1, key[1] >> 8)
-    # The automaton also needs the contexts that lead to a kept one, without its nearest byte.
-    states = set(useful)
-    for size, code in useful:
-        while size:
-            size, code = size - 1, code & ((1 << (8 * (size - 1))) - 1)
-            states.add((size, code))
-
-    def longest(size: int, code: int, among) -> tuple[int, int]:
-        while (size, code) not in among:
-            size, code = size - 1, code >> 8
-        return size, code
-
-    present = np.flatnonzero(rows[0, 0])
-    absent = min(set(range(256)) - set(present.tolist()))
-    column = np.full(256, len(present), np.int16)
-    column[present] = np.arange(len(present))
-    shown = np.append(present, absent)
-    names = sorted(states)
-    number = {key: i for i, key in enumerate(names)}
-    table = np.empty((len(names), len(shown)), np.float32)
-    step = np.empty((len(names), len(shown)), np.int32)
-    children: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for size, code in names[1:]:
-        byte = code >> (8 * (size - 1))
-        children.setdefault((size - 1, code & ((1 << (8 * (size - 1))) - 1)), []).append((byte, number[size, code]))
-    for i, (size, code) in enumerate(names):
-        table[i] = np.log10(smooth[longest(size, code, useful)][shown])
-        # Where no longer context follows, go on as the next shorter state does.
-        step[i] = step[number[longest(size - 1, code >> 8, number)]] if size else 0
-        for byte, child in children.get((size, code), ()):
-            step[i, column[byte]] = child
-    return SuffixTree(table, step, column, len(useful))
-
-
-def tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Per row: doc_id and score, the log10 probability of the text."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=2 << 20):
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shared.value.score(part.column(1).to_pylist()))], ["doc_id", "score"])
+def _lengthen(code: np.ndarray, n: np.ndarray, depth: int, length: int, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each code: its context of ``length`` bytes as a number, whether that tells something, and the probability there.
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    ``n`` counts the codes, whose contexts have ``depth`` bytes; ``shorter`` is the probability after one byte less.
+    """
+    context = code >> np.uint64(8 * (depth + 1 - length))
+    pair, at = np.unique(context << np.uint64(8) | code & np.uint64(255), return_inverse=True)
+    _, of = np.unique(pair >> np.uint64(8), return_inverse=True)
+    count, below = np.bincount(at, n), np.empty(len(pair))
+    below[at] = shorter
+    total = np.bincount(of, count)
+    kinds = np.maximum(np.bincount(of, count > 0), 1)  # the more different bytes follow, the more likely is a new one
+    frequent = (total >= MIN_COUNT) | (length == 0)
+    probability = np.where(frequent[of], (count + kinds[of] * below) / (total + kinds)[of], below)
+    gain = np.bincount(of, count * np.log(probability / below))
+    telling = frequent & (gain >= np.maximum(MIN_TOTAL_GAIN, MIN_GAIN * total))
+    return of[at], telling[of[at]], probability[at]
+
+
+def root_probabilities(code: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Probability of each code's last byte after up to ROOT bytes."""
+    probability = np.full(len(code), 1 / 256)
+    for length in range(ROOT + 1):
+        probability = _lengthen(code, n, ROOT, length, probability)[2]
+    return probability
+
+
+def tree_probabilities(code: np.ndarray, n: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Probability of each code's last byte after the longest context that stays, for all codes of a part.
+
+    ``root`` is the probability after ROOT bytes.  All suffixes of a context that stays do so too.
+    """
+    levels = [(None, None, root)]
+    for length in range(ROOT + 1, DEPTH + 1):
+        levels.append(_lengthen(code, n, DEPTH, length, levels[-1][2]))
+    out, settled = root.copy(), np.zeros(len(code), bool)
+    longer = np.zeros(len(code), bool)
+    for context, telling, probability in levels[:0:-1]:
+        stays = (np.bincount(context, telling | longer) > 0)[context]
+        out = np.where(stays & ~settled, probability, out)
+        settled, longer = settled | stays, stays
+    return out
+
+
+def tree_scores(docs: DataFrame) -> DataFrame:
+    """Per row: doc_id and score, the log10 probability of the text by a tree learned from the rows marked ``learn``."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, part in enumerate(slices(batches, limit=CHUNK_BYTES)):
+            data, first, stop = _bytes(part.column(1).to_pylist())
+            row = [(TaskContext.get().partitionId() << 32) + i, part.column(0).to_pylist(), part.column(2).to_pylist(), stop - first, data.tobytes()]
+            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["chunk", "doc_ids", "learn", "sizes", "data"])
+
+    def read(sizes: np.ndarray, data: bytes) -> np.ndarray:
+        stop = np.cumsum(sizes + DEPTH)
+        return _codes(np.frombuffer(data, np.uint8), stop - sizes, stop)
+
+    def counted(code: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Different codes, and how often each occurs where ``learn`` is set."""
+        different, n = np.unique(code, return_counts=True)
+        other, less = np.unique(code[~learn], return_counts=True)
+        n[np.searchsorted(different, other)] -= less
+        return different, n
+
+    def count(batches: Iterator[pa.RecordBatch], root: bool) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            for chunk, learn, sizes, data in zip(*part.columns):
+                sizes = sizes.values.to_numpy()
+                code, learn = read(sizes, data.as_py()), np.repeat(learn.values.to_numpy(zero_copy_only=False), sizes)
+                if root:
+                    code, n = counted(_root_codes(code), learn)
+                    yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
+                    continue
+                code, n = counted(code, learn)
+                part_of = (code >> np.uint64(8 * (DEPTH + 1))).astype(np.int32)
+                start = np.flatnonzero(np.diff(part_of, prepend=-1))
+                ends = pa.array(np.append(start, len(code)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (code.view(np.int64), n.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([pa.array(part_of[start]), pa.repeat(chunk, len(start)), *lists], ["part", "chunk", "codes", "counts"])
+
+    chunks = stored(docs.select("doc_id", "text", "learn").mapInArrow(gather, "chunk long, doc_ids array<long>, learn array<boolean>, sizes array<long>, data binary"), "text_chunks")
+    texts = chunks.select("chunk", "learn", "sizes", "data")
+    # At most 256 bytes after each of 256 ** ROOT contexts, whatever the size of the corpus.
+    short = texts.mapInArrow(lambda b: count(b, True), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toArrow()
+    root_code = short["code"].to_numpy().astype(np.uint64)
+    root = docs.sparkSession.sparkContext.broadcast((root_code, root_probabilities(root_code, short["n"].to_numpy())))
+
+    def judge(rows: pa.Table) -> pa.Table:
+        codes, counts = rows["codes"].combine_chunks(), rows["counts"].combine_chunks()
+        code, at = np.unique(codes.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        known, probability = root.value
+        shorter = probability[np.searchsorted(known, _root_codes(code))]
+        found = np.log10(tree_probabilities(code, np.bincount(at, counts.flatten().to_numpy()), shorter)).astype(np.float32)
+        ends = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())])
+        return pa.table({"part": rows["part"], "chunk": rows["chunk"], "found": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[at]))})
+
+    def score(found: pa.Table, chunk: pa.Table) -> pa.Table:
+        sizes = chunk["sizes"].combine_chunks().flatten().to_numpy()
+        _, at = np.unique(read(sizes, chunk["data"][0].as_py()), return_inverse=True)
+        by_code = found.sort_by("part")["found"].combine_chunks().flatten().to_numpy()
+        start = np.cumsum(sizes) - sizes
+        return pa.table({"doc_id": chunk["doc_ids"].combine_chunks().flatten(), "score": np.add.reduceat(by_code[at].astype(float), start)})
+
+    parts = texts.mapInArrow(lambda b: count(b, False), "part int, chunk long, codes array<long>, counts array<int>")
+    judged = parts.groupBy("part").applyInArrow(judge, "part int, chunk long, found array<float>")
+    return (
+        judged.groupBy("chunk").cogroup(chunks.select(F.col("chunk").alias("of"), "doc_ids", "sizes", "data").groupBy("of"))
+        .applyInArrow(score, "doc_id long, score double")
+    )
 
 
 _CHUNK = "chunk long, words array<long>, counts array<long>, doc_ids array<long>, sizes array<long>, tokens binary"
@@ -276,9 +268,9 @@ def held_out():
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the suffix tree and by word frequencies, learned from four fifths of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scores = tree_scores(docs, fit_suffix_tree(docs.where(~held_out()))).dropDuplicates(["doc_id"])
-    base = word_scores(docs.withColumn("learn", ~held_out()))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("learn", F.coalesce(~held_out(), F.lit(False)))
+    scores = tree_scores(docs).dropDuplicates(["doc_id"])
+    base = word_scores(docs)
     return base.join(scores, "doc_id").select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
