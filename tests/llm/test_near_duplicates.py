@@ -38,6 +38,17 @@ def test_classes_equal_brute_force(spark):
     assert got == _brute_force(rows)
 
 
+def test_repeated_lines_do_not_hide_duplicates(spark):
+    rng = random.Random(6)
+    rows = []
+    for base in range(12):
+        words = [f"w{rng.randrange(5000)}" for _ in range(204)]
+        rows += [(base * 10, " ".join(words), "x", 1), (base * 10 + 1, " ".join(words + words[50:60] * 40), "x", 1)]
+    expected = _brute_force(rows)
+    assert set(expected.values()) == {base * 10 for base in range(12)}
+    assert {r.doc_id: r.class_id for r in duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()} == expected
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = "a b c d e f " * 20 + "x y z", "a b c d e f " * 20 + "p q r s t u v w " * 3
     text, shingle, _ = shingles([a, b])

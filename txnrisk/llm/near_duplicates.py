@@ -1,10 +1,11 @@
 """Near-duplicate classes of documents by ProbMinHash, banding and exact verification.
 
-A text's shingles are weighted by how often they occur.  Each shingle is the
-start of a Poisson process whose rate is its weight; every arrival falls into
-one of the signature's registers, which keep their earliest.  A shingle's
-process ends as soon as it is later than all registers.  Two signatures then
-agree in a register with the probability Jaccard similarity of the texts.
+Each shingle is the start of a Poisson process whose rate is its weight; every
+arrival falls into one of the signature's registers, which keep their earliest.
+A shingle's process ends as soon as it is later than all registers.  Two
+signatures then agree in a register with the probability Jaccard similarity of
+the texts.  Here each different shingle weighs the same, which makes that the
+Jaccard similarity of the shingle sets, however often a line is repeated.
 
 Texts that agree in a band of registers are compared by their shingle sets.
 Equal texts are one text from the start, and texts already known to belong
@@ -65,10 +66,12 @@ def shingles(texts: list[str], width: int = SHINGLE) -> tuple[np.ndarray, np.nda
     return text[:n][inside], _mix(code[inside]), split
 
 
-def prob_min_hash(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray:
-    """Signatures (texts x REGISTERS) of weighted shingle sets; the weight is the number of occurrences."""
+def prob_min_hash(text: np.ndarray, shingle: np.ndarray, texts: int, weighted: bool = True) -> np.ndarray:
+    """Signatures (texts x REGISTERS) of shingle sets, weighted by the number of occurrences or all alike."""
     # Text number in the upper 16 bits, so that one sort groups and counts; 48 bits tell the shingles of a text apart.
     key, weight = np.unique((text.astype(np.uint64) << np.uint64(48)) | (shingle >> np.uint64(16)), return_counts=True)
+    if not weighted:
+        weight = np.ones(len(key))
     row, element = (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1)
     # A register holds the arrival time (a positive float32 sorts as its bits do) and then the shingle.
     registers = np.full(texts * REGISTERS, np.uint64(0xFFFFFFFFFFFFFFFF))
@@ -97,7 +100,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             for at in range(0, part.num_rows, 4096):
                 rows = part.slice(at, 4096)
                 text, shingle, words = shingles([t or "" for t in rows.column(1).to_pylist()])
-                signature = prob_min_hash(text, shingle, rows.num_rows).reshape(-1, BANDS, ROWS)
+                signature = prob_min_hash(text, shingle, rows.num_rows, weighted=False).reshape(-1, BANDS, ROWS)
                 band = np.zeros(signature.shape[:2], np.uint64) + numbers
                 for i in range(ROWS):
                     band = _mix(band * _GOLDEN + signature[:, :, i])
