@@ -77,6 +77,20 @@ def test_toxicity_of_held_out_texts(spark):
     assert score[1000] == score[1001] < 0.5 <= score[1002] and score[1003] < score[1002]
 
 
+def test_a_common_neighbour_leaves_a_term_its_misspellings(spark):
+    """The words that mark a text here are made up; "snorkwin" is an ordinary word of clean texts."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        words = rng.choices([a + b for a in ENGLISH for b in ENGLISH], k=50)
+        words[20] = "snorkwit" if i % 4 == 0 else "snorkwin"
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = [(1, "what a snorkwit"), (2, "what a snorkwitt"), (3, "what a snorkwin,"), (4, "what a day")]
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert score[1] >= score[2] >= 0.5 > score[3] == score[4]
+
+
 def _plain_spans(text):
     out = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     out += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) <= 255 for p in m[0].split("."))]

@@ -2,7 +2,8 @@
 
 The lexicon holds words that mark toxic texts, learned from labelled ones.
 Its trie is intersected with Levenshtein automata, so one walk over a word
-finds every lexicon term within a few edits.  The words around a hit tell
+finds every lexicon term within a few edits.  Words that are common in clean
+texts are no misspellings, however near a term they are.  The words around a hit tell
 abuse from quotation: quotation marks and words of reporting weaken it, words
 that address someone strengthen it.  A logistic model turns a text's hits
 into a score.
@@ -113,6 +114,7 @@ class FuzzyLexicon:
 @dataclass
 class ToxicityModel:
     lexicon: dict[str, tuple[float, int]]
+    ordinary: frozenset[str] = frozenset()  # words near a term that are no misspellings of it
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES + 1))
 
 
@@ -123,8 +125,8 @@ MISSPELLED = 0.8
 
 
 class _Scorer:
-    def __init__(self, terms: dict[str, tuple[float, int]]):
-        self.terms, self.lexicon = terms, FuzzyLexicon(terms)
+    def __init__(self, terms: dict[str, tuple[float, int]], ordinary: frozenset[str] = frozenset()):
+        self.terms, self.lexicon, self.ordinary = terms, FuzzyLexicon(terms), ordinary
         self.known: set[str] = set()
         self.hits: dict[str, tuple[int, str]] = {}
 
@@ -136,7 +138,8 @@ class _Scorer:
             self.known, self.hits = set(), {}
             unseen = set(words)
         for w in unseen:
-            if found := self.lexicon.match(w.strip(MARKS)):
+            core = w.strip(MARKS)
+            if core not in self.ordinary and (found := self.lexicon.match(core)):
                 self.hits[w] = found
         self.known |= unseen
         return words
@@ -165,12 +168,12 @@ class _Scorer:
         return (1.5 if any(w in ADDRESS for w in near) else 1.0) * 0.4**quoting
 
 
-def _per_text(docs: DataFrame, lexicon: dict[str, tuple[float, int]], finish, schema: str) -> DataFrame:
+def _per_text(docs: DataFrame, lexicon: dict[str, tuple[float, int]], ordinary: frozenset[str], finish, schema: str) -> DataFrame:
     """Run ``finish(batch, features)`` for the texts (second column) of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    shared = docs.sparkSession.sparkContext.broadcast((lexicon, ordinary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(shared.value)
+        scorer = _Scorer(*shared.value)
         for part in slices(batches):
             yield finish(part, np.array([scorer.features(t or "") for t in part.column(1).to_pylist()]).reshape(-1, FEATURES))
 
@@ -213,37 +216,35 @@ def learn_lexicon(sample: DataFrame, min_share: float = 0.002, min_ratio: float
     }
 
 
-def allow_edits(sample: DataFrame, lexicon: dict[str, float], max_clean: float = 0.0005) -> dict[str, tuple[float, int]]:
-    """Give each term its edits; a term whose misspellings are words of clean texts must match exactly."""
-    terms = {term: (weight, edits_allowed(term)) for term, weight in lexicon.items()}
+def ordinary_words(sample: DataFrame, terms: dict[str, tuple[float, int]], max_clean: float = 0.0005) -> frozenset[str]:
+    """Words within a term's edits that over ``max_clean`` of the clean texts hold, as "crash" is for "trash"."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, texts = _Scorer(terms), {}
         for part in slices(batches):
             for text in part.column(0).to_pylist():
                 words = scorer.words(text or "")
-                for term in {scorer.hits[w][1] for w in scorer.hits.keys() & set(words) if scorer.hits[w][0]}:
-                    texts[term] = texts.get(term, 0) + 1
-        yield pa.RecordBatch.from_arrays([pa.array(texts.keys(), pa.string()), pa.array(texts.values(), pa.int64())], ["term", "n"])
+                for word in {w.strip(MARKS) for w in scorer.hits.keys() & set(words) if scorer.hits[w][0]}:
+                    texts[word] = texts.get(word, 0) + 1
+        yield pa.RecordBatch.from_arrays([pa.array(texts.keys(), pa.string()), pa.array(texts.values(), pa.int64())], ["word", "n"])
 
     clean = sample.where("toxic = 0").select("text")
-    confused = clean.mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    for row in confused.where(F.col("n") > max_clean * clean.count()).collect():
-        terms[row["term"]] = (lexicon[row["term"]], 0)
-    return terms
+    near = clean.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return frozenset(r["word"] for r in near.where(F.col("n") > max_clean * clean.count()).collect())
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit on rows (doc_id, text, toxic); rows whose label is neither 0 nor 1 are ignored."""
     sample = stored(labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")), "toxicity_sample")
-    lexicon = allow_edits(sample, learn_lexicon(sample))
+    lexicon = {term: (weight, edits_allowed(term)) for term, weight in learn_lexicon(sample).items()}
+    ordinary = ordinary_words(sample, lexicon)
 
     def finish(part: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([part.column(2), pa.array(x.tolist(), pa.list_(pa.float64()))], ["toxic", "x"])
 
-    rows = _per_text(sample.select("doc_id", "text", "toxic"), lexicon, finish, "toxic int, x array<double>").toPandas()
+    rows = _per_text(sample.select("doc_id", "text", "toxic"), lexicon, ordinary, finish, "toxic int, x array<double>").toPandas()
     x = np.array(rows["x"].tolist()).reshape(-1, FEATURES)
-    return ToxicityModel(lexicon, _logistic(x, rows["toxic"].to_numpy(float)))
+    return ToxicityModel(lexicon, ordinary, _logistic(x, rows["toxic"].to_numpy(float)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -263,7 +264,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         odds = np.clip(weights[0] + x @ weights[1:], -30, 30)
         return pa.RecordBatch.from_arrays([part.column(0), pa.array(1 / (1 + np.exp(-odds)))], ["doc_id", "score"])
 
-    return _per_text(docs.select("doc_id", "text"), model.lexicon, finish, "doc_id long, score double")
+    return _per_text(docs.select("doc_id", "text"), model.lexicon, model.ordinary, finish, "doc_id long, score double")
 
 
 def held_out() -> Column:
