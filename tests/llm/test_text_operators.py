@@ -219,3 +219,18 @@ def test_reparameterised_questions_are_found(spark):
         spark.createDataFrame(docs, "doc_id long, text string, coverage double"), spark.createDataFrame(items, "item_id long, text string")
     )
     assert sorted((r.doc_id, r.item_id, r.same_values) for r in found.collect()) == [(1, 10, True), (2, 10, False), (6, 12, True)]
+
+
+def test_variants_of_a_question_in_one_document_are_found(spark):
+    question = (
+        "On monday {} buys {} red apples at the market and then {} gives away {} of the green pears "
+        "before they both walk {} miles to the old school and share {} small cakes with everyone there"
+    )
+    item = question.format("Alice", 5, "Bob", 2, 7, 31)
+    one, two = question.format("Carol", 9, "Dan", 4, 8, 12), question.format("Erin", 6, "Frank", 3, 11, 40)
+    between = " and this is what comes between the two of them "
+    docs = [(1, f"{one}{between}{two}"), (2, f"{two}. {item}"), (3, ". ".join([one, two] * 3)), (4, one), (5, between * 9)]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(10, item)], "item_id long, text string")
+    )
+    assert {r.doc_id: (r.coverage, r.same_values) for r in found.collect()} == {1: (1, False), 2: (1, True), 3: (1, False), 4: (1, False)}

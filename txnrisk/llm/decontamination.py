@@ -5,6 +5,9 @@ placeholders, everything else is lower-cased without marks.  Windows of
 template words are hashed and joined with those of the benchmark.  A document
 holds a benchmark item if it covers enough of its windows and the slots agree:
 the same value in the item always stands for the same value in the document.
+A document may hold an item several times with different values, so this is
+asked of each occurrence by itself, and of the document as a whole for items
+whose parts are spread over it.
 
 Null texts count as empty.  An item shorter than a window is one window.
 """
@@ -19,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import read_table, slices, stored
@@ -160,37 +164,67 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     for n in [width, *sorted(r["_words"] for r in items.where(f"_words between 3 and {width - 1}").select("_words").distinct().collect())]:
         of_item = stored(template_windows(items.where(F.col("_words") >= n if n == width else F.col("_words") == n), "item_id", n), "benchmark_windows")
         found = stored(template_windows(docs, "doc_id", n, window_filter(of_item)), "shared_windows")
-        item = of_item.groupBy("id", "window").agg(F.min_by("slots", "place").alias("item_slots")).withColumnRenamed("id", "item_id")
-        size = of_item.groupBy("id").agg(F.count_distinct("window").alias("windows")).withColumnRenamed("id", "item_id")
-        parts.append(_matches(found, item).join(size, "item_id").where(F.col("held") >= min_coverage * F.col("windows")))
+        size = of_item.groupBy("id").agg(F.count_distinct("window").alias("windows"))
+        item = of_item.groupBy("id", "window").agg(F.min_by("slots", "place").alias("item_slots"), F.min("place").alias("item_place"))
+        parts.append(_matches(found, item.join(size, "id").withColumnRenamed("id", "item_id"), n, min_coverage))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.select("doc_id", "item_id", (F.col("held") / F.col("windows")).alias("coverage"), "same_values")
+    return out
 
 
-def _matches(found: DataFrame, item: DataFrame) -> DataFrame:
-    """Windows that a document shares with an item and whose slots agree: doc_id, item_id, held, same_values."""
-    # A document that repeats a passage holds it once for each set of values.
-    once = found.groupBy("id", "window", "slots").agg(F.min("place").alias("place")).withColumnRenamed("id", "doc_id")
-    pairs = once.join(item, "window").where(F.size("slots") == F.size("item_slots"))
+def _occurrences(pairs: DataFrame, width: int) -> DataFrame:
+    """Each shared window once for every part of the document that is judged by itself: the column ``part``.
+
+    An occurrence is made of windows whose place in the document is about as far
+    from their place in the item.  If there are several, the whole document is a part too.
+    """
+    both = W.partitionBy("doc_id", "item_id")
+    # Windows that follow each other without a gap are one passage.  A window that the item
+    # repeats is known by its first place there, so the smallest distance is the passage's.
+    passages = pairs.withColumn("passage", F.col("place") - F.dense_rank().over(both.orderBy("place"))).withColumn(
+        "distance", F.min(F.col("place") - F.col("item_place")).over(W.partitionBy("doc_id", "item_id", "passage"))
+    )
+    in_order = both.orderBy("distance", "place")
+    apart = 2 * (F.col("distance") - F.lag("distance").over(in_order)) > F.col("windows") + width - 1
+    numbered = passages.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).withColumn(
+        "occurrence", F.sum("apart").over(in_order.rowsBetween(W.unboundedPreceding, W.currentRow))
+    )
+    numbered = numbered.withColumn("several", F.max("occurrence").over(both) > 0)
+    part = F.array(F.struct(F.lit("occurrence").alias("kind"), F.col("occurrence").alias("number")))
+    whole = F.array(F.struct(F.lit("document").alias("kind"), F.lit(0).cast("long").alias("number")))
+    return numbered.withColumn("part", F.explode(F.when(F.col("several"), F.concat(part, whole)).otherwise(part)))
+
+
+def _matches(found: DataFrame, item: DataFrame, width: int, min_coverage: float) -> DataFrame:
+    """Items that a document holds enough windows of, with slots that agree: doc_id, item_id, coverage, same_values."""
+    pairs = found.withColumnRenamed("id", "doc_id").join(item, "window").where(F.size("slots") == F.size("item_slots"))
+    # Most documents share only a few windows with an item, whatever their slots.
+    shared = F.size(F.collect_set("window").over(W.partitionBy("doc_id", "item_id")))
+    pairs = pairs.withColumn("shared", shared).where(F.col("shared") >= min_coverage * F.col("windows"))
+    # A part that repeats a passage holds it once for each set of values.
+    key = ["doc_id", "item_id", "part"]
+    once = _occurrences(pairs, width).select(*key, "window", "slots", "item_slots", "windows").distinct()
     values = F.array_distinct(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")))
-    # In the whole passage, too, a value of the item stands for one value of the document.
+    # In the whole part, too, a value of the item stands for one value of the document.
     votes = (
-        pairs.select("doc_id", "item_id", F.inline(values))
-        .groupBy("doc_id", "item_id", "theirs", "ours").count()
-        .groupBy("doc_id", "item_id", "theirs").agg(F.max_by("ours", F.struct("count", "ours")).alias("ours"))
-        .groupBy("doc_id", "item_id").agg(F.map_from_entries(F.collect_list(F.struct("theirs", "ours"))).alias("reading"))
+        once.select(*key, F.inline(values))
+        .groupBy(*key, "theirs", "ours").count()
+        .groupBy(*key, "theirs").agg(F.max_by("ours", F.struct("count", "ours")).alias("ours"))
+        .groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("theirs", "ours"))).alias("reading"))
     )
     agrees = F.forall(
         F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")),
         lambda p: F.element_at("reading", p["theirs"]) == p["ours"],
     )
     return (
-        pairs.join(votes, ["doc_id", "item_id"], "left")
+        once.join(votes, key, "left")
         .where((F.size("slots") == 0) | agrees)
-        .groupBy("doc_id", "item_id")
+        .groupBy(*key, "windows")
         .agg(F.count_distinct("window").alias("held"), F.min(F.col("slots") == F.col("item_slots")).alias("same_values"))
+        .where(F.col("held") >= min_coverage * F.col("windows"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.col("held") / F.col("windows")).alias("coverage"), F.max_by("same_values", F.struct("held", "same_values")).alias("same_values"))
     )
 
 
