@@ -234,3 +234,15 @@ def test_variants_of_a_question_in_one_document_are_found(spark):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(10, item)], "item_id long, text string")
     )
     assert {r.doc_id: (r.coverage, r.same_values) for r in found.collect()} == {1: (1, False), 2: (1, True), 3: (1, False), 4: (1, False)}
+
+
+def test_a_long_passage_of_a_longer_item_is_found(spark):
+    rng = random.Random(8)
+    words = [a + b for a, b in zip(rng.choices(ENGLISH, k=200), rng.choices(GERMAN, k=200))]
+    words[60:160:20] = ["17", "23", "31", "44", "58"]
+    docs = [(1, " ".join(words[50:150])), (2, " ".join(words[50:90])), (3, " ".join(words[50:150]).replace("31", "99")), (4, " ".join(words))]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(10, " ".join(words))], "item_id long, text string")
+    )
+    got = {r.doc_id: (round(r.coverage, 3), r.same_values) for r in found.collect()}
+    assert got == {1: (round(93 / 193, 3), True), 3: (round(93 / 193, 3), False), 4: (1, True)}

@@ -7,7 +7,8 @@ holds a benchmark item if it covers enough of its windows and the slots agree:
 the same value in the item always stands for the same value in the document.
 A document may hold an item several times with different values, so this is
 asked of each occurrence by itself, and of the document as a whole for items
-whose parts are spread over it.
+whose parts are spread over it.  Of a long item, a long unbroken passage is
+enough, whatever share of the item it is.
 
 Null texts count as empty.  An item shorter than a window is one window.
 """
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 from txnrisk.llm.common import read_table, slices, stored
 
 WINDOW = 8
-#: Share of an item's windows that a document must hold.
+#: Share of an item's windows that a document must hold, unless it holds a passage of so many words.
 MIN_COVERAGE = 0.6
+MIN_PASSAGE = 50
 #: Bits of the filter that benchmark windows are looked up in; its size is fixed.
 FILTER_BITS = 1 << 24
 #: Words that a worker remembers before it starts anew.
@@ -177,7 +179,8 @@ def _occurrences(pairs: DataFrame, width: int) -> DataFrame:
     """Each shared window once for every part of the document that is judged by itself: the column ``part``.
 
     An occurrence is made of windows whose place in the document is about as far
-    from their place in the item.  If there are several, the whole document is a part too.
+    from their place in the item.  If there are several, the whole document is a part too,
+    and so is each long passage.
     """
     both = W.partitionBy("doc_id", "item_id")
     # Windows that follow each other without a gap are one passage.  A window that the item
@@ -193,7 +196,11 @@ def _occurrences(pairs: DataFrame, width: int) -> DataFrame:
     numbered = numbered.withColumn("several", F.max("occurrence").over(both) > 0)
     part = F.array(F.struct(F.lit("occurrence").alias("kind"), F.col("occurrence").alias("number")))
     whole = F.array(F.struct(F.lit("document").alias("kind"), F.lit(0).cast("long").alias("number")))
-    return numbered.withColumn("part", F.explode(F.when(F.col("several"), F.concat(part, whole)).otherwise(part)))
+    passage = F.array(F.struct(F.lit("passage").alias("kind"), F.col("passage").cast("long").alias("number")))
+    numbered = numbered.withColumn("length", F.count("*").over(W.partitionBy("doc_id", "item_id", "passage")) + width - 1)
+    none = F.filter(part, lambda p: F.lit(False))
+    parts = F.concat(part, F.when(F.col("several"), whole).otherwise(none), F.when(F.col("length") >= MIN_PASSAGE, passage).otherwise(none))
+    return numbered.withColumn("part", F.explode(parts))
 
 
 def _matches(found: DataFrame, item: DataFrame, width: int, min_coverage: float) -> DataFrame:
@@ -201,7 +208,8 @@ def _matches(found: DataFrame, item: DataFrame, width: int, min_coverage: float)
     pairs = found.withColumnRenamed("id", "doc_id").join(item, "window").where(F.size("slots") == F.size("item_slots"))
     # Most documents share only a few windows with an item, whatever their slots.
     shared = F.size(F.collect_set("window").over(W.partitionBy("doc_id", "item_id")))
-    pairs = pairs.withColumn("shared", shared).where(F.col("shared") >= min_coverage * F.col("windows"))
+    least = F.least(min_coverage * F.col("windows"), F.lit(MIN_PASSAGE - width + 1))
+    pairs = pairs.withColumn("shared", shared).where(F.col("shared") >= least)
     # A part that repeats a passage holds it once for each set of values.
     key = ["doc_id", "item_id", "part"]
     once = _occurrences(pairs, width).select(*key, "window", "slots", "item_slots", "windows").distinct()
@@ -222,7 +230,7 @@ def _matches(found: DataFrame, item: DataFrame, width: int, min_coverage: float)
         .where((F.size("slots") == 0) | agrees)
         .groupBy(*key, "windows")
         .agg(F.count_distinct("window").alias("held"), F.min(F.col("slots") == F.col("item_slots")).alias("same_values"))
-        .where(F.col("held") >= min_coverage * F.col("windows"))
+        .where((F.col("held") >= min_coverage * F.col("windows")) | ((F.col("part.kind") == "passage") & (F.col("held") >= MIN_PASSAGE - width + 1)))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.col("held") / F.col("windows")).alias("coverage"), F.max_by("same_values", F.struct("held", "same_values")).alias("same_values"))
     )
