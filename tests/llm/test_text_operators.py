@@ -162,7 +162,9 @@ def _plain_tree(texts):
     return {context: smooth[context] for context in stays}
 
 
-def test_suffix_tree_is_a_distribution_and_learns(spark):
+@pytest.mark.parametrize("frequent", [0, 40, suffix_tree.FREQUENT])
+def test_suffix_tree_is_a_distribution_and_learns(spark, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
     rng = random.Random(4)
     rows = [(i, _text(rng, ENGLISH).title(), i < 50) for i in range(60)]
     rows += [(100, None, False), (101, "", False), (102, "zebra ü", False), (103, " The\tof ", False), (104, rows[55][1][::-1], False)]
@@ -170,7 +172,7 @@ def test_suffix_tree_is_a_distribution_and_learns(spark):
     tree = _plain_tree([text for _, text, learn in rows if learn])
     assert max(map(len, tree)) == 5 and all(abs(follow.sum() - 1) < 1e-9 for follow in tree.values())
     for parts in (1, 7):
-        got = {r.doc_id: r.score for r in suffix_tree.tree_scores(docs.repartition(parts)).collect()}
+        got = {r.doc_id: r.score for r in suffix_tree.text_scores(docs.repartition(parts)).collect()}
         assert len(got) == len(rows)
         for doc_id, text, _ in rows:
             data = b"\n" * 5 + b"".join(w + b" " for w in (text or "").encode().lower().split()) + b"\n"
@@ -184,10 +186,21 @@ def test_suffix_tree_keeps_contexts_that_are_rare_in_a_large_corpus(spark):
     rng = random.Random(5)
     common = [" ".join(rng.choices(ENGLISH, k=200_000)) for _ in range(24)]
     rows = [(i, text, True) for i, text in enumerate(common)] + [(50, "qzxjvk " * 30, True), (60, "qzxjvk", False), (61, "qzxjvq", False)]
-    got = {r.doc_id: r.score for r in suffix_tree.tree_scores(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    got = {r.doc_id: r.score for r in suffix_tree.text_scores(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
     assert got[60] > -6 and got[61] < got[60] - 1
 
 
+def test_likelihoods_of_repeated_missing_and_no_documents(spark, table_dir):
+    rows = [(1, "one two"), (1, "three"), (1, "one two"), (None, "one two"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{table_dir}/documents.parquet")
+    got = suffix_tree.document_likelihoods(spark, table_dir).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 1), (0, 3), (1, 2), (1, 3), (1, 3)]
+    assert len({r.score for r in got}) == 3
+    docs.limit(0).write.parquet(f"{table_dir}/none/documents.parquet")
+    assert suffix_tree.document_likelihoods(spark, f"{table_dir}/none").collect() == []
+
+
 def test_word_scores_equal_their_formula(spark):
     rows = [(1, "The cat the DOG", True), (2, "a cat\n\nÉ", True), (3, "the É é bird", False), (4, None, False), (5, "", True)]
 
@@ -196,7 +209,7 @@ def test_word_scores_equal_their_formula(spark):
 
     count = Counter(t for _, text, learn in rows if learn for t in tokens(text))
     total = sum(count.values())
-    got = suffix_tree.word_scores(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()
+    got = suffix_tree.text_scores(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()
     assert len(got) == 5
     for r in got:
         words = tokens(rows[r.doc_id - 1][1])

@@ -6,13 +6,15 @@ test, from what follows its shorter suffix; so the tree grows with the corpus.
 Next-byte distributions are smoothed with those of the shorter suffix.  A text
 is scored by the longest context that the tree holds at each byte.
 
-The tree is never in one place.  Contexts that share their nearest bytes are in
-one of many parts, and each part is counted, pruned and used for scores by
-itself.  Only the contexts of up to two bytes, whose number is limited, are
-known to all parts; these always stay.
+Texts are read twice and never shuffled.  The first pass counts every context with
+the byte after it, over the whole corpus; contexts that share their nearest bytes
+are then judged together, in as many parts as their number asks for.  The second
+pass adds up each text's log probabilities.  The most frequent contexts, a
+fixed number, are known to every task.  Only places in a text with rarer ones
+are looked up in the rest of the tree, by a join.
 
 Next to the tree's score stands a baseline: the smoothed frequencies of whole
-words, counted over the entire training corpus.
+words, counted and looked up in the same way.
 
 A text is its words, lower-cased in ASCII and parted by single spaces, and one
 end.  Null texts count as empty: they are just the end.
@@ -34,15 +36,19 @@ from txnrisk.llm.common import fold, read_table, slices, stored
 DEPTH = 5
 #: Length of the longest contexts that all parts of the tree know.
 ROOT = 2
-#: The tree has 2 ** PARTS_BITS parts, by a hash of the ROOT + 1 nearest bytes.
-PARTS_BITS = 11
+#: Contexts with their next bytes that are judged together, on average.  Those with the same ROOT + 1 nearest bytes stay together.
+PART_SIZE = 100_000
+#: The most frequent contexts and words, so many at most, are sent to every task (32 MB).
+FREQUENT = 1 << 21
 #: Fewest occurrences of a context, whatever the size of the corpus.
 MIN_COUNT = 5
 #: Smallest information gain of a context over its suffix, in nats for each time it occurs, and in total.
 MIN_GAIN, MIN_TOTAL_GAIN = 0.005, 20.0
 END = b"\n"
-#: Text of one chunk of the counts.
-CHUNK_BYTES = 10 << 20
+#: Text that is counted or scored at a time.
+CHUNK_BYTES = 6 << 20
+#: Counts that a task gathers before it passes them on.
+GATHERED = 2_000_000
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -59,7 +65,7 @@ def _bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def _codes(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Code of each scored byte: its context from the nearest byte to the furthest, then the byte itself.
 
-    Shorter contexts are prefixes.  Above the code stands the part of the tree that holds it.
+    Shorter contexts are prefixes.
     """
     code = data.astype(np.uint64)
     for back in range(1, DEPTH + 1):
@@ -67,9 +73,7 @@ def _codes(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
     scored = np.zeros(len(data) + 1, np.int8)
     np.add.at(scored, first, 1)
     np.add.at(scored, stop, -1)
-    code = code[np.cumsum(scored[:-1]) > 0]
-    part = ((code >> np.uint64(8 * (DEPTH - ROOT))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PARTS_BITS)
-    return part << np.uint64(8 * (DEPTH + 1)) | code
+    return code[np.cumsum(scored[:-1]) > 0]
 
 
 def _root_codes(code: np.ndarray) -> np.ndarray:
@@ -122,155 +126,152 @@ def tree_probabilities(code: np.ndarray, n: np.ndarray, root: np.ndarray) -> np.
     return out
 
 
-def tree_scores(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id and score, the log10 probability of the text by a tree learned from the rows marked ``learn``."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, part in enumerate(slices(batches, limit=CHUNK_BYTES)):
-            data, first, stop = _bytes(part.column(1).to_pylist())
-            row = [(TaskContext.get().partitionId() << 32) + i, part.column(0).to_pylist(), part.column(2).to_pylist(), stop - first, data.tobytes()]
-            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["chunk", "doc_ids", "learn", "sizes", "data"])
-
-    def read(sizes: np.ndarray, data: bytes) -> np.ndarray:
-        stop = np.cumsum(sizes + DEPTH)
-        return _codes(np.frombuffer(data, np.uint8), stop - sizes, stop)
-
-    def counted(code: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Different codes, and how often each occurs where ``learn`` is set."""
-        different, n = np.unique(code, return_counts=True)
-        other, less = np.unique(code[~learn], return_counts=True)
-        n[np.searchsorted(different, other)] -= less
-        return different, n
-
-    def count(batches: Iterator[pa.RecordBatch], root: bool) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            for chunk, learn, sizes, data in zip(*part.columns):
-                sizes = sizes.values.to_numpy()
-                code, learn = read(sizes, data.as_py()), np.repeat(learn.values.to_numpy(zero_copy_only=False), sizes)
-                if root:
-                    code, n = counted(_root_codes(code), learn)
-                    yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
-                    continue
-                code, n = counted(code, learn)
-                part_of = (code >> np.uint64(8 * (DEPTH + 1))).astype(np.int32)
-                start = np.flatnonzero(np.diff(part_of, prepend=-1))
-                ends = pa.array(np.append(start, len(code)), pa.int32())
-                lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (code.view(np.int64), n.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([pa.array(part_of[start]), pa.repeat(chunk, len(start)), *lists], ["part", "chunk", "codes", "counts"])
-
-    chunks = stored(docs.select("doc_id", "text", "learn").mapInArrow(gather, "chunk long, doc_ids array<long>, learn array<boolean>, sizes array<long>, data binary"), "text_chunks")
-    texts = chunks.select("chunk", "learn", "sizes", "data")
-    # At most 256 bytes after each of 256 ** ROOT contexts, whatever the size of the corpus.
-    short = texts.mapInArrow(lambda b: count(b, True), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toArrow()
-    root_code = short["code"].to_numpy().astype(np.uint64)
-    root = docs.sparkSession.sparkContext.broadcast((root_code, root_probabilities(root_code, short["n"].to_numpy())))
+def _word_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all texts' words in a row, an end behind each text, and the number of each text's words."""
+    index: dict[bytes, int] = {}
+    tokens, sizes = [], []
+    for text in texts:
+        words = [*_words(text), END]
+        new = set(words).difference(index)
+        index.update(zip(new, range(len(index), len(index) + len(new))))
+        tokens.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
+        sizes.append(len(words))
+    return pd.util.hash_array(np.array(list(index), dtype=object), categorize=False)[np.concatenate(tokens)], np.array(sizes)
 
-    def judge(rows: pa.Table) -> pa.Table:
-        codes, counts = rows["codes"].combine_chunks(), rows["counts"].combine_chunks()
-        code, at = np.unique(codes.flatten().to_numpy().view(np.uint64), return_inverse=True)
-        known, probability = root.value
-        shorter = probability[np.searchsorted(known, _root_codes(code))]
-        found = np.log10(tree_probabilities(code, np.bincount(at, counts.flatten().to_numpy()), shorter)).astype(np.float32)
-        ends = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())])
-        return pa.table({"part": rows["part"], "chunk": rows["chunk"], "found": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[at]))})
-
-    def score(found: pa.Table, chunk: pa.Table) -> pa.Table:
-        sizes = chunk["sizes"].combine_chunks().flatten().to_numpy()
-        _, at = np.unique(read(sizes, chunk["data"][0].as_py()), return_inverse=True)
-        by_code = found.sort_by("part")["found"].combine_chunks().flatten().to_numpy()
-        start = np.cumsum(sizes) - sizes
-        return pa.table({"doc_id": chunk["doc_ids"].combine_chunks().flatten(), "score": np.add.reduceat(by_code[at].astype(float), start)})
-
-    parts = texts.mapInArrow(lambda b: count(b, False), "part int, chunk long, codes array<long>, counts array<int>")
-    judged = parts.groupBy("part").applyInArrow(judge, "part int, chunk long, found array<float>")
-    return (
-        judged.groupBy("chunk").cogroup(chunks.select(F.col("chunk").alias("of"), "doc_ids", "sizes", "data").groupBy("of"))
-        .applyInArrow(score, "doc_id long, score double")
-    )
 
+def _keys(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """What is looked up for each text: the contexts with their next bytes, and the words; both with their number in each text."""
+    data, first, stop = _bytes(texts)
+    return [(_codes(data, first, stop), stop - first), _word_codes(texts)]
 
-_CHUNK = "chunk long, words array<long>, counts array<long>, doc_ids array<long>, sizes array<long>, tokens binary"
 
+def _summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different codes and their total counts."""
+    order = np.argsort(code)
+    code, n = code[order], n[order]
+    start = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[: len(code)])
+    return code[start], np.add.reduceat(n, start) if len(code) else n
 
-def word_chunks(docs: DataFrame) -> DataFrame:
-    """Runs of texts as numbers of words, with the chunk's different words (64-bit hashes) and their training counts.
 
-    ``docs`` has columns doc_id, text and learn.  Only a word's first occurrence
-    in a chunk takes part in later shuffles.
-    """
+def count_keys(docs: DataFrame) -> DataFrame:
+    """Occurrences n of each context code and word in the rows marked ``learn``: is_word, code, n.  Others are there with n = 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, part in enumerate(slices(batches, limit=CHUNK_BYTES)):
-            index: dict[bytes, int] = {END: 0}
-            tokens, sizes = [], []
-            for text in part.column(1).to_pylist():
-                words = _words(text)
-                words.append(END)
-                new = set(words).difference(index)
-                index.update(zip(new, range(len(index), len(index) + len(new))))
-                tokens.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
-                sizes.append(len(words))
-            learn = np.repeat(part.column(2).to_numpy(zero_copy_only=False).astype(bool), sizes)
-            tokens = np.concatenate(tokens)
-            counts = np.bincount(tokens[learn], minlength=len(index))
-            hashed = pd.util.hash_array(np.array(list(index), dtype=object), categorize=False).view(np.int64)
-            row = [(TaskContext.get().partitionId() << 32) + i, hashed, counts, part.column(0).to_pylist(), sizes, tokens.tobytes()]
-            types = [pa.int64(), *[pa.list_(pa.int64())] * 4, pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["chunk", "words", "counts", "doc_ids", "sizes", "tokens"])
-
-    return docs.select("doc_id", "text", "learn").mapInArrow(run, _CHUNK)
-
-
-def word_scores(docs: DataFrame) -> DataFrame:
-    """Baseline of each text from word frequencies: doc_id, n_tokens, n_known, train_tokens, base_score."""
-    chunks = stored(word_chunks(docs), "word_chunks")
-
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            for chunk, words, counts in zip(*part.columns):
-                n = len(words)
-                columns = [pa.repeat(chunk, n), pa.array(np.arange(n)), words.values, counts.values]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk", "place", "word", "n"])
-
-    uses = chunks.select("chunk", "words", "counts").mapInArrow(unfold, "chunk long, place long, word long, n long")
-    known = stored(uses.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")), "word_counts")
-    total, different = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    def score(counts: pa.Table, chunk: pa.Table) -> pa.Table:
-        tokens = np.frombuffer(chunk["tokens"][0].as_py(), np.int32)
-        count = np.zeros(tokens.max() + 1)
-        count[counts["place"].to_numpy()] = counts["count"].to_numpy()
-        start = np.concatenate([[0], np.cumsum(chunk["sizes"].combine_chunks().flatten().to_numpy())])[:-1]
-        share = np.log10((count + 0.5) / (total + 0.5 * (different + 1)))
-        sizes = chunk["sizes"].combine_chunks().flatten()
-        return pa.table(
-            {
-                "doc_id": chunk["doc_ids"].combine_chunks().flatten(),
-                "n_tokens": sizes,
-                "n_known": np.add.reduceat((count > 0)[tokens].astype(np.int64), start),
-                "train_tokens": np.full(len(sizes), total, np.int64),
-                "base_score": np.add.reduceat(share[tokens], start),
-            }
-        )
-
-    back = uses.select("chunk", "place", "word").join(known, "word").select("chunk", "place", "count")
-    return (
-        back.groupBy("chunk").cogroup(chunks.select(F.col("chunk").alias("of"), "doc_ids", "sizes", "tokens").groupBy("of"))
-        .applyInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double")
-    )
+        gathered = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
+        for part in slices(batches, limit=CHUNK_BYTES):
+            learn = part.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            for kind, (code, sizes) in enumerate(_keys(part.column(0).to_pylist())):
+                learned = np.repeat(learn, sizes)
+                known, n = np.unique(code[learned], return_counts=True)
+                other = np.setdiff1d(code[~learned], known)
+                code, n = np.concatenate([known, other, gathered[kind][0]]), np.concatenate([n, np.zeros(len(other), np.int64), gathered[kind][1]])
+                gathered[kind] = _summed(code, n)
+                if len(gathered[kind][0]) > GATHERED:
+                    yield from rows(kind, *gathered[kind])
+                    gathered[kind] = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        for kind in (0, 1):
+            yield from rows(kind, *gathered[kind])
+
+    def rows(kind: int, code: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(code), 100_000):
+            some = code[i : i + 100_000].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), kind > 0)), pa.array(some), pa.array(n[i : i + 100_000])], ["is_word", "code", "n"])
+
+    return docs.select("text", "learn").mapInArrow(run, "is_word boolean, code long, n long").groupBy("is_word", "code").agg(F.sum("n").alias("n"))
+
+
+def tree_values(counts: DataFrame) -> DataFrame:
+    """Log10 probability of every context's next byte by the tree that the counts give: code, n, value."""
+    next_byte = F.col("code").bitwiseAND(F.lit(255))
+    nearest = F.shiftright("code", 8 * (DEPTH + 1 - ROOT))
+    # At most 256 bytes after each of 256 ** ROOT contexts, whatever the size of the corpus.
+    short = counts.groupBy((nearest * 256 + next_byte).alias("code")).agg(F.sum("n").alias("n")).orderBy("code").toArrow()
+    known = short["code"].to_numpy().astype(np.uint64)
+    root = counts.sparkSession.sparkContext.broadcast((known, root_probabilities(known, short["n"].to_numpy())))
+
+    def judge(rows: pa.Table) -> pa.Table:
+        code, n = rows["code"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+        known, probability = root.value
+        found = tree_probabilities(code, n, probability[np.searchsorted(known, _root_codes(code))])
+        return pa.table({"code": rows["code"], "n": rows["n"], "value": np.log10(found)})
 
+    parts = 8 + counts.count() // PART_SIZE
+    part = F.pmod(F.xxhash64(F.shiftright("code", 8 * (DEPTH - ROOT))), F.lit(parts))
+    return counts.select("code", "n", part.alias("part")).groupBy("part").applyInArrow(judge, "code long, n long, value double")
 
-def held_out():
-    """Rows that the model does not learn from: a fifth, by a hash of the id."""
-    return fold("doc_id", 5) == 1
 
+def text_scores(docs: DataFrame) -> DataFrame:
+    """Score each row of ``docs`` (doc_id, text, learn) by a model of the rows marked ``learn``.
 
-def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by the suffix tree and by word frequencies, learned from four fifths of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("learn", F.coalesce(~held_out(), F.lit(False)))
-    scores = tree_scores(docs).dropDuplicates(["doc_id"])
-    base = word_scores(docs)
-    return base.join(scores, "doc_id").select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    Returns doc_id, learn, n_tokens, n_known, train_tokens, base_score (by word frequencies) and
+    score (by the tree), both log10 probabilities of the text.  Rows with equal or missing ids stay apart.
+    """
+    counts = stored(count_keys(docs), "context_counts")
+    words = counts.where("is_word").drop("is_word")
+    total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    share = F.log10((F.col("n") + 0.5) / F.lit(total + 0.5 * (different + 1)))
+    values = tree_values(counts.where("not is_word").drop("is_word")).select(F.lit(False).alias("is_word"), "code", "n", "value")
+    values = stored(values.unionAll(words.select(F.lit(True), "code", "n", share)), "context_values")
+
+    # The frequent ones are those above the lowest power of two that leaves few enough.
+    size = F.floor(F.log2(F.col("n") + 1)).cast("int")
+    sizes = {r["size"]: r["count"] for r in values.groupBy(size.alias("size")).count().collect()}
+    least = next(s for s in range(65) if sum(n for k, n in sizes.items() if k >= s) <= FREQUENT)
+    frequent = []
+    for is_word in (False, True):
+        found = values.where((size >= least) & (F.col("is_word") == is_word)).select("code", "n", "value").toArrow()
+        code = found["code"].to_numpy().view(np.uint64)
+        order = np.argsort(code)
+        frequent.append((code[order], found["value"].to_numpy()[order], found["n"].to_numpy()[order] > 0))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for part in slices(batches, limit=CHUNK_BYTES):
+            columns = [pa.array(np.arange(row, row + part.num_rows)), part.column(0), part.column(2)]
+            row += part.num_rows
+            for (code, sizes), (known, value, seen) in zip(_keys(part.column(1).to_pylist()), frequent.value):
+                start = np.cumsum(sizes) - sizes
+                once, at = np.unique(code, return_inverse=True)
+                place = np.minimum(np.searchsorted(known, once), max(0, len(known) - 1))
+                found = known[place] == once if len(known) else np.zeros(len(once), bool)
+                each = np.zeros((2, len(once)))
+                each[:, found] = value[place[found]], seen[place[found]]
+                rare = ~found[at]
+                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, start, dtype=np.int64))])
+                columns += [
+                    pa.array(sizes.astype(np.int64)), *[pa.array(np.add.reduceat(e[at], start)) for e in each],
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(code[rare].view(np.int64))),
+                ]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    kinds = {False: "tree", True: "word"}
+    fields = {f"{kind}_{field}": t for kind in kinds.values() for field, t in (("n", "long"), ("value", "double"), ("seen", "double"), ("rare", "array<long>"))}
+    names = ["row", "doc_id", "learn", *fields]
+    schema = ", ".join(["row long, doc_id long, learn boolean", *[f"{f} {t}" for f, t in fields.items()]])
+    scored = stored(docs.select("doc_id", "text", "learn").mapInArrow(score, schema), "text_scores")
+
+    rare = [scored.select("row", F.lit(is_word).alias("is_word"), F.explode(f"{kind}_rare").alias("code")) for is_word, kind in kinds.items()]
+    looked_up = rare[0].unionAll(rare[1]).join(values.where(size < least), ["is_word", "code"])
+    more = looked_up.groupBy("row").agg(
+        *[F.sum(F.when(F.col("is_word") == is_word, F.col("value"))).alias(f"{kind}_more") for is_word, kind in kinds.items()],
+        F.count_if(F.col("is_word") & (F.col("n") > 0)).alias("seen_more"),
     )
+    zero = F.lit(0)
+    return scored.drop("tree_rare", "word_rare").join(more, "row", "left").select(
+        "doc_id", "learn", F.col("word_n").alias("n_tokens"),
+        (F.col("word_seen") + F.coalesce("seen_more", zero)).cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("word_value") + F.coalesce("word_more", zero)).alias("base_score"),
+        (F.col("tree_value") + F.coalesce("tree_more", zero)).alias("score"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the suffix tree and by word frequencies, learned from four fifths of them.
+
+    Documents without an id are scored but not learned from.
+    """
+    learn = F.coalesce(fold("doc_id", 5) != 1, F.lit(False))
+    found = text_scores(read_table(spark, data_dir, "documents").select("doc_id", "text", learn.alias("learn")))
+    return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
