@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("card_txns", "txn_scores", "model_runs")
+TABLES = ("card_txns", "txn_scores", "txn_merchants", "model_runs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

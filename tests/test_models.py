@@ -120,7 +120,7 @@ def test_benchmark_job_writes_everything_and_reuses_clean_table(spark, sf001, tm
     assert set(data["models"]) == {"logistic", "random_forest", "gbt"} and data["random_forest_cv_auc"] > 0
     log = spark.read.parquet(os.path.join(root, "run_log"))
     assert log.count() == 2 * 3 * 8
-    assert len(glob.glob(os.path.join(root, "models", "gbt", "*", "_COMPLETE"))) == 2
+    assert len(glob.glob(os.path.join(root, "models", "*", "gbt", "*", "_COMPLETE"))) == 2
 
 
 def test_training_on_a_frame_with_other_names(spark, sf0001):

@@ -1,4 +1,4 @@
-"""Declared schemas of the three raw tables.
+"""Declared schemas of the raw tables.
 
 Reading with a declared schema skips a type-inference pass and pins the
 types every downstream operator relies on.
@@ -33,6 +33,14 @@ TXN_SCORES = T.StructType(
     ]
 )
 
+TXN_MERCHANTS = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType(), False),
+        T.StructField("merchant_id", T.LongType(), True),
+        T.StructField("card_present", T.BooleanType(), True),
+    ]
+)
+
 MODEL_RUNS = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),

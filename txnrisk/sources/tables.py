@@ -29,14 +29,20 @@ def read_txn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TXN_SCORES).parquet(table_path(data_dir, "txn_scores"))
 
 
+def read_txn_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.TXN_MERCHANTS).parquet(table_path(data_dir, "txn_merchants"))
+
+
 def read_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.MODEL_RUNS).parquet(table_path(data_dir, "model_runs"))
 
 
 # CSV options that make a write/read round trip exact: text keeps its
 # surrounding spaces and line breaks, and times keep their microseconds.
+# A quote within quoted text is doubled, as most tools write it.
 CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
