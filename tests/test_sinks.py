@@ -53,3 +53,22 @@ def test_csv_round_trip_with_declared_schema(spark, sf0001):
     back = read_csv_transactions(spark, path)
     assert back.schema == raw.schema
     assert raw.exceptAll(back).count() == 0 and back.exceptAll(raw).count() == 0
+
+
+def test_csv_of_another_tool(spark, tmp_path):
+    """Made-up export with doubled quotes, line breaks, backslashes and its own order of columns."""
+    import csv
+
+    from txnrisk.plans.features import build_feature_table
+    from txnrisk.sources.tables import read_csv_transactions
+
+    places = ['Bar "Zum Eck", Ulm', "two\nlines", "back\\slash\\", "Ærø, \\\"x\"", None]
+    path = tmp_path / "export.csv"
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        out = csv.writer(f)
+        out.writerow(["location", "is_fraud", "note", "transaction_id", "user_id", "timestamp", "amount", "merchant_category", "device_type"])
+        out.writerows([place, i % 2, "ignored", i, 5, "2024-03-01 10:00:00", 2.5, "grocery", "web"] for i, place in enumerate(places))
+    rows = sorted(read_csv_transactions(spark, str(path)).collect())
+    assert [r["location"] for r in rows] == places and [r["is_fraud"] for r in rows] == [0, 1, 0, 1, 0]
+    table = build_feature_table(spark, str(path)).collect()
+    assert sorted(r["location_index"] for r in table) == [0, 1, 2, 3, 4]
