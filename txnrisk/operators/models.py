@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ class PreparedData:
         self.test.unpersist()
 
 
-def _stable(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stable(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fixed partitioning and row order, so tree sampling is repeatable for a seed."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
@@ -95,8 +95,13 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
     ``ratio=None`` the training side is not oversampled (each row once).
     """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    train = sampling.train_rows(rows)
-    test = sampling.test_rows(rows)
+    prep = prepare_sides(sampling.train_rows(rows), sampling.test_rows(rows), ratio)
+    rows.unpersist()
+    return prep
+
+
+def prepare_sides(train: DataFrame, test: DataFrame, ratio: float | None = 0.3) -> PreparedData:
+    """Fit the encoding on training rows, oversample training fraud, and encode both sides."""
     mapping = fx.fit_category_index(train).persist()
     indexers = fx.indexers_from_mapping(mapping)
     max_bins = fx.max_bins_for_indexers(indexers)
@@ -109,20 +114,41 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
         balanced = train.withColumn("copy_no", F.lit(1))
     enc_train = with_label(fx.apply_indexers(balanced, indexers))
     enc_test = with_label(fx.apply_indexers(test, indexers))
-    spark = rows.sparkSession
+    spark = train.sparkSession
     # Every fit re-reads these tables: write them to shared storage so a lost
     # executor costs a re-read, not a recomputation from the raw feed.
     train_path = sinks.write_parquet_version(enc_train, spark, "training", "prepared_train")
     test_path = sinks.write_parquet_version(enc_test, spark, "training", "prepared_test")
-    rows.unpersist()
     # Partitioned after the read, which groups files by size and core count.
-    enc_train = _stable(spark.read.parquet(train_path), ["transaction_id", "copy_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+    enc_train = stable(spark.read.parquet(train_path), ["transaction_id", "copy_no"]).persist(StorageLevel.MEMORY_AND_DISK)
     enc_test = spark.read.parquet(test_path).persist(StorageLevel.MEMORY_AND_DISK)
     enc_train.count()
     enc_test.count()
     return PreparedData(enc_train, enc_test, indexers, mapping, max_bins, plan)
 
 
+def filled_features(train: DataFrame, columns: Sequence[str], output: str = "features") -> PipelineModel:
+    """Stages that make a vector of any numeric columns, with the training mean where a value is missing or NaN.
+
+    The means are part of the stages and saved with them.  A column without any value is 0.
+    """
+    quoted = {c: f"`{c.replace('`', '``')}`" for c in columns}
+    known = {c: F.when(~F.isnan(F.col(q).cast("double")), F.col(q).cast("double")) for c, q in quoted.items()}
+    means = train.agg(*[F.coalesce(F.avg(known[c]), F.lit(0.0)).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    filled = [
+        f"CASE WHEN {q} IS NULL OR isnan(CAST({q} AS DOUBLE)) THEN CAST('{means[i]!r}' AS DOUBLE) ELSE CAST({q} AS DOUBLE) END AS _feature_{i}"
+        for i, q in enumerate(quoted.values())
+    ]
+    names = [f"_feature_{i}" for i in range(len(columns))]
+    return PipelineModel(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
+            VectorAssembler(inputCols=names, outputCol=output),
+            SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(names)}) FROM __THIS__"),
+        ]
+    )
+
+
 def fit_encoded(classifier, train: DataFrame):
     """Fit only the classifier on encoded rows (no encoding stages)."""
     return classifier.fit(fx.assembler().transform(train))

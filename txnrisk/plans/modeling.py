@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def model_metrics(scored: DataFrame, by=("model",)) -> DataFrame:
     return ev.with_ratios(counts.join(auc, on=by, how="left")).select(*by, *METRICS)
 
 
-def _log_runs(spark: SparkSession, metrics: DataFrame, experiment: str = EXPERIMENT) -> None:
+def log_runs(spark: SparkSession, metrics: DataFrame, experiment: str = EXPERIMENT) -> None:
     """Append one run-log entry (eight metric rows) per model row of ``metrics``."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     with_ids = metrics.withColumn("run_id", F.concat(F.lit("run-" + uuid.uuid4().hex[:8] + "-"), F.col("model")))
@@ -69,7 +71,7 @@ def _log_runs(spark: SparkSession, metrics: DataFrame, experiment: str = EXPERIM
     sinks.append_run_log(entries, spark)
 
 
-def _save(spark: SparkSession, data_dir: str, model: PipelineModel, model_type: str) -> str:
+def save_model(spark: SparkSession, data_dir: str, model: PipelineModel, model_type: str) -> str:
     path = sinks.new_version_path(spark, "models", source_id(data_dir), model_type)
     model.write().save(path)
     sinks.mark_complete(spark, path)
@@ -117,6 +119,33 @@ def train_on_rows(
     return TrainedModel(mx.encoded_pipeline(prep.indexers, model), metrics, scores)
 
 
+def train_on_features(
+    table: DataFrame, model_type: str, id_column: str, label_column: str, feature_columns: Sequence[str]
+) -> TrainedModel:
+    """Fit and test one model type on any numeric columns of any table.
+
+    ``table`` holds one row per id, with a 0/1 label.  Missing values are filled with the
+    mean of the training side, so no row is dropped.  Split and oversampling are those of the training jobs.
+    """
+    classifier = mx.estimator(model_type)
+    spark = table.sparkSession
+    features = {f"feature_{i}": F.col(f"`{c.replace('`', '``')}`") for i, c in enumerate(feature_columns)}
+    rows = table.select(F.col(id_column).alias("transaction_id"), F.col(label_column).cast("int").alias("is_fraud"), *[c.alias(n) for n, c in features.items()])
+    rows = spark.read.parquet(sinks.write_parquet_version(rows.where("is_fraud in (0, 1)"), spark, "training", "features"))
+    train = sampling.train_rows(rows)
+    n0, n1 = sampling.class_sizes(train)
+    encoding = mx.filled_features(train, list(features))
+    balanced = sampling.oversample(train, sampling.plan_oversampling(n0, n1))
+    encoded = encoding.transform(mx.with_label(balanced)).select("transaction_id", "copy_no", "label", "features")
+    encoded = mx.stable(encoded, ["transaction_id", "copy_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = PipelineModel(stages=[*encoding.stages, classifier.fit(encoded)])
+    encoded.unpersist()
+    scores = _write_scores(spark, mx.score(fitted, sampling.test_rows(rows)), "scores", model_type)
+    # The saved stages take the caller's columns.
+    named = SQLTransformer(statement=f"SELECT *, {', '.join(f'`{c}` AS feature_{i}' for i, c in enumerate(x.replace('`', '``') for x in feature_columns))} FROM __THIS__")
+    return TrainedModel(PipelineModel(stages=[named, *fitted.stages]), model_metrics(scores.withColumn("model", F.lit(model_type))), scores)
+
+
 def _write_scores(spark, scored: DataFrame, *name: str) -> DataFrame:
     path = sinks.write_parquet_version(scored.select(*SCORE_COLUMNS), spark, *name)
     return spark.read.parquet(path)
@@ -133,8 +162,8 @@ def train_evaluate(spark: SparkSession, data_dir: str, model_type: str, experime
     prep = _prepared(spark, data_dir)
     model, scored = _fit_and_score(prep, model_type)
     out = _write_scores(spark, scored, "scores", model_type)
-    _save(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), model_type)
-    _log_runs(spark, model_metrics(out.withColumn("model", F.lit(model_type))), experiment)
+    save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), model_type)
+    log_runs(spark, model_metrics(out.withColumn("model", F.lit(model_type))), experiment)
     prep.release()
     return out
 
@@ -171,7 +200,7 @@ def save_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted model with its encoding on the rebalanced training side and save it."""
     prep = _prepared(spark, data_dir)
     model = mx.fit_encoded(mx.estimator("gbt", max_bins=prep.max_bins), prep.train)
-    path = _save(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), "gbt")
+    path = save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), "gbt")
     counts = prep.train.agg(F.count(F.lit(1)).alias("training_rows"), F.count_if(F.col("label") == 1).alias("training_positives"))
     out = counts.select(F.lit("gbt").alias("model_type"), F.lit(path).alias("model_path"), "training_rows", "training_positives")
     out = out.persist()
@@ -222,7 +251,7 @@ def class_weighted_logistic(spark: SparkSession, data_dir: str, experiment: str
     lr = mx.estimator("logistic", weightCol="weight")
     m = mx.fit_encoded(lr, weighted)
     out = _write_scores(spark, mx.score(m, prep.test), "scores", "class_weighted_logistic")
-    _log_runs(spark, model_metrics(out.withColumn("model", F.lit("logistic"))), experiment)
+    log_runs(spark, model_metrics(out.withColumn("model", F.lit("logistic"))), experiment)
     prep.release()
     return out
 
@@ -279,7 +308,7 @@ def tune_random_forest(spark: SparkSession, data_dir: str, parallelism: int = 4)
     """3-fold grid search of the forest; refits the winner and reports fold-mean and hold-out AUC."""
     prep = _prepared(spark, data_dir)
     table, model, cv_auc, holdout, _ = _tune(spark, prep, parallelism)
-    _save(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), "random_forest_tuned")
+    save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), "random_forest_tuned")
     doc = spark.createDataFrame(
         [(cv_auc, holdout)], "random_forest_cv_auc double, random_forest_holdout_auc double"
     )
@@ -356,9 +385,9 @@ def fraud_model_benchmark(
     t = ev.check_threshold_listed(ev.DEFAULT_THRESHOLDS, 0.30)
     matrix = ev.confusion_matrix(gbt, [], ev.threshold_flag(t))
     sinks.write_csv_version(matrix, spark, "benchmark", "gbt_confusion_matrix_030", single_file=True)
-    _log_runs(spark, metrics, experiment)
+    log_runs(spark, metrics, experiment)
     for model_type, m in zip(mx.MODEL_TYPES, fitted):
-        _save(spark, data_dir, mx.encoded_pipeline(prep.indexers, m), model_type)
+        save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, m), model_type)
     result = metrics.collect()
     schema = metrics.schema
     scored.unpersist()
@@ -377,7 +406,7 @@ def benchmark_rebalance_before_split(
     n0, n1 = sampling.class_sizes(rows)
     over = sampling.oversample(rows, sampling.plan_oversampling(n0, n1, 0.3))
     enc = mx.with_label(fx.apply_indexers(over, indexers)).withColumn("_test", sampling.copy_is_test())
-    train = mx._stable(enc.where(~F.col("_test")), ["transaction_id", "copy_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+    train = mx.stable(enc.where(~F.col("_test")), ["transaction_id", "copy_no"]).persist(StorageLevel.MEMORY_AND_DISK)
     test = enc.where(F.col("_test")).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit_one(model_type):
@@ -392,7 +421,7 @@ def benchmark_rebalance_before_split(
     result = metrics.collect()
     out = spark.createDataFrame(result, metrics.schema)
     sinks.write_csv_version(out, spark, "benchmark_before_split", "model_comparison", single_file=True)
-    _log_runs(spark, out, experiment)
+    log_runs(spark, out, experiment)
     for d in (rows, train, test):
         d.unpersist()
     return out
