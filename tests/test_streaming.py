@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import BASE, score_row, write_scores
 from txnrisk.plans import profiles, quality, scoring
 from txnrisk.streaming import alerts, current, ingest
-from txnrisk.streaming.common import BatchCommitter
+from txnrisk.streaming.common import job_dir
 
 ARROW_SCHEMA = pa.schema(
     [
@@ -114,14 +114,6 @@ def test_alerts_once_per_score(spark, tmp_path):
     assert flagged == 3
 
 
-def test_committer_skips_replayed_batch(spark, tmp_path):
-    c = BatchCommitter(spark, str(tmp_path / "store"))
-    df = spark.createDataFrame([(1,)], "x int")
-    assert c.commit(0, {"t": df})
-    assert not c.commit(0, {"t": spark.createDataFrame([(2,)], "x int")})
-    assert [r["x"] for r in c.read("t", "x int").collect()] == [1]
-
-
 def test_stream_state_ignores_path_of_other_sources(spark, tmp_path):
     a = write_feed(str(tmp_path / "a"), FILES[:1])
     b = write_feed(str(tmp_path / "b"), FILES)
@@ -142,25 +134,6 @@ def test_score_stream_matches_batch_for_current_versions(spark, sf0001, mf):
     assert j.where(F.abs(F.col("score") - F.col("b")) > 1e-12).count() == 0
 
 
-def test_small_batch_rewrites_only_its_bucket(spark, tmp_path):
-    import glob
-
-    folder = str(tmp_path / "feed")
-    write_feed(folder, FILES)
-    assert current.stream_current_transactions(spark, folder).count() == 6
-    write_feed(folder, FILES + [[d(9, 900, ts="2024-03-07 09:00:00")]])
-    got = current.stream_current_transactions(spark, folder)
-    assert 9 in {r["transaction_id"] for r in got.collect()} and got.count() == 7
-    from txnrisk.streaming.common import job_dir
-
-    base = job_dir(spark, current.JOB, folder) + "/tables/snapshot"
-    batches = sorted(glob.glob(base + "/batch=*"), key=lambda p: int(p.rsplit("=", 1)[1]))
-    # Batches without data (Spark runs them to advance the watermark) write no bucket.
-    written = [glob.glob(b + "/attempt=*/bucket=*") for b in batches]
-    with_data = [w for w in written if w]
-    assert len(with_data) == 2 and len(with_data[-1]) == 1
-
-
 LATE = [
     [d(1, 0), d(2, 10 * 86400)],
     [d(3, 20 * 86400, label=1), d(2, 10 * 86400)],
@@ -189,9 +162,26 @@ def test_late_scores_still_alert(spark, tmp_path):
     assert sorted(r["transaction_id"] for r in alerts.stream_alerts(spark, folder, max_files=1).collect()) == [1, 2, 3]
 
 
-def test_a_storage_error_fails_the_commit(spark, tmp_path):
-    blocked = tmp_path / "file"
-    blocked.write_text("not a folder")
-    committer = BatchCommitter(spark, str(blocked))
-    with pytest.raises(Exception):
-        committer.fs.create_new(committer.fs.child("0"), "a")
+def test_a_batch_that_ran_twice_counts_once(spark, tmp_path):
+    """A job that stopped before it could note its last batch as done runs that batch again."""
+    folder = write_feed(str(tmp_path / "feed"), FILES)
+    before = _sorted(current.stream_daily_class_counts(spark, folder, max_files=1))
+    clean = ingest.stream_ingest_transactions(spark, folder, max_files=1).count()
+    for job in (current.JOB, "ingest"):
+        commits = os.path.join(job_dir(spark, job, folder).removeprefix("file:"), "checkpoint", "commits")
+        last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+        for name in (last, f".{last}.crc"):
+            os.remove(os.path.join(commits, name))
+    assert _sorted(current.stream_daily_class_counts(spark, folder)) == before
+    assert ingest.stream_ingest_transactions(spark, folder).count() == clean
+
+
+def test_only_newer_deliveries_change_anything(spark, tmp_path):
+    folder = write_feed(str(tmp_path / "feed"), FILES)
+    changes = current.run_current_state(spark, folder, max_files=1)
+    of_two = changes.where("transaction_id = 2").collect()  # its invalid version is the latest and came first
+    assert [(r["event_time"], r["change"]) for r in of_two] == [(None, 1)]
+    write_feed(folder, [*FILES, [d(1, 900, amount=1.5)]])
+    of_one = sorted((r["ingested_at"], r["change"], r["amount"]) for r in current.run_current_state(spark, folder).where("transaction_id = 1").collect())
+    at = lambda s: BASE + dt.timedelta(seconds=s)
+    assert of_one == [(at(200), -1, 20.0), (at(200), 1, 20.0), (at(900), 1, 1.5)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.sources import schemas
-from txnrisk.streaming.common import append_new_rows, job_dir, read_txn_scores_stream
+from txnrisk.streaming.common import append_available, appended, job_dir, read_txn_scores_stream
 
 
 STREAM_ALERTS_SQL = """SELECT DISTINCT ON (run_id, transaction_id) run_id, transaction_id, model_type, score, scored_at
@@ -26,6 +26,5 @@ def stream_alerts(
     schema = T.StructType([schemas.TXN_SCORES[c] for c in ("run_id", "transaction_id", "model_type", "score", "scored_at")])
     scores = read_txn_scores_stream(spark, data_dir, max_files)
     hits = scores.where(F.col("score").isNotNull() & ~F.isnan("score") & (F.col("score") >= F.lit(float(t))))
-    alerts = (lambda rows: rows.select(*schema.names), schema)
-    committer = append_new_rows(hits, base, ("run_id", "transaction_id", "scored_at"), "scored_at", {"alerts": alerts})
-    return committer.read("alerts", schema)
+    append_available(hits.select(*schema.names).dropDuplicates(["run_id", "transaction_id", "scored_at"]), base, "alerts")
+    return appended(spark, base, "alerts", schema)

@@ -1,23 +1,20 @@
-"""Stream sources, job folders and per-batch atomic commits."""
+"""Stream sources, job folders and append-only tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.session import output_path, source_id, unique_suffix
+from txnrisk.session import output_path, source_id
 from txnrisk.sources import schemas
 from txnrisk.sources.sinks import _FS
 from txnrisk.sources.tables import table_path
 
 # A file counts as new however old its modification time is.
 MAX_FILE_AGE = "36500d"
-# Partition of outputs that repeats are looked up in.
-ARRIVAL_DAY = "arrival_day"
 
 
 def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -44,7 +41,7 @@ def read_txn_scores_stream(spark: SparkSession, data_dir: str, max_files: int |
 
 
 # Layout version of the stream state and outputs; a new layout starts fresh.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -59,107 +56,33 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-class BatchCommitter:
-    """Atomic, replay-safe outputs of ``foreachBatch`` micro-batches.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    Batch ``b`` writes each named output to ``<base>/<name>/batch=<b>/attempt=<id>``
-    and then atomically creates ``<base>/_commits/<b>`` naming the attempt.
-    A batch that is already committed is skipped when replayed after a
-    restart; an attempt interrupted before its commit is ignored by readers.
-    """
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self.fs = _FS(spark, self.base + "/_commits")
-
-    def committed(self) -> dict[int, str]:
-        out = {}
-        for name in self.fs.list_names():
-            if name.isdigit():
-                out[int(name)] = self.fs.read_text(self.fs.child(name)).strip()
-        return out
-
-    def is_committed(self, batch_id: int) -> bool:
-        return self.fs.exists(self.fs.child(str(batch_id)))
-
-    def commit(self, batch_id: int, outputs: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> bool:
-        if self.is_committed(batch_id):
-            return False
-        attempt = "a-" + unique_suffix()
-        for name, df in outputs.items():
-            writer = df.write.mode("errorifexists")
-            if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(self._path(name, batch_id, attempt))
-        return self.fs.create_new(self.fs.child(str(batch_id)), attempt)
-
-    def path_of(self, name: str, batch_id: int) -> str | None:
-        """Folder of one committed output of a batch, or None when the batch is not committed."""
-        marker = self.fs.child(str(batch_id))
-        return self._path(name, batch_id, self.fs.read_text(marker).strip()) if self.fs.exists(marker) else None
-
-    def _path(self, name: str, batch_id: int, attempt: str) -> str:
-        return f"{self.base}/{name}/batch={batch_id}/attempt={attempt}"
-
-    def paths(self, name: str, upto: int | None = None) -> list[tuple[int, str]]:
-        found = []
-        for b, attempt in sorted(self.committed().items()):
-            if upto is not None and b > upto:
-                continue
-            p = self._path(name, b, attempt)
-            if _FS(self.spark, p).exists():
-                found.append((b, p))
-        return found
-
-    def read(self, name: str, schema) -> DataFrame:
-        """All committed batches of one output."""
-        paths = [p for _, p in self.paths(name)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        names = [f.split()[0] for f in schema.split(",")] if isinstance(schema, str) else schema.names
-        return self.spark.read.schema(schema).option("basePath", f"{self.base}/{name}").parquet(*paths).select(*names)
-
-    def latest(self, name: str, schema, before: int | None = None) -> DataFrame | None:
-        """The newest committed batch of one output (optionally older than ``before``)."""
-        batches = [int(n) for n in self.fs.list_names() if n.isdigit() and (before is None or int(n) < before)]
-        for batch_id in sorted(batches, reverse=True):
-            path = self.path_of(name, batch_id)
-            if _FS(self.spark, path).exists():
-                return self.spark.read.schema(schema).parquet(path)
-        return None
-
-
-def append_new_rows(
-    stream: DataFrame, base: str, keys: Sequence[str], arrival: str, outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], T.StructType]]
-) -> BatchCommitter:
-    """Append what has arrived to tables that hold each row once, however late or often it is delivered.
-
-    Rows equal in ``keys`` (``arrival`` among them) are copies.  A batch is
-    compared with the rows committed before it that arrived on the same days, so no
-    state is kept in memory and no row is too late.  ``outputs`` gives for each
-    table the rows to keep of a batch, and their schema.
+def append_available(rows: DataFrame, base: str, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Write what a stream has to offer to the table ``<base>/<name>`` and stop.
+
+    State is kept in RocksDB, on disk and in the checkpoint, so it may outgrow memory.
+    Spark's file sink lists the files of each finished batch, so a restart repeats and loses nothing.
     """
-    spark = stream.sparkSession
-    committer = BatchCommitter(spark, base + "/tables")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if committer.is_committed(batch_id):
-            return
-        arrived = batch.dropDuplicates(list(keys)).withColumn(ARRIVAL_DAY, F.to_date(arrival)).persist()
-        rows, days = arrived, [r[0] for r in arrived.select(ARRIVAL_DAY).distinct().collect()]
-        for name, (_, schema) in outputs.items():
-            seen = committer.read(name, T.StructType([*schema.fields, T.StructField(ARRIVAL_DAY, T.DateType())]))
-            rows = rows.join(seen.where(F.col(ARRIVAL_DAY).isin(days)).select(*keys), list(keys), "left_anti")
-        tables = {name: keep(rows).withColumn(ARRIVAL_DAY, F.to_date(arrival)) for name, (keep, _) in outputs.items()}
-        committer.commit(batch_id, tables, {name: [ARRIVAL_DAY] for name in tables})
-        arrived.unpersist()
-
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", base + "/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    return committer
+    spark = rows.sparkSession
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        query = (
+            rows.writeStream.format("parquet").partitionBy(*partition_by)
+            .option("path", f"{base}/{name}").option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(availableNow=True).start()
+        )
+        run_available(query)
+    finally:
+        spark.conf.set(provider, before)
+
+
+def appended(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+    """All rows that :func:`append_available` has written to a table."""
+    path = f"{base}/{name}"
+    if not _FS(spark, path).exists():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -1,49 +1,32 @@
 """Streaming current state of every transaction and tables derived from it.
 
-One stream keeps, per transaction, the delivery with the latest
-``ingested_at`` -- whatever order deliveries arrive in.  Each micro-batch:
-
-1. reduces its deliveries to the latest per transaction;
-2. merges them into the previous snapshot (a stored row is replaced only by
-   a later ``ingested_at``; the latest version is kept even when it fails
-   validation, so an older valid re-send can never resurrect it).  The
-   snapshot is split into hash buckets of the transaction id; a batch reads
-   and rewrites only the buckets its keys fall in, and a small manifest
-   names, per bucket, the batch that holds its latest version;
-3. turns every replaced row into signed contributions (-1 for the old
-   version, +1 for the new one) to daily class counts and to per-holder
-   hourly totals;
-4. commits the new snapshot and both delta batches atomically under the
-   batch id (see ``BatchCommitter``), so a restart never double counts.
-
-The derived tables are the sums of their committed deltas, so a late label
-correction moves its transaction from one count to another.
+Spark's keyed state holds, for each transaction, its delivery with the latest
+``ingested_at``, whatever the order of arrival.  When a newer one comes, the job writes
+two changes: the old version with -1 and the new one with +1.  Repeated and outdated
+deliveries write nothing.  The latest version is kept even if it fails validation, so that an
+older valid re-send cannot come back.
+
+The current table is the newest change of each transaction.  Daily counts and hourly totals are
+sums over the changes, so a late label correction moves its transaction from one count
+to another.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from txnrisk.functions.text import CATEGORY_COLUMNS, normalize_category
-from txnrisk.functions.timeparse import hour_start, parse_event_time
-from txnrisk.operators.cleaning import CLEAN_COLUMNS
+from txnrisk.functions.timeparse import epoch_micros, hour_start, parse_event_time
+from txnrisk.operators.cleaning import CLEAN_COLUMNS, normalize
+from txnrisk.operators.versions import current_versions
 from txnrisk.sources import schemas
-from txnrisk.streaming.common import (
-    BatchCommitter,
-    job_dir,
-    read_card_txns_stream,
-    run_available,
-)
+from txnrisk.streaming.common import append_available, appended, job_dir, read_card_txns_stream
 
 JOB = "current_state"
-# Hash buckets of the current-state snapshot; aim for a few hundred MB per
-# bucket (runtime setting spark.txnrisk.stream.snapshotBuckets).
-SNAPSHOT_BUCKETS = 64
-BUCKETS_KEY = "spark.txnrisk.stream.snapshotBuckets"
-MANIFEST_SCHEMA = "bucket int, batch_id bigint, buckets int"
 
 # Reference SQL of the final results (the stream must converge to these).
 _CURRENT_CTE = """cur AS (
@@ -73,184 +56,72 @@ t AS (SELECT *, {_EVENT_TIME_SQL} AS event_time FROM cur)
 SELECT user_id, date_trunc('hour', event_time) AS window_start, count(*)::BIGINT AS transactions,
   coalesce(sum(amount::DECIMAL(38, 2)), 0)::DOUBLE AS amount
 FROM t WHERE event_time IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2"""
-DEC = "decimal(38,2)"
-
-STATE_SCHEMA = schemas.CLEAN_TXNS
-DAILY_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("event_date", T.DateType()),
-        T.StructField("transactions", T.LongType()),
-        T.StructField("frauds", T.LongType()),
-        T.StructField("genuine", T.LongType()),
-        T.StructField("unlabelled", T.LongType()),
-    ]
-)
-VELOCITY_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("transactions", T.LongType()),
-        T.StructField("amount", T.DecimalType(38, 2)),
-    ]
-)
-
-
-def _normalised(deliveries: DataFrame) -> DataFrame:
-    """A delivery in state form: parsed time (null when invalid), clean categories, label 0/1/null."""
-    out = deliveries.withColumn("event_time", parse_event_time("timestamp"))
-    for c in CATEGORY_COLUMNS:
-        out = out.withColumn(c, normalize_category(c))
-    out = out.withColumn("is_fraud", F.when(F.col("is_fraud").isin(0, 1), F.col("is_fraud")).cast("int"))
-    return out.select(*CLEAN_COLUMNS)
-
-
-def _latest_per_key(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("transaction_id").orderBy(F.col("ingested_at").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def _contributions(changes: DataFrame, side: str, sign: int):
-    et = F.col(f"{side}.event_time")
-    y = F.col(f"{side}.is_fraud")
-    present = F.col(f"{side}.transaction_id").isNotNull() & et.isNotNull()
-    daily = changes.where(present).select(
-        F.to_date(et).alias("event_date"),
-        F.lit(sign).cast("bigint").alias("transactions"),
-        F.when(y == 1, F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("frauds"),
-        F.when(y == 0, F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("genuine"),
-        F.when(y.isNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("unlabelled"),
-    )
-    vel = changes.where(present & F.col(f"{side}.user_id").isNotNull()).select(
-        F.col(f"{side}.user_id").alias("user_id"),
-        hour_start(et).alias("window_start"),
-        F.lit(sign).cast("bigint").alias("transactions"),
-        (F.coalesce(F.col(f"{side}.amount").cast(DEC), F.lit(0).cast(DEC)) * F.lit(sign)).cast(DEC).alias("amount"),
-    )
-    return daily, vel
+TIMES = ("event_time", "ingested_at")
+CHANGE_SCHEMA = T.StructType([*schemas.CLEAN_TXNS.fields, T.StructField("change", T.IntegerType())])
+# Within the state, times are whole microseconds.
+_STATE_SCHEMA = T.StructType([T.StructField(f.name, T.LongType() if f.name in TIMES else f.dataType) for f in schemas.CLEAN_TXNS.fields])
+_ARRIVED = CLEAN_COLUMNS.index("ingested_at")
+CHANGE = Row(*CHANGE_SCHEMA.names)
 
 
-def _buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get(BUCKETS_KEY, str(SNAPSHOT_BUCKETS)))
+class LatestDelivery(StatefulProcessor):
+    """Keeps a transaction's latest delivery and tells what changes when a newer one arrives."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._latest = handle.getValueState("latest", _STATE_SCHEMA)
 
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("transaction_id")), F.lit(n)).cast("int")
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        new = max((tuple(r) for r in rows), key=lambda r: r[_ARRIVED])
+        old = self._latest.get() if self._latest.exists() else None
+        if old is None or new[_ARRIVED] > old[_ARRIVED]:
+            self._latest.update(new)
+            if old is not None:
+                yield CHANGE(*old, -1)
+            yield CHANGE(*new, 1)
 
+    def close(self) -> None:
+        pass
 
-def _manifest(committer: BatchCommitter, before: int | None = None) -> tuple[dict[int, int], int | None]:
-    """(bucket -> batch holding its latest snapshot rows, bucket count of the stored snapshot)."""
-    m = committer.latest("manifest", MANIFEST_SCHEMA, before=before)
-    rows = [] if m is None else m.collect()  # one row per bucket
-    buckets = int(rows[0]["buckets"]) if rows else None
-    return {int(r["bucket"]): int(r["batch_id"]) for r in rows}, buckets
 
+def _versions(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with a parsed time (null when invalid), clean categories and a label of 0, 1 or null."""
+    clean = normalize(deliveries.withColumn("event_time", parse_event_time("timestamp"))).select(*CLEAN_COLUMNS)
+    return clean.withColumns({c: epoch_micros(c) for c in TIMES})
 
-def _snapshot(spark: SparkSession, committer: BatchCommitter, manifest: dict[int, int], buckets=None) -> DataFrame:
-    """Snapshot rows of the given buckets (all buckets when None)."""
-    wanted = manifest if buckets is None else {k: manifest[k] for k in buckets if k in manifest}
-    paths = []
-    for k, b in sorted(wanted.items()):
-        base = committer.path_of("snapshot", b)
-        if base is not None:
-            paths.append(f"{base}/bucket={k}")
-    if not paths:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
-
-def _merge_batch(spark: SparkSession, committer: BatchCommitter, batch: DataFrame, batch_id: int) -> None:
-    if committer.is_committed(batch_id):
-        return
-    manifest, stored = _manifest(committer, before=batch_id)
-    # A snapshot keeps the bucket count it was first written with.
-    n_buckets = stored or _buckets(spark)
-    incoming = _latest_per_key(_normalised(batch)).withColumn("bucket", _bucket(n_buckets))
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    touched = [int(r["bucket"]) for r in incoming.select("bucket").distinct().collect()]
-    prev = _snapshot(spark, committer, manifest, touched).withColumn("bucket", _bucket(n_buckets))
-    j = prev.alias("p").join(incoming.alias("n"), on=["transaction_id", "bucket"], how="full_outer")
-    take_new = F.col("n.ingested_at").isNotNull() & (
-        F.col("p.ingested_at").isNull() | (F.col("n.ingested_at") > F.col("p.ingested_at"))
-    )
-    j = j.withColumn("_new", take_new).persist(StorageLevel.MEMORY_AND_DISK)
-    snapshot = j.select(
-        "transaction_id",
-        *[F.when(F.col("_new"), F.col(f"n.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in CLEAN_COLUMNS[1:]],
-        "bucket",
-    ).repartition("bucket")  # one file per touched bucket
-    changes = j.where("_new").select(
-        F.struct(F.col("transaction_id"), *[F.col(f"p.{c}").alias(c) for c in CLEAN_COLUMNS[1:]]).alias("old"),
-        F.struct(F.col("transaction_id"), *[F.col(f"n.{c}").alias(c) for c in CLEAN_COLUMNS[1:]]).alias("new"),
-    )
-    old_daily, old_vel = _contributions(
-        changes.select(F.when(F.col("old.ingested_at").isNotNull(), F.col("old")).alias("o")), "o", -1
-    )
-    new_daily, new_vel = _contributions(changes.select(F.col("new").alias("x")), "x", 1)
-    daily = old_daily.unionByName(new_daily).groupBy("event_date").agg(
-        *[F.sum(c).alias(c) for c in ("transactions", "frauds", "genuine", "unlabelled")]
-    )
-    vel = old_vel.unionByName(new_vel).groupBy("user_id", "window_start").agg(
-        F.sum("transactions").alias("transactions"), F.sum("amount").cast(DEC).alias("amount")
-    )
-    manifest.update({k: batch_id for k in touched})
-    new_manifest = spark.createDataFrame(
-        [(k, b, n_buckets) for k, b in sorted(manifest.items())], MANIFEST_SCHEMA
-    ).coalesce(1)
-    committer.commit(
-        batch_id,
-        {"snapshot": snapshot, "manifest": new_manifest, "daily_delta": daily, "velocity_delta": vel},
-        partition_by={"snapshot": ["bucket"]},
-    )
-    j.unpersist()
-    incoming.unpersist()
-
-
-def run_current_state(
-    spark: SparkSession, data_dir: str, max_files: int | None = None, job: str = JOB
-) -> BatchCommitter:
-    """Process newly arrived deliveries into the committed current state; returns its store.
+def run_current_state(spark: SparkSession, data_dir: str, max_files: int | None = None, job: str = JOB) -> DataFrame:
+    """Process newly arrived deliveries; returns all changes so far.
 
     The current table, the daily counts and the hourly totals all come from this
-    one job, so a delivery is processed once.  Repeats and late rows need no state
-    of their own: the merge takes a row only if it is newer than the stored one.
+    one job, so a delivery is processed once.
     """
     base = job_dir(spark, job, data_dir)
-    committer = BatchCommitter(spark, base + "/tables")
-    stream = read_card_txns_stream(spark, data_dir, max_files)
-    q = (
-        stream.writeStream.foreachBatch(lambda b, i: _merge_batch(spark, committer, b, i))
-        .option("checkpointLocation", base + "/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    changes = _versions(read_card_txns_stream(spark, data_dir, max_files)).groupBy("transaction_id").transformWithState(
+        LatestDelivery(), T.StructType([*_STATE_SCHEMA.fields, CHANGE_SCHEMA["change"]]), outputMode="Append", timeMode="None"
     )
-    run_available(q)
-    return committer
+    times = {c: F.expr(f"timestampadd(MICROSECOND, {c}, TIMESTAMP_NTZ '1970-01-01 00:00:00')") for c in TIMES}
+    append_available(changes.withColumns(times), base, "changes")
+    return appended(spark, base, "changes", CHANGE_SCHEMA)
 
 
 def stream_current_transactions(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Current-state table: one row per transaction whose latest version is valid (time and amount)."""
-    committer = run_current_state(spark, data_dir, max_files)
-    snap = _snapshot(spark, committer, _manifest(committer)[0])
-    return snap.where(F.col("event_time").isNotNull() & F.col("amount").isNotNull())
+    latest = current_versions(run_current_state(spark, data_dir, max_files).where("change = 1"))
+    return latest.where("event_time is not null and amount is not null").select(*CLEAN_COLUMNS)
 
 
 def stream_daily_class_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running daily fraud / genuine / unlabelled counts over current versions."""
-    committer = run_current_state(spark, data_dir, max_files)
-    deltas = committer.read("daily_delta", DAILY_DELTA_SCHEMA)
-    g = deltas.groupBy("event_date").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("transactions", "frauds", "genuine", "unlabelled")]
-    )
-    return g.where(F.col("transactions") > 0)
+    changes = run_current_state(spark, data_dir, max_files).where("event_time is not null")
+    classes = {"transactions": F.lit(True), "frauds": F.col("is_fraud") == 1, "genuine": F.col("is_fraud") == 0, "unlabelled": F.col("is_fraud").isNull()}
+    counts = [F.sum(F.when(of, F.col("change")).otherwise(0)).alias(name) for name, of in classes.items()]
+    return changes.groupBy(F.to_date("event_time").alias("event_date")).agg(*counts).where("transactions > 0")
 
 
 def stream_user_velocity(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Per card holder and clock hour: payments and amount over current versions."""
-    committer = run_current_state(spark, data_dir, max_files)
-    deltas = committer.read("velocity_delta", VELOCITY_DELTA_SCHEMA)
-    g = deltas.groupBy("user_id", "window_start").agg(
-        F.sum("transactions").cast("bigint").alias("transactions"), F.sum("amount").alias("_amt")
-    )
-    return g.where(F.col("transactions") > 0).select(
-        "user_id", "window_start", "transactions", F.col("_amt").cast("double").alias("amount")
-    )
+    changes = run_current_state(spark, data_dir, max_files).where("event_time is not null and user_id is not null")
+    amount = F.coalesce(F.col("amount").cast("decimal(38,2)"), F.lit(0)) * F.col("change")
+    hours = changes.groupBy("user_id", hour_start("event_time").alias("window_start"))
+    totals = hours.agg(F.sum("change").alias("transactions"), F.sum(amount).cast("double").alias("amount"))
+    return totals.where("transactions > 0")

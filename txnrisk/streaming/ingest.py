@@ -12,8 +12,8 @@ from txnrisk.operators import features as fx
 from txnrisk.operators import models as mx
 from txnrisk.sources import schemas
 from txnrisk.streaming.common import (
-    BatchCommitter,
-    append_new_rows,
+    append_available,
+    appended,
     job_dir,
     read_card_txns_stream,
 )
@@ -40,10 +40,15 @@ DELIVERY_COLUMNS = (
     "is_fraud",
 )
 
-QUARANTINE_SCHEMA = T.StructType(
-    [f for f in schemas.CARD_TXNS.fields] + [T.StructField("reason", T.StringType(), True)]
+SET_ASIDE = "set_aside"
+TAGGED_SCHEMA = T.StructType(
+    [*schemas.CARD_TXNS.fields, schemas.CLEAN_TXNS["event_time"], T.StructField("reason", T.StringType()), T.StructField(SET_ASIDE, T.BooleanType())]
 )
-DELIVERY_SCHEMA = T.StructType([schemas.CLEAN_TXNS[c] for c in DELIVERY_COLUMNS])
+
+
+def deliveries(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """The feed as a stream that holds each delivery once, however late or often it arrives."""
+    return read_card_txns_stream(spark, data_dir, max_files).dropDuplicates(["transaction_id", "ingested_at"])
 
 
 def stream_ingest_transactions(
@@ -56,27 +61,18 @@ def stream_ingest_transactions(
     lateness never drops a row.
     """
 
-    def clean(rows: DataFrame) -> DataFrame:
-        tagged = cleaning.with_reason(rows, cleaning.INGEST_CHECKS)
-        return cleaning.normalize(tagged.where(F.col("reason").isNull())).select(*DELIVERY_COLUMNS)
-
-    def bad(rows: DataFrame) -> DataFrame:
-        tagged = cleaning.with_reason(rows, cleaning.INGEST_CHECKS)
-        return tagged.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names)
-
-    committer = append_new_rows(
-        read_card_txns_stream(spark, data_dir, max_files),
-        job_dir(spark, job, data_dir),
-        ("transaction_id", "ingested_at"),
-        "ingested_at",
-        {"clean": (clean, DELIVERY_SCHEMA), "quarantine": (bad, QUARANTINE_SCHEMA)},
-    )
-    return committer.read("clean", DELIVERY_SCHEMA)
+    base = job_dir(spark, job, data_dir)
+    tagged = cleaning.with_reason(deliveries(spark, data_dir, max_files), cleaning.INGEST_CHECKS)
+    # One pass fills both tables: clean deliveries and those set aside are two partitions.
+    append_available(tagged.withColumn(SET_ASIDE, F.col("reason").isNotNull()), base, "deliveries", [SET_ASIDE])
+    kept = appended(spark, base, "deliveries", TAGGED_SCHEMA).where(~F.col(SET_ASIDE))
+    return cleaning.normalize(kept).select(*DELIVERY_COLUMNS)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, job: str = "ingest") -> DataFrame:
     """Deliveries the streaming ingestion set aside, with their reason."""
-    return BatchCommitter(spark, job_dir(spark, job, data_dir) + "/tables").read("quarantine", QUARANTINE_SCHEMA)
+    found = appended(spark, job_dir(spark, job, data_dir), "deliveries", TAGGED_SCHEMA)
+    return found.where(F.col(SET_ASIDE)).select(*schemas.CARD_TXNS.names, "reason")
 
 
 STREAM_QUARANTINE_SUMMARY_SQL = """WITH d AS (SELECT DISTINCT ON (transaction_id, ingested_at) * FROM card_txns),
@@ -92,7 +88,7 @@ def stream_quarantine_summary(spark: SparkSession, data_dir: str, max_files: int
     """Deliveries the streaming ingestion quarantined so far, counted by reason.
 
     Runs the ingestion stream first (processing whatever arrived since the
-    last run), then aggregates its committed quarantine batches.
+    last run), then aggregates what it has set aside.
     """
     stream_ingest_transactions(spark, data_dir, max_files)
     bad = stream_quarantine(spark, data_dir)
@@ -115,17 +111,8 @@ def stream_score_transactions(
 
     model: PipelineModel = load_or_train_model(spark, data_dir, model_path)
 
-    def score(rows: DataFrame) -> DataFrame:
-        clean = cleaning.normalize(cleaning.with_reason(rows, cleaning.INGEST_CHECKS).where(F.col("reason").isNull()))
-        usable = fx.feature_rows(clean, require_label=False, keep=("ingested_at",))
-        return mx.score(model, usable, keep=("transaction_id", "ingested_at"))
-
-    schema = score(spark.createDataFrame([], schemas.CARD_TXNS)).schema
-    committer = append_new_rows(
-        read_card_txns_stream(spark, data_dir, max_files),
-        job_dir(spark, job, data_dir),
-        ("transaction_id", "ingested_at"),
-        "ingested_at",
-        {"scores": (score, schema)},
-    )
-    return committer.read("scores", schema)
+    clean = cleaning.normalize(cleaning.with_reason(deliveries(spark, data_dir, max_files), cleaning.INGEST_CHECKS).where(F.col("reason").isNull()))
+    scored = mx.score(model, fx.feature_rows(clean, require_label=False, keep=("ingested_at",)), keep=("transaction_id", "ingested_at"))
+    base = job_dir(spark, job, data_dir)
+    append_available(scored, base, "scores")
+    return appended(spark, base, "scores", scored.schema)
