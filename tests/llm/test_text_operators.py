@@ -240,13 +240,13 @@ def test_names_that_start_sentences_and_very_short_items(spark):
     item = question.format("Alice", 31, "Bob", 4, "Bob", 2, "Alice", "Alice")
     renamed = question.format("Carol", 57, "Dan", 9, "Dan", 3, "Carol", "Carol")
     mixed = question.format("Carol", 57, "Dan", 9, "Erin", 3, "Frank", "Gina")
-    docs = [(1, item), (2, renamed), (3, mixed), (4, "Well, zygote it is."), (5, "An odd Quokka ran"), (6, "odd and quokka"), (7, "")]
+    docs = [(1, item), (2, renamed), (3, mixed), (4, "Well, zygote it is."), (5, "An odd Quokka ran"), (6, "odd and quokka"), (7, ""), (8, item.lower()), (9, item.upper())]
     items = [(10, item), (11, "Zygote"), (12, "odd quokka")]
     found = decontamination.find_contamination(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     )
     got = {(r.doc_id, r.item_id): r.same_values for r in found.collect()}
-    assert got[1, 10] and got[2, 10] is False and (3, 10) not in got
+    assert got[1, 10] and got[8, 10] and got[9, 10] and got[2, 10] is False and (3, 10) not in got
     assert (4, 11) in got and (6, 12) not in got and not {d for d, _ in got} & {7}
 
 

@@ -5,8 +5,9 @@ placeholders, everything else is lower-cased without marks.  Windows of
 template words are hashed and joined with those of the benchmark.  A document
 holds a benchmark item if it covers enough of its windows and the slots agree:
 the same value in the item always stands for the same value in the document.
-A capital letter marks a name, also where a sentence starts, unless the benchmark
-writes the same word with a small letter somewhere.
+A word is a name if it has a capital letter, or always has one in the benchmark, and
+is no name if the benchmark also writes it with a small one.  So neither the start of a
+sentence nor a text in small or capital letters hides a copy.
 A document may hold an item several times with different values, so this is
 asked of each occurrence by itself, and of the document as a whole for items
 whose parts are spread over it.  Of a long item, a long unbroken passage is
@@ -49,18 +50,17 @@ UNITS = frozenset(
 _NUMBER = re.compile(r"[$€£]?[+-]?\d+(?:[.,:/]\d+)*(?:st|nd|rd|th)?[%$€£]?\Z", re.I)
 _NUMBER_STARTS = "0123456789+-$€£"
 _MARKS = ".,;:!?\"'()[]{}«»„“”‘’…"
-_ENDS = ".!?:\"“”"
 PLACEHOLDERS = ("", "<number>", "<name>", "<unit>")
 
 
 class Templates:
     """Template words of texts as hashes, with the kind of slot they fill."""
 
-    def __init__(self, ordinary: np.ndarray | None = None):
-        self.ordinary = ordinary  # bits of the words that are no names where a sentence starts; None: no word is one there
+    def __init__(self, small: np.ndarray, capital: np.ndarray):
+        self.initials = small, capital  # filters of the benchmark's words by their first letters
         self.index: dict[str, int] = {}
         self.hashed = np.zeros(0, np.uint64)  # of each known word, without case and marks
-        self.traits = np.zeros((0, 4), np.int8)  # its slot, is it a name (1: within a sentence, 2: anywhere), does a sentence end there, has it letters
+        self.traits = np.zeros((0, 2), np.int8)  # its slot, has it more than marks
 
     def _learn(self, words: list[str]) -> None:
         cores = [w.strip(_MARKS) for w in words]
@@ -68,28 +68,26 @@ class Templates:
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         hashed = pd.util.hash_array(np.array(lower, dtype=object), categorize=False)
         self.hashed = np.concatenate([self.hashed, hashed])
-        traits = np.zeros((len(words), 4), np.int8)
+        small, capital = [_in_filter(f, hashed) for f in self.initials]
+        written_so = np.array([c[:1].isupper() and c[1:].islower() for c in cores], bool)
+        traits = np.zeros((len(words), 2), np.int8)
+        traits[(written_so | capital) & ~small, 0] = 2
         traits[[i for i, c in enumerate(lower) if c in UNITS and len(c) > 1], 0] = 3
         traits[[i for i, c in enumerate(cores) if c[:1] in _NUMBER_STARTS and _NUMBER.match(c)], 0] = 1
-        capital = [i for i, c in enumerate(cores) if c != lower[i] and c[:1].isupper() and c[1:].islower()]
-        traits[capital, 1] = 1 if self.ordinary is None else 2 - _in_filter(self.ordinary, hashed[capital])
-        traits[[i for i, w in enumerate(words) if w[-1] in _ENDS], 2] = 1
-        traits[[i for i, c in enumerate(cores) if c], 3] = 1
+        traits[[i for i, c in enumerate(cores) if c], 1] = 1
         self.traits = np.concatenate([self.traits, traits])
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
         """For the template words of all texts in a row: text number, hash, slot and place in ``words``; and ``words``."""
         if len(self.index) > WORD_CACHE:
-            self.__init__(self.ordinary)
+            self.__init__(*self.initials)
         split = [text.split() for text in texts]
         words = list(chain.from_iterable(split))
         if new := set(words).difference(self.index):
             self._learn(list(new))
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        slot, name, ends, kept = self.traits[at].T
+        slot, kept = self.traits[at].T
         text = np.repeat(np.arange(len(texts)), [len(part) for part in split])
-        starts = np.r_[True, (ends[:-1] == 1) | (text[1:] != text[:-1])][: len(words)]
-        slot = np.where((name > starts) & (slot == 0), 2, slot)
         place = np.flatnonzero(kept)
         return text[place], self.hashed[at[place]], slot[place], place, words
 
@@ -100,17 +98,17 @@ def _in_filter(bits: np.ndarray, hashed: np.ndarray) -> np.ndarray:
     return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def small_words(texts: DataFrame) -> DataFrame:
-    """Hashes of the words that begin with a small letter, as ``window``."""
+def initials(texts: DataFrame) -> DataFrame:
+    """Hashes of the texts' words without case, as ``window``, and whether one begins with a small letter: ``small``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=2 << 20):
-            cores = {w.strip(_MARKS) for t in part.column(0).to_pylist() for w in set((t or "").split())}
-            small = np.array([c.lower() for c in cores if c[:1].islower()], dtype=object)
-            hashed = pd.util.hash_array(small, categorize=False) if len(small) else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64))], ["window"])
+            cores = sorted({w.strip(_MARKS) for t in part.column(0).to_pylist() for w in set((t or "").split())})
+            cores = [c for c in cores if c[:1].lower() != c[:1].upper()]
+            hashed = pd.util.hash_array(np.array([c.lower() for c in cores], dtype=object), categorize=False) if cores else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64)), pa.array([c[0].islower() for c in cores], pa.bool_())], ["window", "small"])
 
-    return texts.select("text").mapInArrow(run, "window long")
+    return texts.select("text").mapInArrow(run, "window long, small boolean")
 
 
 def _windows(text: np.ndarray, hashed: np.ndarray, kind: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,18 +131,18 @@ _HIT_ARROW = pa.schema([("id", pa.int64()), ("window", pa.int64()), ("place", pa
 
 
 def template_windows(
-    docs: DataFrame, key: str, width: int = WINDOW, known: np.ndarray | None = None, ordinary: np.ndarray | None = None
+    docs: DataFrame, key: str, words: tuple[np.ndarray, np.ndarray], width: int = WINDOW, known: np.ndarray | None = None
 ) -> DataFrame:
     """Windows of each text: id, window (hash), place, slots (the values that placeholders stand for).
 
     With ``known``, a bit filter made by :func:`window_filter`, only windows that may be in it.
-    ``ordinary`` is such a filter of words that are no names where a sentence starts.
+    ``words`` are two such filters: the benchmark's words with small and with capital letters.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((known, ordinary))
+    shared = docs.sparkSession.sparkContext.broadcast((known, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ordinary = shared.value
-        templates = Templates(ordinary)
+        known, words_known = shared.value
+        templates = Templates(*words_known)
         for part in slices(batches, limit=2 << 20):
             ids = part.column(0).to_numpy(zero_copy_only=False)
             text, hashed, kind, place, words = templates.read([t or "" for t in part.column(1).to_pylist()])
@@ -186,12 +184,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     """
     length = F.size(F.filter(F.split("text", r"\s+"), lambda w: F.length(F.btrim(w, F.lit(_MARKS))) > 0))
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text", length.alias("_words"))
-    ordinary = window_filter(small_words(items))
+    found = stored(initials(items), "benchmark_words")
+    words = window_filter(found.where("small")), window_filter(found.where("not small"))
     # Items too short for a full window get one of their own length.
     parts = []
     for n in [width, *sorted(r["_words"] for r in items.where(f"_words between 1 and {width - 1}").select("_words").distinct().collect())]:
-        of_item = stored(template_windows(items.where(F.col("_words") >= n if n == width else F.col("_words") == n), "item_id", n, ordinary=ordinary), "benchmark_windows")
-        found = stored(template_windows(docs, "doc_id", n, window_filter(of_item), ordinary), "shared_windows")
+        of_item = stored(template_windows(items.where(F.col("_words") >= n if n == width else F.col("_words") == n), "item_id", words, n), "benchmark_windows")
+        found = stored(template_windows(docs, "doc_id", words, n, window_filter(of_item)), "shared_windows")
         size = of_item.groupBy("id").agg(F.count_distinct("window").alias("windows"))
         item = of_item.groupBy("id", "window").agg(F.min_by("slots", "place").alias("item_slots"), F.min("place").alias("item_place"))
         parts.append(_matches(found, item.join(size, "id").withColumnRenamed("id", "item_id"), n, min_coverage))
