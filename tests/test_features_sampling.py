@@ -77,7 +77,7 @@ def test_category_index_ranks_by_count_then_text(spark, table_dir):
 def test_unseen_and_null_categories_take_k(spark):
     rows = spark.createDataFrame([("web",), ("web",), ("mobile",), ("atm",), (None,)], "device_type string")
     mapping = fx.fit_category_index(rows, ["device_type"])
-    (model,) = fx.indexers_from_mapping(mapping, ["device_type"])
+    model = fx.CategoryIndex(mapping, ["device_type"])
     probe = spark.createDataFrame([("web",), ("atm",), ("mobile",), (None,), ("kiosk",)], "device_type string")
     got = {r["device_type"]: r["device_type_index"] for r in model.transform(probe).collect()}
     assert got == {"web": 0.0, "atm": 1.0, "mobile": 2.0, None: 3.0, "kiosk": 3.0}
@@ -86,16 +86,17 @@ def test_unseen_and_null_categories_take_k(spark):
 def test_max_bins_grows_with_many_labels(spark):
     rows = spark.createDataFrame([(f"c{i:02d}",) for i in range(32)], "merchant_category string")
     mapping = fx.fit_category_index(rows, ["merchant_category"])
-    assert fx.max_bins_for_indexers(fx.indexers_from_mapping(mapping, ["merchant_category"])) == 33
+    assert fx.max_bins(fx.CategoryIndex(mapping, ["merchant_category"])) == 33
 
 
-def test_join_encoding_equals_the_saved_indexers(spark):
+def test_encoding_equals_the_saved_index(spark, tmp_path):
     words = ["b", "b", "a", "ab", "abc", "abd", "é", "zz", "zz", None]
     rows = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "device_type string, n int")
     mapping = fx.fit_category_index(rows, ["device_type"])
     probe = rows.unionAll(spark.createDataFrame([("new", 99)], rows.schema))
     joined = fx.encode_categories(probe, mapping, ["device_type"]).select("n", "device_type_index")
-    indexed = fx.apply_indexers(probe, fx.indexers_from_mapping(mapping, ["device_type"])).select("n", "device_type_index")
+    fx.CategoryIndex(mapping, ["device_type"]).write().save(str(tmp_path / "index"))
+    indexed = fx.CategoryIndex.load(str(tmp_path / "index")).transform(probe).select("n", "device_type_index")
     got = dict(joined.collect())
     assert got == dict(indexed.collect())
     # b 2, zz 2; then single values in code-point order; null and unseen last.
@@ -104,7 +105,7 @@ def test_join_encoding_equals_the_saved_indexers(spark):
 
 def test_feature_table_takes_any_number_of_locations(spark, table_dir):
     """Every made-up transaction has a location of its own, as free text may."""
-    n = fx.MAX_LABELS + 5
+    n = 100_005
     raw = spark.range(n).selectExpr(
         "id as transaction_id", "1L as user_id", "'2024-03-01 10:00:00' as timestamp", "1D as amount", "'food' as merchant_category",
         "concat('place ', id) as location", "'web' as device_type", "cast(null as string) as descriptor",

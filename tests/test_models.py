@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from txnrisk.operators import features as fx
@@ -144,3 +145,20 @@ def test_training_rows_keep_their_partitioning(spark, sf0001):
     prep = mx.prepare_split(feat.usable_rows(spark, sf0001))
     assert prep.train.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     prep.release()
+
+
+def test_trees_take_any_number_of_locations_as_categories(spark, tmp_path):
+    """Made-up payments, nearly all with a location of their own."""
+    rows = spark.range(150_000).selectExpr(
+        "id as transaction_id", "cast(id % 24 as int) as hour_of_day", "1 as day_of_week", "1D as amount_log", "'food' as merchant_category",
+        "concat('place ', if(id % 9 = 0, 0, id)) as location", "'web' as device_type", "cast(id % 9 = 0 as int) as is_fraud",
+    )
+    prep = mx.prepare_split(rows)
+    assert prep.max_bins > 100_000
+    fitted = mx.fit_encoded(mx.estimator("gbt", max_bins=prep.max_bins, maxIter=1, maxDepth=1), prep.train)
+    assert "in {" in fitted.toDebugString[:2_000_000]  # a split by a set of categories
+    mx.encoded_pipeline(prep.index, fitted).write().save(str(tmp_path / "model"))
+    prep.release()
+    known = rows.where("transaction_id < 900").where(mx.sampling.is_train("transaction_id"))  # the others have unseen locations
+    scored = mx.score(PipelineModel.load(str(tmp_path / "model")), known)
+    assert scored.where("(score > 0.5) = (is_fraud = 1)").count() == known.count() > 600

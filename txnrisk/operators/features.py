@@ -9,15 +9,17 @@ is 0 or 1.
 Category indexes are fitted with one distributed aggregation: values are
 ranked by descending count, ties by ascending text, from 0.0; null and
 values unseen at fit time get k, the number of fitted values.  The fitted
-ranking is a table.  Feature tables join it, whatever its size; classifiers
-carry it as Spark ML ``StringIndexerModel`` stages, saved with the model.
+ranking is a table of any size, which feature tables and classifiers join.  A saved
+model holds it as the table of its ``CategoryIndex`` stage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml import Transformer
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +30,6 @@ INDEX_COLUMNS = tuple(f"{c}_index" for c in CATEGORY_COLUMNS)
 FEATURE_COLUMNS = ("hour_of_day", "day_of_week", "amount_log", *INDEX_COLUMNS)
 RAW_FEATURE_INPUTS = ("timestamp", "amount", *CATEGORY_COLUMNS, "is_fraud")
 
-# Largest number of distinct values per category column that a classifier accepts;
-# the fitted labels are part of the model and travel inside every task that applies it.
-MAX_LABELS = 100_000
-
 
 def feature_rows(current: DataFrame, require_label: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Usable current transactions with calendar/amount features and normalised categories.
@@ -91,9 +89,12 @@ def fit_category_index(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMN
     return ranked.select("column_name", "value", "row_count", "index").unionByName(nulls)
 
 
-def encode_categories(rows: DataFrame, mapping: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+def encode_categories(
+    rows: DataFrame, mapping: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, unseen: dict[str, float] | None = None
+) -> DataFrame:
     """Add ``<column>_index`` from a stored mapping by one join per column (null/unseen -> k)."""
-    unseen = {r["column_name"]: r["index"] for r in mapping.where(F.col("value").isNull()).collect()}  # one row per column
+    if unseen is None:
+        unseen = {r["column_name"]: r["index"] for r in mapping.where(F.col("value").isNull()).collect()}  # one row per column
     out = rows
     for c in columns:
         index = f"{c}_index"
@@ -102,34 +103,48 @@ def encode_categories(rows: DataFrame, mapping: DataFrame, columns: Sequence[str
     return out
 
 
-def indexers_from_mapping(mapping: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> list[StringIndexerModel]:
-    """One StringIndexerModel per column whose labels follow the fitted ranking (null/unseen -> k).
+class CategoryIndex(Transformer, MLWritable, MLReadable):
+    """Pipeline stage that adds ``<column>_index`` from a fitted mapping, by joins.
 
-    Only the fitted labels (bounded by each column's cardinality, checked
-    against ``MAX_LABELS``) reach the driver; they are the model.
+    The mapping stays a table, also when the stage is saved, so a column may have any number
+    of values.  The index columns say how many, so that trees take them as categories.
     """
-    seen = mapping.where(F.col("value").isNotNull())
-    # Check the label counts before any label reaches the driver.
-    sizes = {r["column_name"]: r["n"] for r in seen.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > MAX_LABELS}
-    if too_big:
-        raise ValueError(f"category columns with more than {MAX_LABELS} values cannot be indexed: {too_big}")
-    labels: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
-    for r in seen.select("column_name", "value", "index").collect():
-        labels[r["column_name"]].append((r["index"], r["value"]))
-    return [
-        StringIndexerModel.from_labels(
-            [v for _, v in sorted(labels[c])], inputCol=c, outputCol=f"{c}_index", handleInvalid="keep"
-        )
-        for c in columns
-    ]
 
+    def __init__(self, mapping: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS):
+        super().__init__()
+        self.mapping, self.columns = mapping, tuple(columns)
+        # One row per column: null and unseen values get the number of fitted ones.
+        self.unseen = {r["column_name"]: r["index"] for r in mapping.where(F.col("value").isNull()).collect()}
 
-def apply_indexers(rows: DataFrame, models: Sequence[StringIndexerModel]) -> DataFrame:
-    out = rows
-    for m in models:
-        out = m.transform(out)
-    return out
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        out = encode_categories(dataset, self.mapping, self.columns, self.unseen)
+        for c in self.columns:
+            kind = {"ml_attr": {"type": "nominal", "name": f"{c}_index", "num_vals": int(self.unseen.get(c, 0)) + 1}}
+            out = out.withColumn(f"{c}_index", F.col(f"{c}_index").alias(f"{c}_index", metadata=kind))
+        return out
+
+    def write(self) -> MLWriter:
+        return _CategoryIndexWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _CategoryIndexReader()
+
+
+class _CategoryIndexWriter(MLWriter):
+    def __init__(self, stage: CategoryIndex):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata={"columns": list(self.stage.columns)})
+        self.stage.mapping.write.parquet(f"{path}/mapping")
+
+
+class _CategoryIndexReader(MLReader):
+    def load(self, path: str) -> CategoryIndex:
+        columns = DefaultParamsReader.loadMetadata(path, self.sparkSession)["columns"]
+        return CategoryIndex(self.sparkSession.read.parquet(f"{path}/mapping"), columns)
 
 
 def assembler(output: str = "features") -> VectorAssembler:
@@ -141,6 +156,6 @@ def feature_array(df: DataFrame, output: str = "features") -> DataFrame:
     return df.withColumn(output, F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]))
 
 
-def max_bins_for_indexers(models: Sequence[StringIndexerModel]) -> int:
-    """Tree bins large enough for every index, including the null/unseen slot k."""
-    return max([32] + [len(m.labels) + 1 for m in models])
+def max_bins(index: CategoryIndex) -> int:
+    """Tree bins large enough for every index, including the one of null and unseen values."""
+    return max([32, *(int(k) + 1 for k in index.unseen.values())])

@@ -1,6 +1,6 @@
 """Classifiers, training sets and scoring on Spark MLlib.
 
-A fitted model is one ``PipelineModel``: the three category indexers (the
+A fitted model is one ``PipelineModel``: the category index (the
 feature encoding), the vector assembler and the classifier.  Saving it
 saves the encoding with the model, so batch and stream scoring apply
 exactly the training-time encoding (unseen or null categories -> k).
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +68,7 @@ class PreparedData:
 
     train: DataFrame  # training rows, positives copied; columns incl. copy_no, label
     test: DataFrame  # test rows, each once; column label
-    indexers: list[StringIndexerModel]
-    mapping: DataFrame
+    index: fx.CategoryIndex
     max_bins: int
     plan: sampling.OversamplePlan | None
 
@@ -100,11 +99,15 @@ def prepare_split(rows: DataFrame, ratio: float | None = 0.3) -> PreparedData:
     return prep
 
 
+def fitted_index(rows: DataFrame) -> fx.CategoryIndex:
+    """The category index of the rows, with its mapping as a stored table."""
+    spark = rows.sparkSession
+    return fx.CategoryIndex(spark.read.parquet(sinks.write_parquet_version(fx.fit_category_index(rows), spark, "training", "category_index")))
+
+
 def prepare_sides(train: DataFrame, test: DataFrame, ratio: float | None = 0.3) -> PreparedData:
     """Fit the encoding on training rows, oversample training fraud, and encode both sides."""
-    mapping = fx.fit_category_index(train).persist()
-    indexers = fx.indexers_from_mapping(mapping)
-    max_bins = fx.max_bins_for_indexers(indexers)
+    index = fitted_index(train)
     plan = None
     if ratio is not None:
         n0, n1 = sampling.class_sizes(train)
@@ -112,8 +115,8 @@ def prepare_sides(train: DataFrame, test: DataFrame, ratio: float | None = 0.3)
         balanced = sampling.oversample(train, plan)
     else:
         balanced = train.withColumn("copy_no", F.lit(1))
-    enc_train = with_label(fx.apply_indexers(balanced, indexers))
-    enc_test = with_label(fx.apply_indexers(test, indexers))
+    enc_train = with_label(index.transform(balanced))
+    enc_test = with_label(index.transform(test))
     spark = train.sparkSession
     # Every fit re-reads these tables: write them to shared storage so a lost
     # executor costs a re-read, not a recomputation from the raw feed.
@@ -124,7 +127,7 @@ def prepare_sides(train: DataFrame, test: DataFrame, ratio: float | None = 0.3)
     enc_test = spark.read.parquet(test_path).persist(StorageLevel.MEMORY_AND_DISK)
     enc_train.count()
     enc_test.count()
-    return PreparedData(enc_train, enc_test, indexers, mapping, max_bins, plan)
+    return PreparedData(enc_train, enc_test, index, fx.max_bins(index), plan)
 
 
 def filled_features(train: DataFrame, columns: Sequence[str], output: str = "features") -> PipelineModel:
@@ -170,9 +173,9 @@ def score(model, rows: DataFrame, encoded: bool = True, keep: Sequence[str] = ("
     )
 
 
-def encoded_pipeline(indexers, classifier_model) -> PipelineModel:
+def encoded_pipeline(index: fx.CategoryIndex, classifier_model) -> PipelineModel:
     """Wrap a classifier fitted on encoded rows with its encoding, for saving and raw scoring."""
-    return PipelineModel(stages=[*indexers, fx.assembler(), classifier_model])
+    return PipelineModel(stages=[index, fx.assembler(), classifier_model])
 
 
 def run_parallel(

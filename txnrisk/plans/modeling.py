@@ -116,7 +116,7 @@ def train_on_rows(
     scores = _write_scores(rows.sparkSession, scored, "scores", model_type)
     prep.release()
     metrics = model_metrics(scores.withColumn("model", F.lit(model_type)))
-    return TrainedModel(mx.encoded_pipeline(prep.indexers, model), metrics, scores)
+    return TrainedModel(mx.encoded_pipeline(prep.index, model), metrics, scores)
 
 
 def train_on_features(
@@ -162,7 +162,7 @@ def train_evaluate(spark: SparkSession, data_dir: str, model_type: str, experime
     prep = _prepared(spark, data_dir)
     model, scored = _fit_and_score(prep, model_type)
     out = _write_scores(spark, scored, "scores", model_type)
-    save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), model_type)
+    save_model(spark, data_dir, mx.encoded_pipeline(prep.index, model), model_type)
     log_runs(spark, model_metrics(out.withColumn("model", F.lit(model_type))), experiment)
     prep.release()
     return out
@@ -200,7 +200,7 @@ def save_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted model with its encoding on the rebalanced training side and save it."""
     prep = _prepared(spark, data_dir)
     model = mx.fit_encoded(mx.estimator("gbt", max_bins=prep.max_bins), prep.train)
-    path = save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), "gbt")
+    path = save_model(spark, data_dir, mx.encoded_pipeline(prep.index, model), "gbt")
     counts = prep.train.agg(F.count(F.lit(1)).alias("training_rows"), F.count_if(F.col("label") == 1).alias("training_positives"))
     out = counts.select(F.lit("gbt").alias("model_type"), F.lit(path).alias("model_path"), "training_rows", "training_positives")
     out = out.persist()
@@ -308,7 +308,7 @@ def tune_random_forest(spark: SparkSession, data_dir: str, parallelism: int = 4)
     """3-fold grid search of the forest; refits the winner and reports fold-mean and hold-out AUC."""
     prep = _prepared(spark, data_dir)
     table, model, cv_auc, holdout, _ = _tune(spark, prep, parallelism)
-    save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), "random_forest_tuned")
+    save_model(spark, data_dir, mx.encoded_pipeline(prep.index, model), "random_forest_tuned")
     doc = spark.createDataFrame(
         [(cv_auc, holdout)], "random_forest_cv_auc double, random_forest_holdout_auc double"
     )
@@ -354,7 +354,7 @@ def fraud_model_benchmark(
     )
     rows = fx.feature_rows(clean)
     prep = mx.prepare_split(rows, 0.3)
-    feats = fx.apply_indexers(rows, prep.indexers).select("transaction_id", *fx.FEATURE_COLUMNS, "is_fraud")
+    feats = prep.index.transform(rows).select("transaction_id", *fx.FEATURE_COLUMNS, "is_fraud")
     sinks.write_parquet_version(feats, spark, "benchmark", "features")
 
     def fit_one(model_type):
@@ -387,7 +387,7 @@ def fraud_model_benchmark(
     sinks.write_csv_version(matrix, spark, "benchmark", "gbt_confusion_matrix_030", single_file=True)
     log_runs(spark, metrics, experiment)
     for model_type, m in zip(mx.MODEL_TYPES, fitted):
-        save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, m), model_type)
+        save_model(spark, data_dir, mx.encoded_pipeline(prep.index, m), model_type)
     result = metrics.collect()
     schema = metrics.schema
     scored.unpersist()
@@ -400,12 +400,11 @@ def benchmark_rebalance_before_split(
 ) -> DataFrame:
     """Older protocol: encode and oversample all rows, then split copies; test metrics per model."""
     rows = usable_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    mapping = fx.fit_category_index(rows)
-    indexers = fx.indexers_from_mapping(mapping)
-    max_bins = fx.max_bins_for_indexers(indexers)
+    index = mx.fitted_index(rows)
+    max_bins = fx.max_bins(index)
     n0, n1 = sampling.class_sizes(rows)
     over = sampling.oversample(rows, sampling.plan_oversampling(n0, n1, 0.3))
-    enc = mx.with_label(fx.apply_indexers(over, indexers)).withColumn("_test", sampling.copy_is_test())
+    enc = mx.with_label(index.transform(over)).withColumn("_test", sampling.copy_is_test())
     train = mx.stable(enc.where(~F.col("_test")), ["transaction_id", "copy_no"]).persist(StorageLevel.MEMORY_AND_DISK)
     test = enc.where(F.col("_test")).persist(StorageLevel.MEMORY_AND_DISK)
 

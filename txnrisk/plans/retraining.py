@@ -114,7 +114,7 @@ def promote_challenger(
             return counts, None, None
         prep = mx.prepare_sides(known[name], test)
         model = mx.fit_encoded(mx.estimator("gbt", max_bins=prep.max_bins), prep.train)
-        path = save_model(spark, data_dir, mx.encoded_pipeline(prep.indexers, model), f"gbt_{name}")
+        path = save_model(spark, data_dir, mx.encoded_pipeline(prep.index, model), f"gbt_{name}")
         scores = spark.read.parquet(sinks.write_parquet_version(mx.score(model, prep.test), spark, "scores", name))
         prep.release()
         return counts, path, scores
