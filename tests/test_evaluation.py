@@ -225,3 +225,15 @@ def test_comparison_and_monitoring_by_hand(spark, table_dir):
 def test_comparison_reads_the_scores_once(spark, sf0001):
     plan = scoring.model_comparison(spark, sf0001, write=False)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_outcomes_worked_out_by_hand(spark, table_dir):
+    """One made-up score row for each outcome, at the edge of the decision, and rows that have none."""
+    rows = [
+        score_row("r", 1, 0.51, 1), score_row("r", 2, 0.51, 0), score_row("r", 3, 0.5, 1), score_row("r", 4, 0.5, 0),
+        score_row("s", 1, 0.2, 1), score_row("r", 1, 0.51, 1),  # another run, and a repeat
+        score_row("r", 5, 0.9, None), score_row("r", 6, 0.9, 2), score_row("r", 7, None, 1), score_row("r", 8, float("nan"), 0),
+    ]
+    write_scores(spark, table_dir, rows)
+    got = sorted((r["run_id"], r["transaction_id"], r["outcome"]) for r in scoring.tag_outcomes(spark, table_dir).collect())
+    assert got == [("r", 1, "TP"), ("r", 2, "FP"), ("r", 3, "FN"), ("r", 4, "TN"), ("s", 1, "FN")]

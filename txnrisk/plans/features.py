@@ -299,6 +299,8 @@ def rebalance_training_set(spark: SparkSession, data_dir: str, ratio: float = RA
 def shuffle_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded, repeatable order of all distinct transaction ids (positions 1..n)."""
     ids = read_card_txns(spark, data_dir).select("transaction_id").distinct()
+    # Ranking and counting both read the ids: written once, the feed is scanned once.
+    ids = spark.read.parquet(sinks.write_parquet_version(ids, spark, "training", "ids"))
     return sampling.shuffled(ids).select("transaction_id", "sort_key", "position")
 
 
