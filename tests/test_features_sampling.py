@@ -268,3 +268,10 @@ def test_time_arithmetic_ignores_session_time_zone(spark, table_dir):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert gaps == {1: None, 2: 7200}
     assert counts == {1: 1, 2: 1}
+
+
+def test_any_white_space_around_a_category_is_removed(spark):
+    from txnrisk.functions.text import normalize_category
+
+    rows = spark.createDataFrame([("\u2002Ulm \u202f",), ("\u205f\u1680",), ("New\u2002York",)], "c string")
+    assert [r[0] for r in rows.select(normalize_category("c")).collect()] == ["ulm", None, "new\u2002york"]

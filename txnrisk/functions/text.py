@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 CATEGORY_COLUMNS = ("merchant_category", "location", "device_type")
 
-
-WHITE_SPACE = " \t\n\r\f\v\u00a0\u2003\u2009\u3000"
+#: Every character that Unicode calls white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_category(c: Column | str) -> Column:
