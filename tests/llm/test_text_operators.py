@@ -77,6 +77,10 @@ def test_toxicity_of_held_out_texts(spark):
     assert score[1000] == score[1001] < 0.5 <= score[1002] and score[1003] < score[1002]
 
 
+def test_reporting_words_with_accents_mark_a_quotation():
+    assert toxicity._Scorer._abuse("lo llamó tonto ayer".split(), 2) < 1 == toxicity._Scorer._abuse("es muy tonto hoy".split(), 2)
+
+
 def test_a_common_neighbour_leaves_a_term_its_misspellings(spark):
     """The words that mark a text here are made up; "snorkwin" is an ordinary word of clean texts."""
     rng = random.Random(7)
@@ -129,6 +133,22 @@ def test_personal_data_and_redaction(spark):
     assert clean[1].text == "write to [EMAIL] or call [PHONE]" and clean[1].spans == 7 and clean[4].text is None
 
 
+def test_persons_streets_and_accents(spark):
+    """All persons, numbers and addresses are made up."""
+    texts = [
+        "Yesterday Anna Example met Dr. José Muster at 12 Sample Hill Road, London",
+        "Frau Muster wohnt in der Beispielstraße 7b, Berlin. Le 12 rue de la Paix, Paris",
+        "Su móvil: 555-010-2030", "The Old Town Hall of New York has 12 Long Corridors", "A-" * 50_000 + "John " * 20_000, "",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.split(":") for s in r.spans.split(",") if s] for r in pii.find_personal_data(docs, pii.fit_span_model(docs)).collect()}
+    assert [(k, texts[0][int(a) : int(b)]) for k, a, b in found[0]] == [("person", "Anna Example"), ("person", "Dr. José Muster"), ("address", "12 Sample Hill Road")]
+    assert [(k, texts[1][int(a) : int(b)]) for k, a, b in found[1]] == [("person", "Frau Muster"), ("address", "Beispielstraße 7b"), ("address", "12 rue de la Paix")]
+    assert [k for k, _, _ in found[2]] == ["local_phone"] and found[3] == found[5] == []
+    cue = pii.LABELERS.index("cue_before")
+    assert pii.votes(texts[2], pii.KINDS.index("local_phone"), 10, 22)[cue] == pii.YES
+
+
 def test_secrets_and_their_owners(spark):
     """All credentials are made up."""
     shared, own = "AKIA" + "QWERTYUIOPASDF12", "AKIA" + "ZXCVBNMLKJHGFD98"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,12 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def plain_letters(text: str) -> str:
+    """The text in small letters without accents, as word lists spell it."""
+    text = text.lower()
+    return text if text.isascii() else "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to shared storage and read it back.
 

@@ -59,7 +59,7 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if self.latin(word):
             ids = [token.id for token in self.tokenize(word.translate(self.letters))]
-        elif word[-1] in ".," and word[:-1].isalpha():  # the word and the mark stand for themselves
+        elif word[-1] in ".," and word[:-1].lower().isalpha():  # the word and the mark stand for themselves
             self[word] = found = self[word[:-1]] + self[word[-1]]
             return found
         else:

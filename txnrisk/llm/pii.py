@@ -1,8 +1,8 @@
 """Personal data by weak supervision: labelers vote on spans, EM weighs them, a classifier decides.
 
 Candidate spans come from loose patterns.  Three kinds of labelers vote on
-each: checks of its form (regex), lists of words near it (gazetteer), and the
-shape of the text around it (context).  How often each combination of votes
+each: checks of its form (regex), lists of names, places and announcing words
+(gazetteer), and the shape of the text around it (context).  How often each combination of votes
 occurs in the whole corpus is a table of bounded size; expectation-
 maximisation on it estimates how reliable each labeler is and how likely each
 combination is personal data.  A logistic classifier is then trained on these
@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import read_table, slices
+from txnrisk.llm.common import plain_letters, read_table, slices
 
 #: Strictly defined kinds; spans with equal starts are listed in this order.
 STRICT = ("email", "ip", "card", "phone")
-LOOSE = ("mail_words", "local_phone", "iban", "ssn", "handle")
+LOOSE = ("mail_words", "local_phone", "iban", "ssn", "handle", "address", "person")
 KINDS = STRICT + LOOSE
 
 # A match starts at the start of its run of digits or local-part characters,
@@ -46,7 +46,15 @@ _LOOSE = {
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "ssn": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "handle": re.compile(r"(?<![\w@.])@[A-Za-z_][A-Za-z0-9_]{3,30}\b(?!@)"),
+    "address": re.compile(
+        r"\b[0-9]{1,5}[A-Za-z]? (?:[A-Z][\w'-]{1,30} ){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Square|Court)\b"
+        r"|\b[A-ZÄÖÜ][a-zäöüß]{1,30}(?:straße|strasse|str\.|weg|platz|allee|gasse) [0-9]{1,4}[a-z]?\b"
+        r"|\b[0-9]{1,4},? (?:rue|avenue|boulevard|place|quai) (?:(?:de|du|des|la|le|les) |de l'|d'){0,2}[A-ZÀ-Þ][\w'-]{1,30}"
+        r"|\b(?:[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo) (?:(?:de|del|la|las|los) ){0,2}[A-ZÀ-Þ][\w'-]{1,30},? [0-9]{1,4}\b"
+    ),
 }
+# Words with a capital in a row; a person's name is sought among them.
+_CAPITALS = re.compile(r"(?<![\w'’-])[A-ZÀ-Þ][\w'’-]{0,40}\.?(?: [A-ZÀ-Þ][\w'’-]{0,40}\.?)+")
 
 #: Words that announce personal data, in English, German, French and Spanish.
 CUES = frozenset(
@@ -57,9 +65,27 @@ CUES = frozenset(
 #: Words that announce other numbers.
 OTHER = frozenset("build chapter id isbn isin issue model no number page part price ref section sku version".split())
 
+#: Titles before a person's name.
+TITLES = frozenset("mr mrs ms miss dr prof herr frau monsieur madame mme senor senora don dona".split())
+#: Common given names in the four languages.
+GIVEN_NAMES = frozenset(
+    "alexander alice amelia andrew anna anne anthony barbara benjamin charles christopher daniel david deborah edward elizabeth emily emma "
+    "george hannah helen henry jack james jennifer jessica john joseph karen katherine laura linda lisa margaret mark mary matthew michael "
+    "nancy olivia patricia paul peter richard robert ruth samuel sarah sophie steven susan thomas william "
+    "andreas birgit claudia dieter friedrich hans heike heinrich ingrid jurgen karl katrin klaus lukas markus monika petra sabine stefan ursula uwe wolfgang "
+    "antoine camille celine chantal claire francois guillaume isabelle jacques jean julien louis marie nathalie nicolas philippe pierre sylvie therese "
+    "alejandro ana antonio carlos carmen diego elena fernando francisco javier jorge jose juan lucia luis manuel maria miguel pablo pedro pilar rosa sofia".split()
+)
+#: Large cities, which are often named after a street.
+PLACES = frozenset(
+    "amsterdam barcelona berlin birmingham bogota bordeaux boston brussels bruxelles chicago dallas dublin edinburgh frankfurt geneva geneve glasgow hamburg "
+    "houston koln leeds leipzig lille lima liverpool london lyon madrid malaga manchester marseille mexico montreal munchen munich nantes nice paris "
+    "philadelphia seattle sevilla stuttgart sydney toronto toulouse valencia vienna wien york zurich".split()
+)
+
 #: What a labeler says about a span.
 YES, NO, SILENT = 1, 0, 2
-LABELERS = ("form", "form_strict", "cue_before", "cue_line", "other_before", "alone", "repeated_digit")
+LABELERS = ("form", "form_strict", "cue_before", "cue_line", "other_before", "alone", "repeated_digit", "listed")
 
 
 def luhn(digits: str) -> bool:
@@ -99,16 +125,33 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def persons(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of a title or given name with the one or two capitalised words after it."""
+    for run in _CAPITALS.finditer(text):
+        words = list(re.finditer(r"\S+", run[0]))
+        i = 0
+        while i < len(words) - 1:
+            word = plain_letters(words[i][0].rstrip("."))
+            if word in TITLES or word in GIVEN_NAMES:
+                last = i + 1
+                if last + 1 < len(words) and words[last][0][-1] == "." or word in TITLES and plain_letters(words[last][0]) in GIVEN_NAMES:
+                    last = min(last + 1, len(words) - 1)  # an initial, or a given name after a title
+                yield run.start() + words[i].start(), run.start() + words[last].start() + len(words[last][0].rstrip("."))
+                i = last
+            i += 1
+
+
 def loose_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Candidates of the other kinds, apart from the strict spans."""
     digits = bool(_DIGIT.search(text))
     present = {"mail_words": bool(_AT_IN_BRACKETS.search(text)), "handle": "@" in text}
     out = [
         (m.start(), len(STRICT) + k, m.end())
-        for k, name in enumerate(LOOSE)
+        for k, name in enumerate(_LOOSE)
         if present.get(name, digits)
         for m in _LOOSE[name].finditer(text)
     ]
+    out += [(start, KINDS.index("person"), end) for start, end in persons(text)]
     if not out:
         return out
     taken = [(s, e) for s, _, e in strict]
@@ -122,8 +165,9 @@ def loose_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int
 def votes(text: str, kind: int, start: int, end: int) -> tuple[int, ...]:
     """What each of LABELERS says about a span."""
     span, before, after = text[start:end], text[max(0, start - 60) : start], text[end : end + 60]
-    near = set(re.findall(r"[a-z][a-z-]+", before.lower())[-3:])
-    line = set(re.findall(r"[a-z][a-z-]+", (before.rpartition("\n")[2] + " " + after.partition("\n")[0]).lower()))
+    near = set(re.findall(r"[a-z][a-z-]+", plain_letters(before))[-3:])
+    following = re.findall(r"[a-z][a-z-]+", plain_letters(after.partition("\n")[0]))
+    line = {*re.findall(r"[a-z][a-z-]+", plain_letters(before.rpartition("\n")[2])), *following}
     digits = [c for c in span if c.isdigit()]
     form = {
         "mail_words": True,
@@ -131,8 +175,9 @@ def votes(text: str, kind: int, start: int, end: int) -> tuple[int, ...]:
         "iban": 15 <= len(span.replace(" ", "")) <= 34,
         "ssn": span[:3] not in ("000", "666") and span[0] != "9",
         "handle": not span[1:].isupper(),
+        "person": not span.isupper(),
     }.get(KINDS[kind], True)
-    strict = {"iban": _iban_ok, "mail_words": lambda s: True}.get(KINDS[kind], lambda s: SILENT)(span) if kind >= len(STRICT) else True
+    strict = {"iban": _iban_ok, "mail_words": lambda s: True, "address": lambda s: True, "person": lambda s: len(s.split()[-1]) > 1}.get(KINDS[kind], lambda s: SILENT)(span) if kind >= len(STRICT) else True
     return (
         int(form),
         int(strict),
@@ -141,6 +186,7 @@ def votes(text: str, kind: int, start: int, end: int) -> tuple[int, ...]:
         NO if near & OTHER else SILENT,
         YES if not before.strip() or not after.strip() else SILENT,
         NO if len(set(digits)) == 1 and len(digits) > 3 else SILENT,
+        YES if KINDS[kind] == "person" or KINDS[kind] == "address" and PLACES.intersection(following[:4]) else SILENT,
     )
 
 

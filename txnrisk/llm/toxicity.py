@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import fold, read_table, slices, stored
+from txnrisk.llm.common import fold, plain_letters, read_table, slices, stored
 
 #: Labelled texts of each class that the model is fitted on, chosen by a hash of the id.
 SAMPLE_PER_CLASS = 10_000
@@ -162,7 +162,7 @@ class _Scorer:
     @staticmethod
     def _abuse(words: list[str], i: int) -> float:
         """Over 1 where the words around a hit address someone, under 1 where they quote."""
-        near = [w.strip(MARKS) for w in words[max(0, i - WINDOW) : i + WINDOW + 1]]
+        near = [plain_letters(w.strip(MARKS)) for w in words[max(0, i - WINDOW) : i + WINDOW + 1]]
         marked = words[i][0] in QUOTES and words[i].rstrip(".,;:!?")[-1:] in QUOTES
         quoting = 2 * marked + any(w in REPORTING for w in near)
         return (1.5 if any(w in ADDRESS for w in near) else 1.0) * 0.4**quoting
