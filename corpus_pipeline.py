@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame that is
 written as Parquet and read back as the next stage's input.  All but the last
-return the columns of ``docs``.
+return the columns of ``docs``.  A document without a doc_id gets a negative one
+made from its content, so that no stage loses or skips it.
 """
 
 from __future__ import annotations
@@ -20,20 +21,29 @@ from txnrisk.llm.packing import pack_documents
 from txnrisk.llm.pii import fit_span_model, redact
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """The documents, with an id made from their content where they have none."""
+    made = -F.pmod(F.xxhash64(*docs.columns), F.lit((1 << 62) - 1)) - 1
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made).cast("long"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language that the corpus teaches, and set ``lang`` to the one found."""
+    docs = identified(docs)
     found = identify_language(docs, fit_languages(docs.where(~held_out()))).where("not rejected").dropDuplicates(["doc_id"])
     return docs.join(found.select("doc_id", "lang_pred"), "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate class: the one with the smallest id."""
+    docs = identified(docs)
     kept = duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, verbatim or with other numbers and names."""
+    docs = identified(docs)
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
