@@ -3,7 +3,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
-from txnrisk.llm.simhash import document_fingerprints, fingerprint_groups, fingerprints
+from txnrisk.llm.simhash import _hub_links, _other_links, document_fingerprints, fingerprint_groups, fingerprints
 
 
 def _fingerprint(text):
@@ -52,6 +52,15 @@ def test_groups_equal_comparison_of_all_pairs(spark):
         assert {r.doc_id: r.component_id for r in fingerprint_groups(rows, segments=segments).collect()} == expected
 
 
+def test_lookups_are_not_broadcast(spark, capsys):
+    """Each fingerprint has dozens of lookups, so even those of a small table can fill the driver's memory."""
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"), F.lit(1).alias("copies"), F.col("id").alias("class_id"))
+    for links in (_hub_links(prints, 4, 3), _other_links(prints, 4, 3)):
+        capsys.readouterr()
+        links.explain()
+        assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(7, 1), (7, 1), (7, 2**40), (5, 2**40 + 1), (None, 3), (None, -1)]
     got = fingerprint_groups(spark.createDataFrame(rows, "doc_id long, fingerprint long")).collect()

@@ -109,11 +109,19 @@ def _close(a: str, b: str, distance: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """The rows, never broadcast by a join.
+
+    Spark estimates exploded rows by the size of the table they come from, which is many times too small.
+    """
+    return rows.hint("merge")
+
+
 def _hub_links(different: DataFrame, distance: int, segments: int) -> DataFrame:
     """Links from the fingerprints at a place in the table to the one there with the most copies."""
     table = different.withColumn("place", _entries(segments))
     hubs = table.groupBy("place").agg(F.max(F.struct("copies", "fingerprint")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    pairs = table.join(hubs.select("place", F.col("hub.fingerprint").alias("b")), "place").withColumnRenamed("fingerprint", "a")
+    pairs = table.join(_shuffled(hubs.select("place", F.col("hub.fingerprint").alias("b"))), "place").withColumnRenamed("fingerprint", "a")
     return pairs.where((F.col("a") != F.col("b")) & _close("a", "b", distance)).select("a", "b").distinct()
 
 
@@ -132,7 +140,7 @@ def _other_links(classes: DataFrame, distance: int, segments: int) -> DataFrame:
     known = known.select("place", "for_main", F.col("fingerprint").alias("b"), F.col("class_id").alias("class_b"))
     asked = classes.withColumn("place", _lookups(segments, distance)).join(main, "place", "left")
     asked = asked.select("place", in_main.alias("for_main"), F.col("fingerprint").alias("a"), F.col("class_id").alias("class_a"))
-    found = asked.join(known, (asked.place == known.place) & (asked.for_main == known.for_main) & _close("a", "b", distance) & (F.col("class_a") != F.col("class_b")))
+    found = _shuffled(asked).join(known, (asked.place == known.place) & (asked.for_main == known.for_main) & _close("a", "b", distance) & (F.col("class_a") != F.col("class_b")))
     return found.select("a", "b").distinct()
 
 
