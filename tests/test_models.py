@@ -162,3 +162,15 @@ def test_trees_take_any_number_of_locations_as_categories(spark, tmp_path):
     known = rows.where("transaction_id < 900").where(mx.sampling.is_train("transaction_id"))  # the others have unseen locations
     scored = mx.score(PipelineModel.load(str(tmp_path / "model")), known)
     assert scored.where("(score > 0.5) = (is_fraud = 1)").count() == known.count() > 600
+
+
+def test_training_partitions_follow_the_rows(spark):
+    """A forest merges its statistics from every partition, so a small table has few, whatever the shuffle setting."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 200)
+    try:
+        parts = [mx.stable(spark.range(10), ["id"], rows).rdd.getNumPartitions() for rows in (10, 20_000_000, 10**10)]
+    finally:
+        spark.conf.set(name, before)
+    assert parts == [24, 40, 200]
