@@ -193,3 +193,11 @@ def test_changes_follow_the_order_of_processing(spark):
     rows = [(1, None, None, float(s), None, None, None, None, at(s), at(batch)) for batch, s in [(0, 100), (0, 200), (1, 150), (2, 300), (3, 250), (4, 400)]]
     got = current.changes_of(spark.createDataFrame(rows, current.DELIVERY_SCHEMA))
     assert sorted((r["amount"], r["change"]) for r in got.collect()) == [(200.0, -1), (200.0, 1), (300.0, -1), (300.0, 1), (400.0, 1)]
+
+
+def test_current_state_needs_no_keyed_state(spark, tmp_path):
+    """State for every delivery would cost more than reading it; repeats are found among the versions."""
+    folder = write_feed(str(tmp_path / "feed"), FILES)
+    counts = _sorted(current.stream_daily_class_counts(spark, folder, max_files=1))
+    assert counts == _sorted(profiles.daily_fraud_rate(spark, folder).select("event_date", "transactions", "frauds", "genuine", "unlabelled"))
+    assert not os.path.exists(os.path.join(job_dir(spark, current.JOB, folder).removeprefix("file:"), "checkpoint", "state"))

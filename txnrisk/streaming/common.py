@@ -41,7 +41,7 @@ def read_txn_scores_stream(spark: SparkSession, data_dir: str, max_files: int |
 
 
 # Layout version of the stream state and outputs; a new layout starts fresh.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
