@@ -10,6 +10,7 @@ import pytest
 
 from builders import txn, write, write_txns
 from txnrisk.plans import features as feat
+from txnrisk.plans import investigation
 from txnrisk.plans.investigation import RULE_COLUMNS, mine_fraud_rules, network_risk
 from txnrisk.functions.hashing import is_train
 from txnrisk.sources import schemas
@@ -38,6 +39,22 @@ def test_network_risk(spark, table_dir):
         assert got[p] == (paid[p], frauds[p], pytest.approx(own), pytest.approx(total, abs=1e-6))
 
 
+def test_network_sweeps_send_no_party_tables_to_the_driver(spark, table_dir, monkeypatch):
+    """Made-up payments; tables this small would otherwise be copied to every executor."""
+    plans, stored = [], investigation._stored
+
+    def noted(df, name):
+        if name.endswith("_risk"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(investigation, "_stored", noted)
+    write_txns(spark, table_dir, [txn(i, user=i % 5, label=int(i % 9 == 0)) for i in range(60)])
+    write(spark, table_dir, "txn_merchants", [(i, i % 7, True) for i in range(60)], schemas.TXN_MERCHANTS)
+    assert network_risk(spark, table_dir).count() == 12
+    assert plans and not any("BroadcastExchange" in p for p in plans)
+
+
 def test_no_fraud_no_network_risk(spark, table_dir):
     write_txns(spark, table_dir, [txn(1), txn(2)])
     write(spark, table_dir, "txn_merchants", [(1, 5, True)], schemas.TXN_MERCHANTS)

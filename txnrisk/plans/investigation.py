@@ -32,6 +32,7 @@ def network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card holder and merchant: half its own fraud lift, and half the mean risk of those it deals with.
 
     Risks are found by sweeps over the network, each of which leaves a quarter of the error.
+    Their joins merge: copies of the parties for every sweep would all pass through Spark's driver.
     """
     merchants = read_txn_merchants(spark, data_dir).where("merchant_id is not null").dropDuplicates(["transaction_id"])
     paid = current_txns(spark, data_dir, ["user_id", "is_fraud"]).where("user_id is not null and is_fraud in (0, 1)").join(merchants, "transaction_id")
@@ -49,14 +50,14 @@ def network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     known = {kind: parties(kind) for kind in ("holder", "merchant")}
 
     def sweep(kind: str, others: DataFrame, other: str) -> DataFrame:
-        near = links.join(others.select(other, "risk"), other).groupBy(kind).agg(F.sum(F.col("n") * F.col("risk")).alias("_near"))
-        return known[kind].join(near, kind).withColumn("risk", 0.5 * F.col("lift") + 0.5 * F.col("_near") / F.col("payments")).drop("_near")
+        near = links.join(others.select(other, "risk").hint("merge"), other).groupBy(kind).agg(F.sum(F.col("n") * F.col("risk")).alias("_near"))
+        return known[kind].join(near.hint("merge"), kind).withColumn("risk", 0.5 * F.col("lift") + 0.5 * F.col("_near") / F.col("payments")).drop("_near")
 
     merchant = known["merchant"].withColumn("risk", F.col("lift"))
     while frauds:
         holder = _stored(sweep("holder", merchant, "merchant"), "holder_risk")
         new = _stored(sweep("merchant", holder, "holder"), "merchant_risk")
-        change = new.join(merchant.select("merchant", F.col("risk").alias("_old")), "merchant").agg(F.max(F.abs(F.col("risk") - F.col("_old")))).first()[0]
+        change = new.join(merchant.select("merchant", F.col("risk").alias("_old")).hint("merge"), "merchant").agg(F.max(F.abs(F.col("risk") - F.col("_old")))).first()[0]
         merchant = new
         if change < SETTLED:
             break
