@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import features as fx
 from txnrisk.operators import models as mx
+from txnrisk.operators import tuning
 from txnrisk.operators.ordered import exact_auc
 from txnrisk.operators.versions import current_versions
 from txnrisk.plans import features as feat
@@ -174,3 +175,51 @@ def test_training_partitions_follow_the_rows(spark):
     finally:
         spark.conf.set(name, before)
     assert parts == [24, 40, 200]
+
+
+def payments(spark, n):
+    """Made-up payments: fraud is frequent at night and for large amounts."""
+    rows = spark.range(n).selectExpr(
+        "id as transaction_id", "cast(id % 24 as int) as hour_of_day", "cast(id % 7 + 1 as int) as day_of_week", "ln(1 + pmod(hash(id), 9973) / 7D) as amount_log",
+        "if(id % 5 = 0, 'food', 'travel') as merchant_category", "concat('place ', id % 3) as location", "'web' as device_type",
+    )
+    return rows.selectExpr("*", "cast(pmod(hash(id_text), 100) < if(hour_of_day < 6, 20, 2) + if(amount_log > 6.5, 30, 0) as int) as is_fraud".replace("id_text", "cast(transaction_id as string)"))
+
+
+def test_trees_fitted_on_equal_rows_hold_for_every_amount(spark):
+    """Grouped rows are fewer but stand for all; the trees cannot tell an amount from its level."""
+    prep = mx.prepare_split(payments(spark, 40_000))
+    grouped = mx.equal_rows(prep.written, prep.max_bins, least=1)
+    assert grouped.agg(F.sum("weight")).first()[0] == prep.train.count()
+    assert grouped.count() < prep.train.count() / 2
+    assert grouped.select("amount_log").distinct().count() == prep.max_bins
+    levels = sorted(r[0] for r in grouped.select("amount_log").distinct().collect())
+    fitted = mx.fit_encoded(mx.estimator("gbt", max_bins=prep.max_bins), grouped)
+    exact = mx.score(fitted, prep.test)
+    near = mx.score(fitted, prep.test.withColumn("amount_log", mx.nearest_level(F.col("amount_log"), levels)))
+    assert exact.exceptAll(near).count() == 0
+    by_row = exact_auc(mx.score(mx.fit_encoded(mx.estimator("gbt", max_bins=prep.max_bins), prep.train), prep.test), []).first()["AUC"]
+    assert exact_auc(exact, []).first()["AUC"] == pytest.approx(by_row, abs=0.01)
+    grouped.unpersist()
+    prep.release()
+
+
+def test_folds_of_equal_rows_measure_every_row(spark):
+    prep = mx.prepare_split(payments(spark, 20_000))
+    folded = tuning.with_folds(prep.train)
+    rows = tuning.fold_rows(folded, prep.max_bins, least=1)
+    _, _, _, auc, n = tuning.fold_fit_tasks(rows, [(5, 4, 1)], prep.max_bins)[0]()
+    held_out = folded.where("_fold = 1")
+    assert n == held_out.count()
+    assert rows.fitted[1].agg(F.sum("weight")).first()[0] == folded.where("_fold <> 1").count()
+    model = mx.fit_encoded(mx.estimator("random_forest", max_bins=prep.max_bins, numTrees=5, maxDepth=4), rows.fitted[1])
+    assert auc == pytest.approx(exact_auc(mx.score(model, held_out), []).first()["AUC"], abs=1e-12)
+    rows.release()
+    prep.release()
+
+
+def test_large_training_tables_are_grouped_for_trees_only(spark):
+    prep = mx.prepare_split(payments(spark, 130_000))
+    assert prep.rows_for("logistic") is prep.train
+    assert prep.rows_for("gbt").count() < prep.written.count() / 2
+    prep.release()
