@@ -17,3 +17,11 @@ def test_days_and_signal(spark):
     rate = {r["large"]: r["rate"] for r in made.groupBy((F.col("amount") > 400).alias("large")).agg(F.avg("is_fraud").alias("rate")).collect()}
     assert 0.15 < rate[True] < 0.26 and rate[False] < 0.02
     made.unpersist()
+
+
+def test_payments_are_made_by_many_tasks(spark):
+    days = [(dt.date(2024, 3, day), 20_000) for day in range(1, 31)]
+    made = generate(spark.createDataFrame(days, "day date, n long"))
+    per_task = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600_000
+    assert max(per_task) < 300_000

@@ -48,7 +48,9 @@ def generate(days: DataFrame, seed: int = 42) -> DataFrame:
     chunks = days.where("n > 0").withColumn("first", before + 1).select(
         "day", (F.col("first") + F.col("n") - 1).alias("last"), F.explode(F.sequence("first", F.col("first") + F.col("n") - 1, F.lit(CHUNK).cast("long"))).alias("start")
     )
-    ids = chunks.repartition("start").select("day", F.explode(F.sequence("start", F.least("last", F.col("start") + CHUNK - 1))).alias("transaction_id"))
+    # The plan is small but what it stands for is not, so the number of partitions must not follow its size.
+    parts = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = chunks.repartition(parts, "start").select("day", F.explode(F.sequence("start", F.least("last", F.col("start") + CHUNK - 1))).alias("transaction_id"))
 
     def u(name: str) -> Column:
         return (hash32(f"{name}{seed}", "transaction_id") + 0.5) / F.lit(4294967296.0)
