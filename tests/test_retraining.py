@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import txn, write_txns
 from txnrisk.operators import models as mx
-from txnrisk.plans import behaviour, modeling, retraining
+from txnrisk.plans import behaviour, merchants, modeling, retraining, velocity
 
 DAY = 86400
 
@@ -90,3 +90,13 @@ def test_behaviour_model(spark, sf0001):
     scored = behaviour.train_behaviour_model(spark, sf0001)
     assert scored.columns == ["transaction_id", "fraud", "score", "prediction"] and scored.where("score between 0 and 1").count() > 100
     assert modeling.latest_model_path(spark, sf0001, "behaviour_gbt") is not None
+
+
+def test_behaviour_table_reads_the_feed_once(spark, sf0001):
+    table = behaviour.behaviour_table(spark, sf0001)
+    assert not [f for f in table.inputFiles() if f.startswith("file:" + sf0001) or f.startswith("file://" + sf0001)]
+    holder = ["transaction_id", "count_1h", "amount_1h", "count_24h", "amount_24h"]
+    known = velocity.txn_velocity(spark, sf0001).join(table.select("transaction_id"), "transaction_id").select(*holder)
+    assert table.select(*holder).exceptAll(known).count() == known.exceptAll(table.select(*holder)).count() == 0
+    merchant = ["transaction_id", "merchant_count_1h", "merchant_holders_1h"]
+    assert table.where("merchant_count_1h is not null").select(*merchant).exceptAll(merchants.merchant_velocity(spark, sf0001).select(*merchant)).count() == 0
