@@ -223,3 +223,19 @@ def test_large_training_tables_are_grouped_for_trees_only(spark):
     assert prep.rows_for("logistic") is prep.train
     assert prep.rows_for("gbt").count() < prep.written.count() / 2
     prep.release()
+
+
+def test_small_grouped_tables_have_few_partitions(spark):
+    """Forests merge the statistics of all nodes from each partition."""
+    rows = payments(spark, 60_000).selectExpr("*", "0D as merchant_category_index", "0D as location_index", "0D as device_type_index", "cast(is_fraud as double) as label")
+    grouped = mx.equal_rows(rows, 32, least=1)
+    assert grouped.count() < mx.PARTITION_GROUPS
+    assert grouped.rdd.getNumPartitions() == 1
+    grouped.unpersist()
+
+
+def test_split_sides_are_read_in_few_partitions(spark):
+    train, test = mx.stored_sides(payments(spark, 1_000).repartition(50, "transaction_id"))
+    assert train.count() + test.count() == 1_000
+    assert train.where(~mx.sampling.is_train("transaction_id")).count() == test.where(mx.sampling.is_train("transaction_id")).count() == 0
+    assert train.rdd.getNumPartitions() < 50
