@@ -106,6 +106,8 @@ def promote_challenger(
     test = current_between(history, challenger)
     for train in known.values():
         test = test.join(train.select("transaction_id"), "transaction_id", "left_anti")
+    # Both models are tested on these rows.
+    test = spark.read.parquet(sinks.write_parquet_version(test, spark, "training", "newest_payments"))
     test_counts = _classes(test)
 
     def fit(name: str):
