@@ -6,9 +6,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from builders import txn, write_txns
+from builders import txn, write, write_txns
 from txnrisk.operators import models as mx
 from txnrisk.plans import behaviour, merchants, modeling, retraining, velocity
+from txnrisk.sources import schemas
 
 DAY = 86400
 
@@ -92,11 +93,18 @@ def test_behaviour_model(spark, sf0001):
     assert modeling.latest_model_path(spark, sf0001, "behaviour_gbt") is not None
 
 
-def test_behaviour_table_reads_the_feed_once(spark, sf0001):
-    table = behaviour.behaviour_table(spark, sf0001)
-    assert not [f for f in table.inputFiles() if f.startswith("file:" + sf0001) or f.startswith("file://" + sf0001)]
+def test_behaviour_table_reads_the_feed_once(spark, table_dir):
+    """Made-up payments of three card holders at two merchants, each delivered twice; some have no merchant or no holder."""
+    paid = [txn(i, user=i % 3 if i % 11 else None, ts=f"2024-03-0{1 + i % 4} {i % 24:02}:{i % 60:02}:00", amount=i / 4, label=i % 7 == 0 and 1 or 0, arrived=i) for i in range(120)]
+    write_txns(spark, table_dir, paid + [(*row[:4], "food", *row[5:-1], row[-1] + dt.timedelta(days=1)) for row in paid])
+    write(spark, table_dir, "txn_merchants", [(i, i % 2, i % 5 > 0) for i in range(120) if i % 13], schemas.TXN_MERCHANTS)
+    table = behaviour.behaviour_table(spark, table_dir)
+    assert not [f for f in table.inputFiles() if table_dir in f]
     holder = ["transaction_id", "count_1h", "amount_1h", "count_24h", "amount_24h"]
-    known = velocity.txn_velocity(spark, sf0001).join(table.select("transaction_id"), "transaction_id").select(*holder)
-    assert table.select(*holder).exceptAll(known).count() == known.exceptAll(table.select(*holder)).count() == 0
+    known = velocity.txn_velocity(spark, table_dir).select(*holder)
+    assert table.count() == known.count() == 109
+    assert table.select(*holder).exceptAll(known).count() == 0
     merchant = ["transaction_id", "merchant_count_1h", "merchant_holders_1h"]
-    assert table.where("merchant_count_1h is not null").select(*merchant).exceptAll(merchants.merchant_velocity(spark, sf0001).select(*merchant)).count() == 0
+    found = table.where("merchant_count_1h is not null").select(*merchant)
+    assert found.count() > 90
+    assert found.exceptAll(merchants.merchant_velocity(spark, table_dir).select(*merchant)).count() == 0
