@@ -4,7 +4,9 @@ import os
 
 from builders import txn, write_txns
 from txnrisk.plans import quality
-from txnrisk.sources import sinks
+from txnrisk.session import source_id
+from txnrisk.sources import schemas, sinks
+from txnrisk.sources.tables import read_card_txns
 
 
 def test_read_or_create_ignores_interrupted_write(spark, tmp_path):
@@ -37,6 +39,26 @@ def test_load_or_create_transactions_reuses_table(spark, table_dir, tmp_path):
     assert [r["transaction_id"] for r in rows] == [1] and rows[0]["amount"] == 99.0
 
 
+def test_only_rejected_rows_keep_their_texts(spark, table_dir, tmp_path):
+    """Made-up deliveries: repeated, corrected either way, and without a card holder, time, amount or any text."""
+    rows = [
+        txn(1, desc="a"), txn(1, desc="a"), txn(2, ts="bad", desc="b"), txn(3, ts="bad", desc="c"), txn(3, desc="d", arrived=500),
+        txn(4, desc="e"), txn(4, ts=" ", desc="f", arrived=500), txn(5, user=None, amount=None, desc="g"), txn(6, user=None, cat=None, loc=" ", dev="", label=7),
+        txn(7, ts=None, cat=" Odd ", label=7),
+    ]
+    write_txns(spark, table_dir, rows)
+    found = {r["transaction_id"]: (r["reason"], r["timestamp"], r["descriptor"]) for r in quality.checked_versions(read_card_txns(spark, table_dir)).collect()}
+    rejected = {2: ("bad_time", "bad", "b"), 4: ("missing_time", " ", "f"), 5: ("missing_amount", "2024-03-01 10:00:00", "g"), 7: ("missing_time", None, None)}
+    assert found == {i: (None, None, None) for i in (1, 3, 6)} | rejected
+
+    clean = {r["transaction_id"]: r for r in quality.load_or_create_transactions(spark, table_dir, str(tmp_path / "clean")).collect()}
+    assert set(clean) == {1, 3, 6} and tuple(clean[6])[4:8] == (None, None, None, None) and clean[6]["user_id"] is None
+    quarantine = spark.read.parquet(sinks.latest_version_path(spark, "clean_transactions_quarantine", source_id(table_dir)))
+    kept = {r["transaction_id"]: (r["reason"], r["timestamp"], r["descriptor"]) for r in quarantine.collect()}
+    assert kept == rejected and quarantine.where("transaction_id = 7").first()["merchant_category"] == " Odd "
+    assert quarantine.columns == [*schemas.CARD_TXNS.names, "reason"]
+
+
 def test_versions_never_overwrite(spark):
     df = spark.createDataFrame([(1,)], "x int")
     p1 = sinks.write_parquet_version(df, spark, "t")
@@ -46,7 +68,7 @@ def test_versions_never_overwrite(spark):
 
 
 def test_csv_round_trip_with_declared_schema(spark, sf0001):
-    from txnrisk.sources.tables import read_card_txns, read_csv_transactions
+    from txnrisk.sources.tables import read_csv_transactions
 
     raw = read_card_txns(spark, sf0001)
     path = sinks.write_csv_version(raw, spark, "csv_round_trip")
