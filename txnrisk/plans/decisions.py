@@ -61,13 +61,14 @@ def decision_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     fraud = F.coalesce((F.col("is_fraud") == 1).cast("int"), F.lit(0))
     value = F.coalesce(F.col("amount").cast("decimal(38,2)"), F.lit(0))
 
-    def change(when, sign: int):
-        return F.struct(epoch_micros(when).alias("arrived"), F.lit(sign).alias("n"), (value * sign).alias("value"), (fraud * sign).alias("flags"))
+    def change(when: str, sign: int):
+        return F.struct(F.lit(None).cast("bigint").alias("id"), F.col(when).alias("arrived"), F.lit(sign).alias("n"), (value * sign).alias("value"), (fraud * sign).alias("flags"))
 
-    # A delivery counts from its arrival until the next one of the same transaction.
-    changes = rows.select(F.col("user_id").alias("key"), epoch_seconds("event_time").alias("t"), F.inline(F.array(change("ingested_at", 1), change("known_until", -1))))
-    questions = first.select(F.col("transaction_id").alias("id"), F.col("user_id").alias("key"), epoch_micros("ingested_at").alias("arrived"), epoch_seconds("event_time").alias("t"))
-    known = totals_known_then(changes.where("arrived is not null"), questions, DAY)
+    # A delivery counts from its arrival until the next one of the same transaction.  The first one also asks what was known.
+    question = F.struct(F.col("transaction_id").alias("id"), F.when(F.col("first"), F.col("_from")).alias("arrived"), F.lit(0).alias("n"), (value * 0).alias("value"), F.lit(0).alias("flags"))
+    times = rows.withColumns({"_from": epoch_micros("ingested_at"), "_until": epoch_micros("known_until"), "t": epoch_seconds("event_time")})
+    line = times.select(F.col("user_id").alias("key"), "t", F.inline(F.array(change("_from", 1), change("_until", -1), question)))
+    known = totals_known_then(line.where("arrived is not null"), None, DAY)
     out = first.join(known.withColumnRenamed("id", "transaction_id"), "transaction_id").select(
         "transaction_id", "user_id", "event_time", F.col("ingested_at").alias("decided_at"), "amount",
         "known_count", F.col("known_flags").alias("known_frauds"),
